@@ -1,0 +1,51 @@
+"""Size checks for everything that is collected or broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_SMALL_ROWS = 100_000
+MAX_SMALL_BYTES = 16 << 20
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
+    """A few Python rows as a DataFrame that Spark reads without starting Python workers."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def collect_if_small(rows: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> pa.Table | None:
+    """All the rows, or None if they are too many or too large to hand to every task."""
+    table = rows.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows and table.nbytes <= MAX_SMALL_BYTES else None
+
+
+def collect_settings(rows: DataFrame, what: str) -> list[dict[str, Any]]:
+    """The rows of a table that is a job's configuration. A large one is a mistake and refused."""
+    table = collect_if_small(rows)
+    if table is None:
+        raise ValueError(f"{what} exceed {MAX_SMALL_ROWS} rows or {MAX_SMALL_BYTES} bytes.")
+    return table.to_pylist()
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
+    """Measure a join side now and mark it for broadcast if it is small.
+
+    Left alone, Spark learns the size of an aggregate only after it has shuffled the other side.
+    A large side comes back unmarked, for a shuffle join.
+    """
+    table = collect_if_small(rows, max_rows)
+    if table is None:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
