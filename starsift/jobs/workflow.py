@@ -137,9 +137,7 @@ class Workflow:
 
     def _drift(self, flags: Flags) -> bool:
         if flags.drift:
-            published = Store(self.spark, self.path("model")).entries()
-            baseline = published.get("baseline.json", self.path("model/baseline.json"))
-            monitor_drift(self.spark, self.path("splits"), baseline, self.path("drift"))
+            monitor_drift(self.spark, self.path("splits"), self.path("model"), self.path("drift"))
         return flags.drift
 
     def _train(self, flags: Flags) -> bool:

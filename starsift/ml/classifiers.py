@@ -18,16 +18,22 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
+from starsift.operators.terms import scale_vectors
 from starsift.runtime import run_together
 from starsift.schema import RATINGS, SEED
 
+_FAINT_VARIANCE = 0.02
+
 
 class Classifier:
     kind: ClassVar[str]
+    # Solvers run hundreds of stages. Tasks with fewer rows cost more to start than to run.
+    rows_per_task: ClassVar[int] = 2000
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
         raise NotImplementedError
@@ -41,21 +47,41 @@ class Classifier:
         return None
 
 
+def _without_faint_inputs(examples: DataFrame, min_variance: float) -> DataFrame:
+    """Zero the inputs that hardly vary.
+
+    Under an L2 penalty an input moves the scores by at most its variance over the penalty's
+    strength, so these have next to no say. MLlib, however, rescales each input to variance 1
+    for its solver, and their rescaled penalties are so steep that it stalls far from the optimum.
+    """
+    [[variances]] = examples.select(Summarizer.variance(F.col("features"))).collect()
+    kept = (variances.toArray() >= min_variance).astype(float)
+    return scale_vectors(examples, "features", "kept", kept).select(F.expr("kept features"), "label")
+
+
 @dataclass(frozen=True)
 class Logistic(Classifier):
-    """Multinomial logistic regression. ``c`` is the inverse strength of the penalty."""
+    """Multinomial logistic regression. ``c`` is the inverse strength of the penalty.
+
+    With ``screen``, inputs too faint to matter under an L2 penalty get the coefficient 0.
+    """
 
     kind: ClassVar[str] = "logreg"
+    rows_per_task: ClassVar[int] = 25_000
     c: float = 1.0
     penalty: str = "l2"
     max_iter: int = 60
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
+    screen: bool = True
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
         # MLlib averages the loss over the rows, whereas c weighs their sum.
+        strength = 1 / (self.c * n_rows)
+        if self.penalty == "l2" and self.screen:
+            examples = _without_faint_inputs(examples, _FAINT_VARIANCE * strength)
         regression = LogisticRegression(
             family="multinomial",
-            regParam=1 / (self.c * n_rows),
+            regParam=strength,
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
             standardization=False,
             maxIter=self.max_iter,
@@ -102,6 +128,7 @@ class BoostedTrees(Classifier):
     """Gradient-boosted trees. MLlib's are binary, so each rating is boosted against the rest."""
 
     kind: ClassVar[str] = "hist_gb"
+    rows_per_task: ClassVar[int] = 10_000
     max_iter: int = 60
     lr: float = 0.1
     max_depth: int = 2

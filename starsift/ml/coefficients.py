@@ -36,7 +36,7 @@ def numeric_coefficients(train: DataFrame, c: float = 1.0) -> DataFrame:
         (F.array_position(F.lit(ratings), F.col("overall")) - 1.0).alias("label"),
     )
     with held(examples, n_rows) as cached:
-        solver = Logistic(c=c, max_iter=2000, tolerance=1e-11)
+        solver = Logistic(c=c, max_iter=2000, tolerance=1e-11, screen=False)
         [fitted] = solver.fit(cached.rows, n_rows, len(scaler.features)).stages
 
     intercepts = fitted.interceptVector.toArray()

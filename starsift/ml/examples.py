@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starsift.operators.statistics import present_features
 from starsift.schema import RATINGS
 
-# Solvers run hundreds of short stages, which many tiny tasks would slow down.
 _MIN_ROWS_PER_TASK = 2000
 
 

@@ -28,7 +28,6 @@ from starsift.operators.terms import (
 T = TypeVar("T")
 
 MAX_TERMS = 6000
-EMBEDDING_SIZE = 64
 
 
 def _declare_size(rows: DataFrame, vectors: str, size: int) -> DataFrame:
@@ -84,7 +83,8 @@ class FeatureSpace:
         numeric = self._numeric_block()
         if self.components is None:
             parts = {f"_numeric{i}": F.expr(value) for i, value in enumerate(numeric)}
-            assembler = VectorAssembler(inputCols=["_text", *parts], outputCol="features")
+            inputs = ["_text", *parts] if self.text_dim else list(parts)
+            assembler = VectorAssembler(inputCols=inputs, outputCol="features")
             vectors = assembler.transform(_declare_size(blocks, "_text", self.text_dim).withColumns(parts))
             if dense:
                 vectors = vectors.withColumn("features", array_to_vector(vector_to_array("features")))
@@ -109,7 +109,7 @@ class FeatureSpace:
 
     def _with_text_block(self, rows: DataFrame) -> DataFrame:
         unit = self.vocabulary.with_unit_tfidf(self.analyzer.with_terms(rows), "terms")
-        if self.text_weight == 1:
+        if self.text_weight == 1 or not self.vocabulary:
             return unit.withColumnRenamed("tfidf", "_text")
         return scale_vectors(unit, "tfidf", "_text", [self.text_weight] * len(self.vocabulary))
 
@@ -140,7 +140,7 @@ class FeatureSpace:
 class EmbeddingSpace:
     """The input of a model that reads nothing but a frozen encoder's ``embedding``."""
 
-    dim: int = EMBEDDING_SIZE
+    dim: int
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows whose embedding has the right size and only finite values."""

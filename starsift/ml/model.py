@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 from typing import Any
@@ -72,7 +73,9 @@ class RatingModel:
         label = F.expr("double(overall - 1)").alias("label", metadata=classes)
         examples = space.transform(train.rows).select("features", label).persist()
         try:
-            return cls(recipe, space, recipe.classifier.fit(examples, train.count, space.dim))
+            tasks = math.ceil(examples.count() / recipe.classifier.rows_per_task)
+            stages = recipe.classifier.fit(examples.coalesce(tasks), train.count, space.dim)
+            return cls(recipe, space, stages)
         finally:
             examples.unpersist()
 

@@ -27,10 +27,10 @@ log = logging.getLogger(__name__)
 COMPONENTS = 20
 TOP_TERMS = 10
 
-_OVERSAMPLING = 40
+_OVERSAMPLING = 80
 _MAX_PASSES = 16
 # The iteration ends when a pass moves no singular value by more than this share.
-_TOLERANCE = 3e-3
+_TOLERANCE = 5e-3
 _NEGLIGIBLE = 1e-12
 _ROWS_PER_STEP = 256
 
@@ -122,11 +122,17 @@ def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return candidates
 
 
+def _first_block(size: int, width: int) -> np.ndarray:
+    """Start near the first terms, the commonest, with enough noise to reach every direction."""
+    noise = np.random.default_rng(SEED).standard_normal((size, width)) / np.sqrt(width)
+    return np.eye(size, width) + 0.1 * noise / (1 + np.arange(size)[:, None] / width)
+
+
 def fit_components(rows: DataFrame, vectors: str, size: int, k: int = COMPONENTS) -> Components:
     """The ``k`` leading components of uncentred sparse vectors, or fewer if the rank is lower."""
     basis = products = np.empty((size, 0))
     squares, rotation = np.empty(0), np.empty((0, 0))
-    block = np.random.default_rng(SEED).standard_normal((size, k + _OVERSAMPLING))
+    block = _first_block(size, k + _OVERSAMPLING)
     matrix = rows.select(F.unwrap_udt(vectors).alias("v")).select("v.indices", "v.values").persist()
     one_task_per_core = matrix.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     try:

@@ -147,12 +147,14 @@ class Vocabulary:
 
     def with_tfidf(self, rows: DataFrame, terms: str, min_count: int = 1) -> DataFrame:
         """Add the sparse vectors ``term_counts`` and ``tfidf``."""
+        # MLlib refuses an empty vocabulary, so that gets one term that no text can have.
+        known, idf = (self.terms, self.idf) if self.terms else ([" "], [0.0])
         # ``from_vocabulary`` would send the terms to the JVM one call at a time.
         jvm = rows.sparkSession._jvm
-        listed = jvm.org.apache.commons.lang3.StringUtils.split("\n".join(self.terms), "\n", -1)
+        listed = jvm.org.apache.commons.lang3.StringUtils.split("\n".join(known), "\n", -1)
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(listed))
         counter.setInputCol(terms).setOutputCol("term_counts").setMinTF(min_count)
-        return scale_vectors(counter.transform(rows), "term_counts", "tfidf", self.idf)
+        return scale_vectors(counter.transform(rows), "term_counts", "tfidf", idf)
 
     def with_unit_tfidf(self, rows: DataFrame, terms: str) -> DataFrame:
         """Like :meth:`with_tfidf`, with each ``tfidf`` vector scaled to length 1."""

@@ -56,4 +56,4 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of all arriving val and test rows against fixed train bins."""
     train = load(spark, data_dir, "split_rows").where("split = 'train'")
     new_rows = _stream(spark, data_dir, "split_rows").where("split IN ('val', 'test')")
-    return drift.running_drift(train, new_rows, scratch_dir(spark, "running-drift")).catch_up()
+    return drift.running_drift(new_rows, train, scratch_dir(spark, "running-drift")).catch_up()

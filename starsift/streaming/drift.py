@@ -16,7 +16,7 @@ REPORT_SCHEMA = "feature string, n_actual bigint, psi double, drift boolean, ret
 _TALLY_SCHEMA = "feature string, tally struct<n: bigint, counts: array<bigint>, n_beyond: bigint>"
 
 
-def running_drift(train: DataFrame, new_rows: DataFrame, folder: str) -> LiveTable:
+def running_drift(new_rows: DataFrame, train: DataFrame, folder: str) -> LiveTable:
     """Compare all rows so far with the training rows. The state is a few counters per feature.
 
     The bins are learned at the first start and stored, since the counters hold for no others.

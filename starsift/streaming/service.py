@@ -20,8 +20,8 @@ _DAY = "string(date(window_start))"
 
 def _each_call_once(calls: DataFrame, horizon: str | None, *columns: str) -> DataFrame:
     """The calls as these SQL expressions, with ``called_at`` as an instant, as watermarks need."""
-    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', called_at)"
-    narrow = calls.selectExpr("call_id", f"timestamp_micros({since_epoch}) called_at", *columns)
+    since_epoch = "cast(called_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    narrow = calls.selectExpr("call_id", f"timestamp_seconds({since_epoch}) called_at", *columns)
     if horizon:
         narrow = narrow.withWatermark("called_at", horizon)
     return narrow.dropDuplicates(["call_id", "called_at"])

@@ -9,7 +9,10 @@ from starsift.streaming.live import LiveTable
 
 
 def task_states(events: DataFrame, folder: str) -> LiveTable:
-    """The merge shrugs off repeats and disorder, so the stream needs no state of its own."""
+    """The latest duration and status of each task execution.
+
+    The merge is proof against repeats and disorder, so the stream needs no state of its own.
+    """
 
     def merge(batch: DataFrame, _: int) -> None:
         merge_task_events(batch, folder)
