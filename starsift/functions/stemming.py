@@ -61,7 +61,7 @@ _VOWEL = "[aeiouy]"
 _CONSONANT = "[^aeiouy-]"
 _TO_FIRST_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
 _SYLLABLE = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}"
-_TO_REGION_1 = f"(?>gener|commun|ars-?en|{_SYLLABLE})"
+_TO_REGION_1 = f"(?>gener|commun|ars-?e-?n|{_SYLLABLE})"
 _TO_REGION_2 = _TO_REGION_1 + _SYLLABLE
 _SHORT_SYLLABLE = f"{_CONSONANT}{_VOWEL}[^aeiouywxY-]|^{_VOWEL}{_CONSONANT}"
 

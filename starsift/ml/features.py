@@ -89,7 +89,7 @@ class FeatureSpace:
             if dense:
                 vectors = vectors.withColumn("features", array_to_vector(vector_to_array("features")))
         else:
-            both = F.concat(self.components.project("_text"), F.expr(f"array({', '.join(numeric)})"))
+            both = F.concat("coordinates", F.expr(f"array({', '.join(numeric)})"))
             vectors = blocks.withColumn("features", array_to_vector(both))
         return _declare_size(vectors.select(*rows.columns, "features"), "features", self.dim)
 
@@ -99,7 +99,7 @@ class FeatureSpace:
             sparse = F.unwrap_udt("_text")
             positions, entries = sparse["indices"], sparse["values"]
         else:
-            positions, entries = F.lit(list(range(self.text_dim))), self.components.project("_text")
+            positions, entries = F.lit(list(range(self.text_dim))), F.col("coordinates")
         numeric_positions = ", ".join(map(str, range(self.text_dim, self.dim)))
         return self._with_text_block(rows).select(
             *rows.columns,
@@ -110,8 +110,10 @@ class FeatureSpace:
     def _with_text_block(self, rows: DataFrame) -> DataFrame:
         unit = self.vocabulary.with_unit_tfidf(self.analyzer.with_terms(rows), "terms")
         if self.text_weight == 1 or not self.vocabulary:
-            return unit.withColumnRenamed("tfidf", "_text")
-        return scale_vectors(unit, "tfidf", "_text", [self.text_weight] * len(self.vocabulary))
+            weighted = unit.withColumnRenamed("tfidf", "_text")
+        else:
+            weighted = scale_vectors(unit, "tfidf", "_text", [self.text_weight] * len(self.vocabulary))
+        return weighted if self.components is None else self.components.project(weighted, "_text")
 
     def _numeric_block(self) -> list[str]:
         weight = double_sql(self.numeric_weight)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.schema import SEED
@@ -45,8 +45,8 @@ class Components:
     def __len__(self) -> int:
         return len(self.singular_values)
 
-    def project(self, vectors: str) -> Column:
-        """The coordinates of a column of sparse vectors, as an array."""
+    def project(self, rows: DataFrame, vectors: str) -> DataFrame:
+        """Add the array of ``coordinates`` of a column of sparse vectors."""
         loadings = np.ascontiguousarray(self.loadings)
         width = len(self)
 
@@ -60,8 +60,9 @@ class Components:
             offsets = np.arange(len(ends) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, projected.ravel())
 
-        sparse = F.unwrap_udt(vectors)
-        return coordinates(sparse["indices"], sparse["values"])
+        # The generator keeps Spark from copying the vector's whole expression into both arguments.
+        unpacked = rows.select("*", F.explode(F.array(F.unwrap_udt(vectors))).alias("_sparse"))
+        return unpacked.withColumn("coordinates", coordinates("_sparse.indices", "_sparse.values")).drop("_sparse")
 
     def top_terms(self, terms: Sequence[str], n: int = TOP_TERMS) -> list[list[tuple[str, float]]]:
         """Per component, the terms with the largest absolute loading; ties go by term."""

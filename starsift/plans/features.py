@@ -112,9 +112,6 @@ def svd_component_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def svd_project_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's coordinates on those components."""
     rows, learner = _rows_and_learner(spark, data_dir)
-    return learner.with_tfidf(rows, _REDUCED).select(
-        "example_id",
-        "split",
-        (F.size(F.unwrap_udt("tfidf")["indices"]) > 0).alias("has_terms"),
-        learner.components(_REDUCED).project("tfidf").alias("coordinates"),
-    )
+    projected = learner.components(_REDUCED).project(learner.with_tfidf(rows, _REDUCED), "tfidf")
+    has_terms = F.size(F.unwrap_udt("tfidf")["indices"]) > 0
+    return projected.select("example_id", "split", has_terms.alias("has_terms"), "coordinates")

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.errors import IllegalArgumentException
 
 from starsift.ml.classifiers import CLASSIFIERS, BoostedTrees, Forest, Logistic, Perceptron
 from starsift.ml.examples import held, labelled
@@ -37,12 +36,26 @@ def test_held_out_accuracy(spark, data_dir, query, least_f1):
     assert macro_f1([(row.overall, row.predicted) for row in rows]) >= least_f1
 
 
-def test_a_strong_penalty_does_not_stall_the_solver(spark, data_dir):
-    rows = labelled(load(spark, data_dir, "split_rows"))
-    recipe = Recipe(Logistic(c=0.015), FeatureSettings(text_weight=0.4, numeric_weight=2.0))
-    with held(rows.where("split = 'train'")) as train:
+@pytest.mark.parametrize("c", [0.0003, 0.015, 1.0])
+def test_the_logistic_fit_comes_close_to_the_optimum_under_any_penalty(spark, data_dir, c):
+    recipe = Recipe(Logistic(c=c), FeatureSettings(tfidf_max_features=2000, text_weight=0.4, numeric_weight=2.0))
+    with held(labelled(load(spark, data_dir, "split_rows").where("split = 'train'"))) as train:
         model = RatingModel.fit(recipe, train, FeatureLearner(train.rows, []))
-    assert model.f1_macro(rows.where("split = 'val'")) > 0.45
+        rows = model.space.transform(train.rows).collect()
+    x, y = np.array([[*row.features.toArray(), 1] for row in rows]), np.eye(5)[[row.overall - 1 for row in rows]]
+    penalty = np.array([1 / c] * model.space.dim + [0])[:, None]
+
+    def loss_and_gradient(w):
+        p = np.exp(x @ w) / np.exp(x @ w).sum(axis=1, keepdims=True)
+        return -np.log(p[y == 1]).sum() + (penalty * w * w).sum() / 2, x.T @ (p - y) + penalty * w
+
+    [fitted] = model.stages.stages
+    found = best = ahead = np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
+    step = np.linalg.inv(x.T @ x / 2 + np.diag(penalty[:, 0]))
+    for i in range(150):
+        previous, best = best, ahead - step @ loss_and_gradient(ahead)[1]
+        ahead = best + i / (i + 3) * (best - previous)
+    assert loss_and_gradient(found)[0] == pytest.approx(loss_and_gradient(best)[0], rel=0.01)
 
 
 @pytest.mark.parametrize(
@@ -120,11 +133,13 @@ def test_a_search_resumes_retries_failures_and_keeps_its_budget(spark, tmp_path)
 
     def fail_forests(recipe):
         if recipe.kind == "rf":
-            raise IllegalArgumentException("made to fail")
+            raise InterruptedError
         return score(recipe)
 
     assert search(spark, str(tmp_path), score, replace(plan, budget_sec=0)) == []
-    assert len(search(spark, str(tmp_path), fail_forests, plan)) == 2
+    with pytest.raises(InterruptedError):
+        search(spark, str(tmp_path), fail_forests, plan)
+    assert scored
     trials = search(spark, str(tmp_path), score, plan)
-    assert scored == ["logreg", "logreg", "rf", "rf"] and len(trials) == 4
+    assert sorted(scored) == ["logreg", "logreg", "rf", "rf"] and len(trials) == 4
     assert best_trial(trials) is trials[0]

@@ -60,7 +60,7 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_result(spark, wide_shu
     lookup = rows.where("key IS NOT NULL").groupBy("key").agg(F.expr("count(*) n"), F.expr("max(id) latest"))
     salted = salted_left_join(rows, lookup, "key", "n", ["id"], rows_per_salt=100)
     plain = rows.join(lookup.drop("n"), "key", "left")
-    assert sorted(salted.collect()) == sorted(plain.collect())
+    assert salted.orderBy("id").collect() == plain.orderBy("id").collect()
     assert largest_partition(salted) < 6000
 
 

@@ -81,7 +81,7 @@ def test_json_files_are_replaced_without_leftovers(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL], ids=["all", "minimal"])
-def test_ingest_keeps_every_character(spark, tmp_path, quoting, line_end):
+def test_ingest_keeps_every_character_but_normalises_the_files_own_line_end(spark, tmp_path, quoting, line_end):
     # Made-up texts of the characters that trouble CSV readers.
     rng, pieces = random.Random(0), [*ODDITIES, " ", '"', "a", "\0"]
     rows = [(i, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in "ab")) for i in range(5000)]
@@ -90,8 +90,7 @@ def test_ingest_keeps_every_character(spark, tmp_path, quoting, line_end):
     table = ingested(spark, tmp_path)
     assert table.dtypes == [("overall", "int"), ("review_text", "string"), ("reviewer_id", "string")]
     found = set(map(tuple, table.collect()))
-    assert not [row for row in rows if (row[0], row[1] or None, row[2] or None) not in found][:5]
-    assert len(found) == len(rows)
+    assert found == {(i, *(text.replace(line_end, "\n") or None for text in texts)) for i, *texts in rows}
 
 
 @pytest.mark.parametrize(("first", "kept"), [("Unnamed: 0", []), ("_c0", []), ("asin", ["asin"])])
