@@ -19,8 +19,17 @@ NOT_WHITE_SPACE = r"\P{IsWhite_Space}"
 _LATIN_LETTERS = r"A-Za-z\x{130}\x{212A}"
 
 
+def longer_than_sql(text: str, length: int) -> str:
+    """SQL that counts a text's characters only if it has enough bytes, whose number is known."""
+    return f"(octet_length({text}) > {length} AND length({text}) > {length})"
+
+
+def _start(text: Column, length: int) -> Column:
+    return F.when(F.octet_length(text) > length, F.substring(text, 1, length)).otherwise(text)
+
+
 def _without_links(text: Column, max_length: int) -> Column:
-    lowered = F.lower(F.substring(F.coalesce(text, F.lit("")), 1, max_length))
+    lowered = F.lower(F.coalesce(_start(text, max_length), F.lit("")))
     return F.regexp_replace(lowered, f"http{NOT_WHITE_SPACE}+", " ")
 
 
@@ -43,7 +52,7 @@ def has_clean_text(text: Column, max_length: int = MODEL_TEXT_LENGTH) -> Column:
         rf"(?:\A|\p{{IsWhite_Space}})[^\p{{IsWhite_Space}}{_LATIN_LETTERS}]*+"
         rf"(?!(?i:http){NOT_WHITE_SPACE})[{_LATIN_LETTERS}]"
     )
-    return text.isNotNull() & F.substring(text, 1, max_length).rlike(first_letter_of_a_run)
+    return text.isNotNull() & _start(text, max_length).rlike(first_letter_of_a_run)
 
 
 def occurrences(text: Column, needle: str) -> Column:

@@ -5,6 +5,7 @@ All are fitted on ``features`` and a ``label`` from 0 to 4, and give a ``probabi
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -38,6 +39,9 @@ class Classifier:
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
         raise NotImplementedError
 
+    def tasks_for(self, n_rows: int) -> int:
+        return math.ceil(n_rows / self.rows_per_task)
+
     def probabilities(self) -> Column:
         """The array of the five probabilities, from the output of the fitted stages."""
         return vector_to_array("probability")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from starsift.ml.classifiers import Logistic
 from starsift.ml.examples import held
 from starsift.operators.bounded import small_frame
 from starsift.operators.statistics import Scaler
+from starsift.operators.terms import scale_vectors
 from starsift.schema import RATINGS
 
+_NO_VARIANCE = 1e-14
 _SCHEMA = "rating int, feature string, coefficient double, objective double, n_rows bigint"
 
 
@@ -32,15 +35,21 @@ def numeric_coefficients(train: DataFrame, c: float = 1.0) -> DataFrame:
     inputs = F.expr(f"array({', '.join(scaler.scaled_sql().values())})")
     examples = rated.select(
         "example_id",
-        array_to_vector(inputs).alias("features"),
+        array_to_vector(inputs).alias("inputs"),
         (F.array_position(F.lit(ratings), F.col("overall")) - 1.0).alias("label"),
     )
     with held(examples, n_rows) as cached:
-        solver = Logistic(c=c, max_iter=2000, tolerance=1e-11, screen=False)
-        [fitted] = solver.fit(cached.rows, n_rows, len(scaler.features)).stages
-
+        # Correlated features would cost the solver hundreds of passes. Turning them onto their
+        # principal axes changes neither loss nor penalty; an axis without variance is left out.
+        turn = PCA(k=len(scaler.features), inputCol="inputs", outputCol="turned").fit(cached.rows)
+        used = (turn.explainedVariance.toArray() > _NO_VARIANCE).astype(float)
+        turned = scale_vectors(turn.transform(cached.rows), "turned", "features", used)
+        solver = Logistic(c=c, max_iter=2000, tolerance=1e-9, screen=False)
+        [fitted] = solver.fit(turned.coalesce(solver.tasks_for(n_rows)), n_rows, len(used)).stages
+
+    slopes = fitted.coefficientMatrix.toArray() @ turn.pc.toArray().T
     intercepts = fitted.interceptVector.toArray()
-    table = np.column_stack([fitted.coefficientMatrix.toArray(), intercepts - intercepts.mean()])
+    table = np.column_stack([slopes, intercepts - intercepts.mean()])
     objective = fitted.summary.objectiveHistory[-1] * n_rows
     rows = [
         (rating, feature, coefficient, objective, n_rows)

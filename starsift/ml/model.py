@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 from typing import Any
@@ -73,7 +72,7 @@ class RatingModel:
         label = F.expr("double(overall - 1)").alias("label", metadata=classes)
         examples = space.transform(train.rows).select("features", label).persist()
         try:
-            tasks = math.ceil(examples.count() / recipe.classifier.rows_per_task)
+            tasks = recipe.classifier.tasks_for(examples.count())
             stages = recipe.classifier.fit(examples.coalesce(tasks), train.count, space.dim)
             return cls(recipe, space, stages)
         finally:

@@ -1,12 +1,13 @@
 """Population stability: how far the distribution of each feature has moved since training.
 
-All features are scored together in long form. Only counts per bin leave the scanning tasks.
+All features share each scan, and only counts leave the scanning tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ SHIFT_FACTOR = 1.5
 SHIFT_OFFSET = 10.0
 
 _SMOOTHING = double_sql(1e-6)
-_ON_CUT = double_sql(1e-9)
 _SKETCH_ACCURACY = 10_000
+# A value this close to a cut lies on it. One that is barely beyond an outer cut is therefore binned.
+_ON_CUT = 1e-9
+_OUTSIDE, _BARELY_BELOW, _BARELY_ABOVE = -1, -2, -3
 
 
 def feature_values(
@@ -75,47 +78,56 @@ class Bins:
         return cls.at({name: [q.quantile for q in found if q.feature == name] for name in features})
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, self.cuts.items(), "feature string, cuts array<double>")
+        rows = [(number, name, cuts) for number, (name, cuts) in enumerate(self.cuts.items())]
+        return small_frame(spark, rows, "feature_no int, feature string, cuts array<double>")
 
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """A ``tally`` per feature and group of a batch or a stream.
+        """Count the values of a batch or a stream per group, feature and slot."""
+        filled = rows.selectExpr(*by, *(f"{filled_sql(name)} {name}" for name in self.cuts))
+        slots = ", ".join(_slot_sql(name, cuts) for name, cuts in self.cuts.items())
+        placed = filled.selectExpr(*by, f"posexplode(array({slots})) AS (feature_no, slot)")
+        return placed.groupBy(*by, "feature_no", "slot").count()
 
-        It holds ``n`` values in all, their ``counts`` per bin and ``n_beyond`` the outer cuts.
+    def tally(self, counts: DataFrame, sides: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+        """Turn counts by ``side`` into a row per feature and group, with a tally column per side.
+
+        A tally holds ``n`` values in all, their ``counts`` per bin and ``n_beyond`` the outer cuts.
         """
-        most_cuts = max([1, *map(len, self.cuts.values())])
-        reaching = ", ".join(f"count_if(value >= get(cuts, {i}) - {_ON_CUT})" for i in range(most_cuts))
-        counted = (
-            feature_values(rows, list(self.cuts), by)
-            .join(F.broadcast(self.frame(rows.sparkSession)), "feature")
-            .groupBy(*by, "feature")
-            .agg(
-                F.expr("count(*) n"),
-                F.expr("greatest(max(size(cuts)) - 1, 0) n_bins"),
-                F.expr(f"array({reaching}) reaching"),
-                F.expr(f"count_if(value > try_element_at(cuts, -1) + {_ON_CUT}) above"),
-                F.expr("count_if(value < get(cuts, 0) OR value > try_element_at(cuts, -1)) n_beyond"),
-            )
-        )
-        counts = """transform(slice(reaching, 1, n_bins),
-                              (reached, i) -> reached - if(i = n_bins - 1, above, reaching[i + 1]))"""
-        return counted.selectExpr(*by, "feature", f"struct(n, {counts} AS counts, n_beyond) tally")
+        slots = [f"map_from_entries(collect_list(if(side = '{s}', struct(slot, count), NULL))) {s}" for s in sides]
+        gathered = counts.groupBy(*by, "feature_no").agg(*map(F.expr, slots))
+        joined = self.frame(counts.sparkSession).join(gathered, "feature_no", "inner" if by else "left")
+        return joined.selectExpr(*by, "feature", "cuts", *(f"{_tally_sql(side)} {side}" for side in sides))
 
     def compare(self, sides: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-        """Per feature and group, the ``cuts`` and one tally column named after each side."""
-        columns = [*by, *(f"{filled_sql(name)} {name}" for name in self.cuts)]
-        first, *others = [rows.selectExpr(f"'{side}' side", *columns) for side, rows in sides.items()]
-        for rows in others:
-            first = first.unionByName(rows)
-        return self.compare_tagged(first, list(sides), by)
-
-    def compare_tagged(self, rows: DataFrame, sides: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-        """Like :meth:`compare`, in one scan of a table whose ``side`` column tells the sides apart."""
-        tallies = (
-            self.count(rows, [*by, "side"])
-            .groupBy(*by, "feature")
-            .agg(*(F.expr(f"any_value(if(side = '{s}', tally, NULL), true) {s}") for s in sides))
-        )
-        return self.frame(rows.sparkSession).join(tallies, "feature", "inner" if by else "left")
+        """Count and tally these tables, which are named by their side."""
+        tagged = [rows.selectExpr(f"'{side}' side", *by, *self.cuts) for side, rows in sides.items()]
+        counts = reduce(DataFrame.unionByName, (self.count(rows, ["side", *by]) for rows in tagged))
+        return self.tally(counts, list(sides), by)
+
+
+def _slot_sql(value: str, cuts: Sequence[float]) -> str:
+    """SQL for a value's bin number, or for one of the slots at and beyond the outer cuts."""
+    if not cuts:
+        return "0"
+    cases = [
+        (f"< {double_sql(cuts[0] - _ON_CUT)}", _OUTSIDE),
+        (f"< {double_sql(cuts[0])}", _BARELY_BELOW),
+        *((f"< {double_sql(cut - _ON_CUT)}", number) for number, cut in enumerate(cuts[1:-1])),
+        (f"<= {double_sql(cuts[-1])}", max(len(cuts) - 2, 0)),
+        (f"<= {double_sql(cuts[-1] + _ON_CUT)}", _BARELY_ABOVE),
+    ]
+    return f"CASE {' '.join(f'WHEN {value} {test} THEN {slot}' for test, slot in cases)} ELSE {_OUTSIDE} END"
+
+
+def _tally_sql(slots: str) -> str:
+    def held(slot: int | str) -> str:
+        return f"coalesce({slots}[{slot}], 0)"
+
+    in_bin = f"{held('i')} + if(i = 0, {held(_BARELY_BELOW)}, 0) + if(i = size(cuts) - 2, {held(_BARELY_ABOVE)}, 0)"
+    return f"""named_struct(
+        'n', coalesce(aggregate(map_values({slots}), 0L, (a, b) -> a + b), 0),
+        'counts', transform(slice(cuts, 2, size(cuts)), (cut, i) -> {in_bin}),
+        'n_beyond', {held(_OUTSIDE)} + {held(_BARELY_BELOW)} + {held(_BARELY_ABOVE)})"""
 
 
 def psi_sql(expected: str = "expected", actual: str = "actual") -> str:
@@ -138,9 +150,9 @@ def with_scores(compared: DataFrame, threshold: float = DRIFT_THRESHOLD) -> Data
     """Add sizes, ``psi`` and the ``drift`` flag to ``expected`` and ``actual`` tallies."""
     return compared.selectExpr(
         "*",
-        "coalesce(expected.n, 0) n_expected",
-        "coalesce(actual.n, 0) n_actual",
-        "coalesce(actual.n_beyond, 0) n_outside",
+        "expected.n n_expected",
+        "actual.n n_actual",
+        "actual.n_beyond n_outside",
         f"{psi_sql()} psi",
     ).withColumn("drift", F.col("psi") > threshold)
 
@@ -159,9 +171,9 @@ def drift_scores(
 def drift_scores_by(train: DataFrame, new: DataFrame, group: str) -> DataFrame:
     """Score each group of the new rows against all the training rows."""
     bins = Bins.at_deciles(train)
-    one_row_per_feature = F.broadcast(bins.count(train).withColumnRenamed("tally", "expected"))
-    actual = bins.count(new, [group]).withColumnRenamed("tally", "actual")
-    return with_scores(actual.join(one_row_per_feature, "feature", "left"))
+    one_row_per_feature = F.broadcast(bins.compare({"expected": train}).drop("cuts"))
+    actual = bins.compare({"actual": new}, [group])
+    return with_scores(actual.join(one_row_per_feature, "feature"))
 
 
 def rehearse_shift(train: DataFrame, new: DataFrame) -> DataFrame:
@@ -177,7 +189,7 @@ def rehearse_shift(train: DataFrame, new: DataFrame) -> DataFrame:
             f"{psi_sql(actual='unshifted')} psi_before",
             f"{psi_sql(actual='shifted')} psi_after",
             f"psi_after > {double_sql(DRIFT_THRESHOLD)} drift_after",
-            "coalesce(shifted.n_beyond, 0) n_outside_after",
+            "shifted.n_beyond n_outside_after",
         )
     )
 
@@ -190,8 +202,8 @@ def bin_details(compared: DataFrame) -> DataFrame:
         "cuts[bin_no] lower_cut",
         "cuts[bin_no + 1] upper_cut",
         "expected_count",
-        "coalesce(actual.counts[bin_no], 0) actual_count",
-        "coalesce(aggregate(actual.counts, actual.n, (rest, n) -> rest - n), 0) n_outside",
+        "actual.counts[bin_no] actual_count",
+        "aggregate(actual.counts, actual.n, (rest, n) -> rest - n) n_outside",
     )
 
 

@@ -31,7 +31,8 @@ class LinearModel:
         numbers = ["idf", "mean", "std", *(f"w{rating}" for rating in RATINGS)]
         usable = weights.where(" AND ".join(f"{finite_sql(name)} IS NOT NULL" for name in numbers))
         terms = usable.where("kind = 'term'")
-        per_use = f"named_struct('term', feature, 'idf', idf, 'w', array({_each_rating('idf * w{r}')}))"
+        term = "struct(xxhash64(feature) AS id, idf) AS term"
+        per_use = f"struct({term}, {_each_rating('idf * w{r} AS w{r}')})"
         self._terms = WordTable(terms.selectExpr("feature", per_use), max_inline_words)
 
         # A numeric row that names no model feature always sees 0, which makes it part of the bias.
@@ -58,29 +59,25 @@ class LinearModel:
         """
         # Sorted, a term's uses are neighbours. Each raises its input x by idf and the sum of
         # squared inputs by (x + idf)^2 - x^2.
-        x = "if(s.term = use.term, s.x, 0D)"
-        text = f"""
-            aggregate(
-                sort_array(array_compact(_uses)),
-                named_struct('term', '', 'x', 0D, 'squares', 0D, {_each_rating("'s{r}', 0D")}),
+        x = "if(s.id = use.id, s.x, 0D)"
+        text_length = f"""
+            sqrt(aggregate(
+                sort_array(_uses.term),
+                named_struct('id', 0L, 'x', 0D, 'squares', 0D),
                 (s, use) -> named_struct(
-                    'term', use.term,
-                    'x', {x} + use.idf,
-                    'squares', s.squares + use.idf * (2 * {x} + use.idf),
-                    {_each_rating("'s{r}', s.s{r} + use.w[{r} - 1]")})) _text"""
+                    'id', use.id, 'x', {x} + use.idf, 'squares', s.squares + use.idf * (2 * {x} + use.idf))
+            ).squares)"""
+        text_sums = _each_rating("aggregate(_uses.w{r}, 0D, (a, b) -> a + b)")
         inputs = ", ".join(self._input(row, rows.columns) for row in self._numeric)
         scores = ", ".join(
-            " + ".join(
-                [
-                    f"coalesce(try_divide(_text.s{rating}, sqrt(_text.squares)), 0D)",
-                    *(f"_x[{i}] * {double_sql(row.w[rating - 1])}" for i, row in enumerate(self._numeric)),
-                ]
-            )
-            for rating in RATINGS
+            f"coalesce(try_divide(_sums[{r}], _length), 0D)"
+            + "".join(f" + _x[{i}] * {double_sql(row.w[r])}" for i, row in enumerate(self._numeric))
+            for r in range(len(RATINGS))
         )
         return (
             self._terms.look_up(rows, "words", "_uses", row_id)
-            .selectExpr("*", text, f"array({inputs}) _x")
+            .withColumn("_uses", F.array_compact("_uses"))
+            .selectExpr("*", f"{text_length} _length", f"array({text_sums}) _sums", f"array({inputs}) _x")
             .selectExpr("*", f"array({scores}) _scores")
             .selectExpr("*", f"array({_each_rating('exp(_scores[{r} - 1] - array_max(_scores))')}) _odds")
             .selectExpr("*", " + ".join(f"_odds[{rating - 1}]" for rating in RATINGS) + " _total")

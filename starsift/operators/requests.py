@@ -24,6 +24,7 @@ from starsift.functions.json_values import (
     json_string,
     json_strings,
 )
+from starsift.functions.text import longer_than_sql
 from starsift.operators.reviews import HISTORY_FEATURES, with_clean_text, with_text_features
 from starsift.operators.sentiment import Lexicon
 from starsift.schema import NUMERIC_FEATURES
@@ -101,7 +102,7 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
         CASE WHEN texts IS NULL THEN 'malformed'
              WHEN size(texts) = 0 THEN 'empty'
              WHEN size(texts) > {MAX_TEXTS} AND endpoint = '{PREDICT}' THEN 'too_many'
-             WHEN exists(texts, text -> length(text) > {MAX_TEXT_LENGTH}) THEN 'too_long'
+             WHEN exists(texts, text -> {longer_than_sql('text', MAX_TEXT_LENGTH)}) THEN 'too_long'
              ELSE 'accepted' END verdict"""
     # Unpacking through a generator keeps later filters from being pushed down and parsing again.
     unpacked = requests.select("*", F.inline_outer(F.array(content))).drop("body")

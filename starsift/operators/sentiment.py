@@ -71,42 +71,33 @@ class Lexicon:
         scaling is inverted: "not very good" is milder than "not good". Any word that is neither
         modifier nor filler ends their reach. Also adds ``n_negated`` and ``n_intensified``.
         """
-        roles = {word: {"negates": False, "degree": 1.0} for word in FILLERS}
-        roles |= {word: {"negates": True, "degree": 1.0} for word in NEGATIONS}
-        roles |= {word: {"negates": False, "degree": by} for word, by in INTENSITIES.items()}
-        role = dictionary(roles, "struct<negates: boolean, degree: double>")
-        weighed = f"word._found / {_UNIT} * if(s.negated, {NEGATION_FACTOR}D / s.degree, s.degree)"
+        # A negation is kept as the sign of the factor that builds up before an opinion.
+        factor = dictionary(dict.fromkeys(FILLERS, 1.0) | dict.fromkeys(NEGATIONS, -1.0) | INTENSITIES, "double")
+        notable = """
+            array_compact(transform(_factors, (factor, i) -> if(
+                factor IS NULL AND _found[i] IS NULL, NULL, struct(i AS place, factor, _found[i] AS polarity))))"""
+        pending = "if(word.place = s.place + 1, s.factor, 1D)"
+        weighed = f"word.polarity / {_UNIT} * if({pending} < 0, {NEGATION_FACTOR}D / -{pending}, {pending})"
         reading = f"""
             aggregate(
-                arrays_zip(_role, _found),
-                named_struct(
-                    'negated', false, 'degree', 1D,
-                    'total', 0D, 'n_matches', 0, 'n_negated', 0, 'n_intensified', 0),
-                (s, word) -> CASE
-                    WHEN word._role IS NOT NULL THEN named_struct(
-                        'negated', s.negated != word._role.negates,
-                        'degree', greatest(0.1D, least(10D, s.degree * word._role.degree)),
-                        'total', s.total, 'n_matches', s.n_matches,
-                        'n_negated', s.n_negated, 'n_intensified', s.n_intensified)
-                    WHEN word._found IS NOT NULL THEN named_struct(
-                        'negated', false, 'degree', 1D,
-                        'total', s.total + greatest(-1D, least(1D, {weighed})),
-                        'n_matches', s.n_matches + 1,
-                        'n_negated', s.n_negated + int(s.negated),
-                        'n_intensified', s.n_intensified + int(s.degree != 1))
-                    WHEN s.negated OR s.degree != 1 THEN named_struct(
-                        'negated', false, 'degree', 1D,
-                        'total', s.total, 'n_matches', s.n_matches,
-                        'n_negated', s.n_negated, 'n_intensified', s.n_intensified)
-                    ELSE s
-                END) _read"""
+                {notable},
+                struct(0 AS place, 1D AS factor, 0D AS total, 0 AS n_matches, 0 AS n_negated, 0 AS n_intensified),
+                (s, word) -> if(
+                    word.factor IS NOT NULL,
+                    struct(word.place, {pending} * word.factor AS factor,
+                           s.total, s.n_matches, s.n_negated, s.n_intensified),
+                    struct(word.place, 1D AS factor,
+                           s.total + greatest(-1D, least(1D, nanvl({weighed}, 0D))) AS total,
+                           s.n_matches + 1 AS n_matches,
+                           s.n_negated + int({pending} < 0) AS n_negated,
+                           s.n_intensified + int(abs({pending}) != 1) AS n_intensified))) _read"""
         return (
             self._polarities.look_up(rows, "words", "_found", row_id)
-            .withColumn("_role", F.transform("words", role))
+            .withColumn("_factors", F.transform("words", factor))
             .selectExpr("*", reading)
             .selectExpr("*", "_read.n_matches", "_read.n_negated", "_read.n_intensified")
             .withColumn("sentiment", _limited(F.expr("round(_read.total / n_matches, 4)")))
-            .drop("_found", "_role", "_read")
+            .drop("_found", "_factors", "_read")
         )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.functions.expressions import double_sql, quoted, ratio_excess
-from starsift.functions.text import NOT_WHITE_SPACE
+from starsift.functions.text import NOT_WHITE_SPACE, longer_than_sql
 from starsift.operators.bounded import small_frame
 from starsift.schema import NUMERIC_FEATURES, SPLITS
 
@@ -105,8 +105,8 @@ def _row_checks(stored: Mapping[str, str], rules: Rules) -> Iterator[tuple[str,
             shortest, longest = rules.text_lengths[name]
             yield name, "empty_text", ERROR, f"coalesce({column}, '') IN ('', 'nan')"
             yield name, "blank_text", ERROR, f"{column} NOT RLIKE r'{NOT_WHITE_SPACE}'"
-            yield name, "too_short", WARNING, f"length({column}) < {shortest}"
-            yield name, "too_long", WARNING, f"length({column}) > {longest}"
+            yield name, "too_short", WARNING, f"octet_length({column}) < {4 * shortest} AND length({column}) < {shortest}"
+            yield name, "too_long", WARNING, longer_than_sql(column, longest)
         if name in rules.ranges:
             if data_type.endswith("int") or data_type.startswith(("float", "double", "decimal")):
                 number = f"nanvl(double({column}), NULL)"
@@ -150,7 +150,7 @@ def _canonical(value: Column, data_type: T.DataType) -> Column:
         return _canonical(F.unwrap_udt(value), data_type.sqlType())
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return value + 0.0
-    if isinstance(data_type, T.ArrayType):
+    if isinstance(data_type, T.ArrayType) and not isinstance(data_type.elementType, (T.StringType, T.IntegralType)):
         return F.transform(value, lambda entry: _canonical(entry, data_type.elementType))
     if isinstance(data_type, T.MapType):
         values = F.transform_values(value, lambda _, entry: _canonical(entry, data_type.valueType))

@@ -63,7 +63,8 @@ def drift_with_fixed_cuts(spark: SparkSession, data_dir: str, cuts: Sequence[flo
             "length(review_text) raw_length",
         )
     )
-    compared = Bins.at({"raw_length": cuts}).compare_tagged(lengths, ["expected", "actual"], by=["overall"])
+    bins = Bins.at({"raw_length": cuts})
+    compared = bins.tally(bins.count(lengths, ["overall", "side"]), ["expected", "actual"], ["overall"])
     return drift.with_scores(compared).select("overall", "n_expected", "n_actual", "psi", "drift")
 
 

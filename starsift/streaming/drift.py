@@ -13,7 +13,7 @@ from starsift.sources.store import Store
 from starsift.streaming.live import LiveTable
 
 REPORT_SCHEMA = "feature string, n_actual bigint, psi double, drift boolean, retrain boolean"
-_TALLY_SCHEMA = "feature string, tally struct<n: bigint, counts: array<bigint>, n_beyond: bigint>"
+_COUNT_SCHEMA = "feature_no int, slot int, count bigint"
 
 
 def running_drift(new_rows: DataFrame, train: DataFrame, folder: str) -> LiveTable:
@@ -25,23 +25,21 @@ def running_drift(new_rows: DataFrame, train: DataFrame, folder: str) -> LiveTab
     baseline = files.read_json(spark, f"{folder}/_bins.json")
     if baseline is None:
         learned = Bins.at_deciles(train, present_features(train, new_rows))
-        tallies = {feature: tally.asDict() for feature, tally in learned.count(train).collect()}
-        baseline = {"cuts": learned.cuts, "tallies": tallies}
+        baseline = {"cuts": learned.cuts, "counts": learned.count(train).collect()}
         files.write_json(spark, f"{folder}/_bins.json", baseline)
     bins = Bins(baseline["cuts"])
-    expected = small_frame(spark, [(f, baseline["tallies"].get(f)) for f in bins.cuts], _TALLY_SCHEMA)
+    expected = small_frame(spark, baseline["counts"], _COUNT_SCHEMA)
 
     def report(actual: DataFrame) -> DataFrame:
-        both = expected.toDF("feature", "expected").join(actual.toDF("feature", "actual"), "feature", "left")
+        counts = expected.selectExpr("*", "'expected' side").unionByName(actual.selectExpr("*", "'actual' side"))
+        scores = with_scores(bins.tally(counts, ["expected", "actual"]))
         retrain = (F.col("psi") > RETRAIN_THRESHOLD).alias("retrain")
-        return with_scores(both).select("feature", "n_actual", "psi", "drift", retrain)
+        return scores.select("feature", "n_actual", "psi", "drift", retrain)
 
     def publish(actual: DataFrame, _: int) -> None:
         store.replace(report(actual).hint("rebalance"))
 
     def read() -> DataFrame:
-        if store.exists():
-            return store.read(REPORT_SCHEMA)
-        return report(small_frame(spark, [], _TALLY_SCHEMA))
+        return store.read(REPORT_SCHEMA) if store.exists() else report(expected.limit(0))
 
     return LiveTable(bins.count(new_rows), "complete", folder, publish, read)

@@ -155,7 +155,7 @@ def test_injection_without_data_or_columns(spark, tmp_path):
 def test_bins_are_half_open_with_a_closed_end_and_a_tolerance(spark):
     values = [-1e-3, -1e-10, 4.0, 5 - 1e-10, 5.0, 10.0, 20.0, 20 + 1e-10, 21.0]
     rows = small_frame(spark, [(value,) for value in values], "x double")
-    assert drift.Bins.at({"x": [0, 5, 10, 20]}).count(rows).first().tally.counts == [2, 2, 3]
+    assert drift.Bins.at({"x": [0, 5, 10, 20]}).compare({"new": rows}).first().new == (9, [2, 2, 3], 4)
 
 
 def test_drift_monitor(spark, tmp_path):
