@@ -40,6 +40,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "budget-sec": {"type": float, "help": "the time after which no new trial starts"},
     "stop-after": {"choices": STAGES},
     "flags": {"nargs": "+", "metavar": "NAME=TEXT", "help": ", ".join(f.name for f in fields(Flags))},
+    "superseded": {"action": "store_true", "help": "list the folders that are no longer needed"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than catching up once"},
     "horizon": {"help": "forget state, and drop calls, older than this, such as '3 hours'"},
 }
@@ -72,10 +73,11 @@ def _workflow(
     return results
 
 
-def _show(spark: SparkSession, output: str) -> None:
+def _show(spark: SparkSession, output: str, superseded: bool = False) -> None:
     """List the current files and tables in a job's output folder."""
-    for name, path in Store(spark, output).entries().items():
-        print(f"{name}\t{path}")
+    store = Store(spark, output)
+    for path in store.superseded() if superseded else store.entries().values():
+        print(path)
 
 
 def _stream(build: Callable[..., LiveTable], table: str, **loaders: Callable[..., Any]) -> Callable[..., None]:

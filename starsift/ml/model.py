@@ -121,7 +121,7 @@ class RatingModel:
         """Write the model into a new folder. The file that :meth:`load` opens first comes last."""
         self.stages.write().session(spark).save(f"{path}/classifier")
         state = {"kind": self.recipe.kind, "params": self.recipe.params(), "space": self.space.to_json()}
-        files.write_json(spark, f"{path}/model.json", state, replace=False)
+        files.write_json(spark, f"{path}/model.json", state, replace=False, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:

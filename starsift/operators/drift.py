@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import double_sql, filled_sql
 from starsift.operators.bounded import small_frame
 from starsift.operators.ordering import exact_quantiles
+from starsift.operators.statistics import feature_values
 from starsift.schema import NUMERIC_FEATURES
 
 DRIFT_THRESHOLD = 0.2
@@ -35,14 +36,6 @@ _ON_CUT = 1e-9
 _OUTSIDE, _BARELY_BELOW, _BARELY_ABOVE = -1, -2, -3
 
 
-def feature_values(
-    rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One ``(feature, value)`` row per row and feature, with 0 for what isn't a finite number."""
-    filled = rows.selectExpr(*keep, *(f"{filled_sql(name)} {name}" for name in features))
-    return filled.unpivot(list(keep), None, "feature", "value")
-
-
 def shift_features(rows: DataFrame, features: Sequence[str] = SHIFTED_FEATURES) -> DataFrame:
     """Move the features by the rehearsal shift. Null and NaN stay what they are."""
     return rows.withColumns(
@@ -57,8 +50,8 @@ def approximate_deciles(
     inner = ", ".join(double_sql(part / DECILES) for part in range(1, DECILES))
     sketched = f"percentile_approx(value, array({inner}), {_SKETCH_ACCURACY})"
     deciles = F.expr(f"concat(array(min(value)), {sketched}, array(max(value)))")
-    found = dict(feature_values(train, features).groupBy("feature").agg(deciles).collect())
-    return {name: found.get(name, []) for name in features}
+    found = dict(feature_values(train, features).groupBy("feature_no").agg(deciles).collect())
+    return {name: found.get(number, []) for number, name in enumerate(features)}
 
 
 @dataclass(frozen=True)
@@ -74,8 +67,8 @@ class Bins:
     @classmethod
     def at_deciles(cls, train: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> Bins:
         """Cut at the exact deciles of the training rows."""
-        found = exact_quantiles(feature_values(train, features), "feature", DECILES).collect()
-        return cls.at({name: [q.quantile for q in found if q.feature == name] for name in features})
+        found = exact_quantiles(feature_values(train, features), "feature_no", DECILES).collect()
+        return cls.at({name: [q.quantile for q in found if q.feature_no == i] for i, name in enumerate(features)})
 
     def frame(self, spark: SparkSession) -> DataFrame:
         rows = [(number, name, cuts) for number, (name, cuts) in enumerate(self.cuts.items())]
@@ -225,22 +218,22 @@ def density_histograms(
     values = feature_values(rows.where(F.col("split").isin(*splits)), features, ["split"])
     margin = "if(min(value) = max(value), 0.5D, 0D)"
     # One row per feature and named split.
-    ranges = values.groupBy("feature", "split").agg(
+    ranges = values.groupBy("feature_no", "split").agg(
         F.expr(f"min(value) - {margin} lo"), F.expr(f"max(value) + {margin} hi")
     )
     position = f"try_divide({bins} * (value - lo), hi - lo)"
     histograms = (
-        values.join(F.broadcast(ranges), ["feature", "split"])
-        .groupBy("feature", "split", "lo", "hi", F.expr(f"int(least({position}, {bins - 1})) bin_no"))
+        values.join(F.broadcast(ranges), ["feature_no", "split"])
+        .groupBy("feature_no", "split", "lo", "hi", F.expr(f"int(least({position}, {bins - 1})) bin_no"))
         .count()
-        .groupBy("feature", "split", "lo", "hi")
+        .groupBy("feature_no", "split", "lo", "hi")
         .agg(
             F.expr("map_from_entries(collect_list(struct(bin_no, count))) counts"),
             F.expr("sum(count) n_rows"),
         )
     )
     return histograms.selectExpr("*", f"explode(sequence(0, {bins - 1})) bin_no").selectExpr(
-        "feature",
+        f"array({', '.join(map(repr, features))})[feature_no] feature",
         "split",
         "bin_no",
         "lo",

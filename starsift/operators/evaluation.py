@@ -27,8 +27,10 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
         .groupBy("model_name", F.expr("overall true_rating"), F.expr("predicted predicted_rating"))
         .agg(F.expr("count(*) n"))
     )
+    # Because this branch needs the counts too, Spark reuses their shuffle and scans only once.
     empty_cells = (
-        cells.groupBy("model_name")
+        cells.where("n > 0")
+        .groupBy("model_name")
         .agg(F.expr("array_union(collect_set(true_rating), collect_set(predicted_rating)) classes"))
         .selectExpr("model_name", "classes", "explode(classes) true_rating")
         .selectExpr("model_name", "true_rating", "explode(classes) predicted_rating", "0L n")

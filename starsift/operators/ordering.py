@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starsift.operators.bounded import broadcast_if_small
 from starsift.runtime import checkpoint
 
 SLICE = "_slice"
@@ -37,13 +38,14 @@ def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
 
 
 def slice_offsets(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-    """One row per slice: ``<name>_before`` sums the earlier slices, ``<name>_total`` the group."""
+    """One row per slice, with the sums ``<name>_before`` it, ``<name>_here`` and ``<name>_total``."""
     sums = sliced.groupBy(*keys, SLICE).agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
     earlier, group = _earlier_slices(keys), Window.partitionBy(*keys)
     offsets = []
     for name in amounts:
         total = F.sum(name)
         offsets.append(F.coalesce(total.over(earlier), F.lit(0)).alias(f"{name}_before"))
+        offsets.append(F.col(name).alias(f"{name}_here"))
         offsets.append(total.over(group).alias(f"{name}_total"))
     return sums.select(*keys, SLICE, *offsets)
 
@@ -57,7 +59,7 @@ def running_sums(
     return (
         sliced.join(slice_offsets(sliced, keys, amounts), [*keys, SLICE])
         .withColumns(sums)
-        .drop(*(f"{name}_before" for name in amounts))
+        .drop(*(f"{name}_{part}" for name in amounts for part in ("before", "here")))
     )
 
 
@@ -83,13 +85,25 @@ def exact_quantiles(values: DataFrame, key: str, parts: int) -> DataFrame:
     """
     counted = values.groupBy(key, "value").agg(F.count("*").alias("n"))
     sliced = slice_in_order(counted, [key], ["value"])
-    ranked = running_sums(sliced, [key], ["value"], {"upto": F.col("n")})
-    # Positions are kept multiplied by ``parts``, which makes them integers. A value holds the
-    # ranks from upto - n to upto - 1 and matters to positions less than one rank away.
+    offsets = slice_offsets(sliced, [key], {"n": F.col("n")})
+
+    # Positions are kept multiplied by ``parts``, which makes them integers.
+    def near(first_rank: str, n_ranks: str) -> str:
+        return f"position > ({first_rank} - 1) * {parts} AND position < ({first_rank} + {n_ranks}) * {parts}"
+
+    positions = f"transform(sequence(0, {parts}), part -> struct(part, part * (n_total - 1) AS position))"
+    # Only the few slices that a quantile falls into are sorted.
+    wanted = (
+        offsets.selectExpr("*", f"inline({positions})")
+        .where(near("n_before", "n_here"))
+        .groupBy(key, SLICE, "n_before")
+        .agg(F.expr("collect_list(struct(part, position)) positions"))
+    )
     neighbours = (
-        ranked.selectExpr("*", f"explode(sequence(0, {parts})) part")
-        .selectExpr("*", "part * (upto_total - 1) position")
-        .where(f"position > (upto - n - 1) * {parts} AND position < upto * {parts}")
+        sliced.join(broadcast_if_small(wanted), [key, SLICE])
+        .withColumn("upto", F.col("n_before") + F.sum("n").over(within_slice([key], ["value"])))
+        .selectExpr("*", "inline(positions)")
+        .where(near("upto - n", "n"))
     )
     between = f"min(value) + (max(value) - min(value)) * (max(position) % {parts} / {parts})"
     return neighbours.groupBy(key, "part").agg(F.expr(f"{between} quantile"))

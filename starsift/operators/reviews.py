@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.functions import text
-from starsift.operators.joins import ROWS_PER_SALT, salted_left_join
+from starsift.operators.joins import salted_left_join
+from starsift.runtime import checkpoint
 
 CLASS_LIMIT = 35_000
 TEXT_FEATURES = (
@@ -70,35 +71,34 @@ def filter_funnel(reviews: DataFrame, class_limit: int = CLASS_LIMIT) -> DataFra
     )
 
 
-def entity_stats(reviews: DataFrame) -> DataFrame:
-    """Review count and mean ``text_len`` per reviewer and per item, in one pass."""
+def _by_entity(reviews: DataFrame) -> GroupedData:
+    """Group each review once under its reviewer and once under its item, so both share one pass."""
     both_ids = "stack(2, 'reviewer', reviewer_id, 'item', asin) AS (entity, entity_id)"
-    return (
-        reviews.selectExpr("text_len", both_ids)
-        .where("entity_id IS NOT NULL")
-        .groupBy("entity", "entity_id")
-        .agg(F.expr("count(*) review_count"), F.expr("avg(text_len) avg_len"))
-    )
+    return reviews.selectExpr("*", both_ids).where("entity_id IS NOT NULL").groupBy("entity", "entity_id")
 
 
-def with_history_features(
-    reviews: DataFrame, is_train: Column, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def entity_stats(reviews: DataFrame) -> DataFrame:
+    """Review count and mean ``text_len`` per reviewer and per item."""
+    return _by_entity(reviews).agg(F.expr("count(*) review_count"), F.expr("avg(text_len) avg_len"))
+
+
+def with_history_features(reviews: DataFrame, is_train: Column) -> DataFrame:
     """Add each reviewer's and item's mean ``text_len`` and review count over the training rows.
 
     Held-out rows receive the values but don't contribute. Ids that are null or have no training
-    rows get nulls. ``reviews`` is read several times, so it should be stored or checkpointed.
+    rows get nulls. ``reviews`` is read twice, so it should be stored or checkpointed.
     """
+    history = checkpoint(
+        _by_entity(reviews).agg(
+            F.avg(F.when(is_train, F.col("text_len"))).alias("avg_len"),
+            F.sum(F.when(is_train, 1)).alias("review_count"),
+            F.count("*").alias("n_rows"),
+        )
+    )
     enriched = reviews
-    for prefix, key in (("user", "reviewer_id"), ("item", "asin")):
-        history = (
-            reviews.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(
-                F.avg(F.when(is_train, F.col("text_len"))).alias(f"{prefix}_avg_len"),
-                F.sum(F.when(is_train, 1)).alias(f"{prefix}_review_count"),
-                F.count("*").alias("n_rows"),
-            )
+    for entity, key, prefix in (("reviewer", "reviewer_id", "user"), ("item", "asin", "item")):
+        lookup = history.where(F.col("entity") == entity).selectExpr(
+            f"entity_id {key}", f"avg_len {prefix}_avg_len", f"review_count {prefix}_review_count", "n_rows"
         )
-        enriched = salted_left_join(enriched, history, key, "n_rows", ["row_id"], rows_per_salt)
+        enriched = salted_left_join(enriched, lookup, key, "n_rows", ["row_id"])
     return enriched.select(*reviews.columns, *HISTORY_FEATURES)

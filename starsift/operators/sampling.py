@@ -36,9 +36,7 @@ def _shuffled(rows: DataFrame, row_id: str, purpose: str, seed: int) -> DataFram
 def draw(rows: DataFrame, row_id: str, n: int, seed: int = SEED) -> DataFrame:
     """A few rows at random without replacement, numbered from 1 in ``draw_no``."""
     drawn = rows.withColumn(_TICKET, _ticket(row_id, "draw", seed)).orderBy(_TICKET, row_id).limit(n)
-    in_order = F.sort_array(F.collect_list(F.struct(_TICKET, row_id, F.struct(*rows.columns).alias("row"))))
-    numbered = drawn.agg(in_order.alias("drawn")).selectExpr("posexplode(drawn)")
-    return numbered.selectExpr("pos + 1 draw_no", "col.row.*")
+    return drawn.select(F.row_number().over(Window.orderBy(_TICKET, row_id)).alias("draw_no"), *rows.columns)
 
 
 def draw_per_class(

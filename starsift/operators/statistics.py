@@ -1,9 +1,10 @@
-"""Baselines, standardisation and outliers of the numeric features."""
+"""Baselines and standardisation of the numeric features."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,37 @@ def present_features(*tables: DataFrame) -> list[str]:
     return [name for name in NUMERIC_FEATURES if all(name in table.columns for table in tables)]
 
 
-def baseline_stats(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_values(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), read: Callable[[str], str] = filled_sql
+) -> DataFrame:
+    """One ``(feature_no, value)`` row per row and feature.
+
+    Aggregating this form compiles to a small loop, whereas an aggregate for each of many columns
+    gives a method too large for the JVM to optimise.
+    """
+    return rows.selectExpr(*keep, f"posexplode(array({', '.join(map(read, features))})) AS (feature_no, value)")
+
+
+class FeatureStats(NamedTuple):
+    n: int = 0
+    mean: float | None = None
+    std: float | None = None
+    min: float | None = None
+    max: float | None = None
+
+
+def _describe(values: DataFrame, features: Sequence[str], deviation: str) -> dict[str, FeatureStats]:
+    """A constant feature gets exactly its value as mean and exactly 0 as deviation."""
+    constant = "min(value) = max(value)"
+    stats = f"""struct(count(value), if({constant}, min(value), avg(value)),
+                       if({constant}, 0, 1) * {deviation}(value), min(value), max(value))"""
+    found = dict(values.groupBy("feature_no").agg(F.expr(stats)).collect()) if features else {}
+    return {name: FeatureStats(*found.get(number, ())) for number, name in enumerate(features)}
+
+
+def baseline_stats(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, FeatureStats]:
     """Count, mean, sample deviation and range of each feature's finite values, in one pass."""
-    values = rows.selectExpr(*(f"{finite_sql(name)} {name}" for name in features))
-    stats = ", ".join(
-        f"""named_struct(
-            'feature', '{name}', 'n', count({name}), 'mean', avg({name}),
-            'std', if(count({name}) > 1 AND min({name}) = max({name}), 0D, stddev_samp({name})),
-            'min', min({name}), 'max', max({name}))"""
-        for name in features
-    )
-    return values.selectExpr(f"array({stats}) stats").selectExpr("inline(stats)")
+    return _describe(feature_values(rows, features, read=finite_sql), features, "stddev_samp")
 
 
 @dataclass(frozen=True)
@@ -41,16 +62,8 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> Scaler:
         """Learn population statistics. A constant feature is only centred."""
-        if not features:
-            return cls([], [], [])
-        filled = train.selectExpr(*(f"{filled_sql(name)} {name}" for name in features))
-        moments = [
-            f"if(min({name}) < max({name}), array(avg({name}), stddev_pop({name})), "
-            f"array(coalesce(min({name}), 0D), 1D)) {name}"
-            for name in features
-        ]
-        [learned] = filled.selectExpr(*moments).collect()
-        return cls(list(features), [m for m, _ in learned], [d or 1.0 for _, d in learned])
+        stats = _describe(feature_values(train, features), features, "stddev_pop").values()
+        return cls(list(features), [s.mean or 0.0 for s in stats], [s.std or 1.0 for s in stats])
 
     def scaled_sql(self) -> dict[str, str]:
         """SQL for each feature's standardised value."""

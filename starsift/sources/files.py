@@ -55,14 +55,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any, replace: bool = True) -> None:
+def write_json(spark: SparkSession, path: str, value: Any, replace: bool = True, indent: int | None = 2) -> None:
     """Write a small JSON file so that a reader finds the old content or all of the new."""
     system, target = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2, ensure_ascii=False).encode())
+        stream.write(json.dumps(value, indent=indent, ensure_ascii=False).encode())
     finally:
         stream.close()
     if (replace or not system.exists(target)) and system.rename(draft, target):

@@ -15,6 +15,7 @@ No data is moved or deleted, so this also works on object stores.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from starsift.operators.bounded import small_frame
 from starsift.sources import files
 
+_VERSION_FOLDER = re.compile("v([0-9]{6,})-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Store:
@@ -46,6 +49,16 @@ class Store:
         """The path of each current entry, by name."""
         return {name: f"{self.root}/{path}" for name, path in self._listed(self.version()).items()}
 
+    def superseded(self) -> list[str]:
+        """The folders of past versions and failed writes that no current entry lies in.
+
+        They are safe to delete once the readers that started before the last change are done.
+        """
+        version = self.version()
+        current = {path.partition("/")[0] for path in self._listed(version).values()}
+        folders = filter(None, map(_VERSION_FOLDER.fullmatch, files.children(self.spark, self.root)))
+        return [f"{self.root}/{f[0]}" for f in folders if int(f[1]) <= version and f[0] not in current]
+
     @contextmanager
     def publish(self, keep_others: bool = False) -> Iterator[str]:
         """Give a new folder to write into; its children become current when the block ends.

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +41,21 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row that meet in one Arrow batch, without state or shuffle.
+
+    Streaming ``dropDuplicates`` has no map-side step, so a row that is delivered millions of
+    times would otherwise flood the one task that holds its key.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream whose batches are applied to the table in ``folder``, which ``read`` returns.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starsift.jobs.score import Scorer
 from starsift.sources.store import Store
-from starsift.streaming.live import LiveTable
+from starsift.streaming.live import LiveTable, thin_copies
 
 ANSWER_SCHEMA = """request_id bigint, received_at timestamp_ntz, verdict string,
                    predictions array<int>, min_confidence double"""
@@ -19,5 +19,5 @@ def answers(requests: DataFrame, scorer: Scorer, folder: str) -> LiveTable:
     def append(batch: DataFrame, batch_id: int) -> None:
         store.append(scorer.answer(batch), f"batch-{batch_id}")
 
-    first_deliveries = requests.dropDuplicates(["request_id"])
+    first_deliveries = thin_copies(requests, "request_id").dropDuplicates(["request_id"])
     return LiveTable(first_deliveries, "append", folder, append, lambda: store.read(ANSWER_SCHEMA))

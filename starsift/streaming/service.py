@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import finite_sql, ratio_excess
 from starsift.operators import service
 from starsift.operators.requests import PREDICT
-from starsift.streaming.live import LiveTable, live_aggregate
+from starsift.streaming.live import LiveTable, live_aggregate, thin_copies
 
 _DAY = "string(date(window_start))"
 
 
 def _each_call_once(calls: DataFrame, horizon: str | None, *columns: str) -> DataFrame:
     """The calls as these SQL expressions, with ``called_at`` as an instant, as watermarks need."""
-    since_epoch = "cast(called_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
-    narrow = calls.selectExpr("call_id", f"timestamp_seconds({since_epoch}) called_at", *columns)
+    seconds = "cast(called_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))"
+    narrow = thin_copies(calls.selectExpr("call_id", f"timestamp_seconds({seconds}) called_at", *columns), "call_id")
     if horizon:
         narrow = narrow.withWatermark("called_at", horizon)
     return narrow.dropDuplicates(["call_id", "called_at"])

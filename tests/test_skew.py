@@ -12,6 +12,7 @@ from starsift.operators.bounded import small_frame
 from starsift.operators.joins import salted_left_join
 from starsift.plans import features, quality, reviews, service, serving
 from starsift.sources.tables import load
+from starsift.streaming.live import thin_copies
 from tests.support import plan_of
 
 
@@ -64,6 +65,11 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_result(spark, wide_shu
     assert largest_partition(salted) < 6000
 
 
+def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
+    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) id")
+    assert thin_copies(flood, "id").count() == 20_000 + 3
+
+
 def test_only_measured_small_sides_are_broadcast(spark, wide_shuffles):
     left, right = spark.range(100), spark.range(50)
     assert "BroadcastHashJoin" in plan_of(left.join(bounded.broadcast_if_small(right, 50), "id"))

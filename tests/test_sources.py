@@ -40,6 +40,8 @@ def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     reader = store.read()
     store.replace(reader.where("id > 0"))
     assert (store.read().count(), reader.count()) == (2, 3)
+    current = Path(store.entries()["rows"]).parent
+    assert set(map(Path, store.superseded())) == set(tmp_path.glob("v*")) - {current} != set()
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):

@@ -61,7 +61,7 @@ def test_a_dataset_without_ids_or_held_out_splits_is_split_anew(spark, data_dir,
     with pytest.raises(FileNotFoundError):
         TrainingData.read(spark, str(tmp_path))
     load(spark, data_dir, "split_rows").select("review_text", "overall").write.parquet(str(tmp_path / "train"))
-    sizes = TrainingData.read(spark, str(tmp_path)).sizes
+    sizes = TrainingData.read(spark, str(tmp_path)).completed().sizes
     assert sizes["val"] == sizes["test"] == pytest.approx(0.15 * sum(sizes.values()), abs=3)
 
 
