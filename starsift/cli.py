@@ -27,6 +27,7 @@ from starsift.streaming.tasks import task_states
 _OPTIONS: dict[str, dict[str, Any]] = {
     "force": {"action": "store_true", "help": "run even if the output exists"},
     "class-limit": {"type": int, "help": "the most reviews to keep per rating"},
+    "keyword": {"help": "the word that keyword_freq counts; the same for preparing and for scoring"},
     "report": {"help": "a JSON file to write all findings to"},
     "new-data": {"help": "a table to compare with train in place of the test split"},
     "threshold": {"type": float, "help": "the stability index above which a feature has drifted"},
@@ -42,8 +43,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "flags": {"nargs": "+", "metavar": "NAME=TEXT", "help": ", ".join(f.name for f in fields(Flags))},
     "superseded": {"action": "store_true", "help": "list the folders that are no longer needed"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than catching up once"},
+    "files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "horizon": {"help": "forget state, and drop calls, older than this, such as '3 hours'"},
 }
+_PACE = "every files-per-batch"
 _SEARCH = "kinds trials-per-kind folds budget-sec"
 
 
@@ -84,9 +87,9 @@ def _stream(build: Callable[..., LiveTable], table: str, **loaders: Callable[...
     """A command that runs a live table. Each loader makes one argument from the remaining paths."""
 
     def run(spark: SparkSession, source: str, folder: str, every: str | None = None, **rest: Any) -> None:
+        stream = read_stream(spark, source, TABLE_SCHEMAS[table], rest.pop("files_per_batch", None))
         arguments = {name: load(spark, **rest) for name, load in loaders.items()} or rest
-        live = build(read_stream(spark, source, TABLE_SCHEMAS[table]), folder=folder, **arguments)
-        live.start(every).awaitTermination()
+        build(stream, folder=folder, **arguments).start(every).awaitTermination()
 
     run.__doc__ = build.__doc__
     return run
@@ -113,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         ok=lambda results: results[-1].status != "failed",
     )
     add("ingest", ingest.ingest_reviews, "export table", "force")
-    add("prepare", prepare.prepare_splits, "reviews lexicon dataset", "class-limit force")
+    add("prepare", prepare.prepare_splits, "reviews lexicon dataset", "class-limit keyword force")
     add("validate", validate.validate_dataset, "dataset", "report", ok=lambda verdict: verdict.all_valid)
     add("profile", reports.report_profile, "dataset output")
     add("inject", drift.inject_drift, "dataset", ok=lambda injection: injection.status != "error")
@@ -126,8 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     add("top-trials", reports.report_top_trials, "search_trials output")
     add("top-weights", reports.report_top_weights, "model_weights output")
     add("screen", score.screen_requests, "requests output")
-    add("score-requests", score.score_requests, "requests model lexicon output")
-    add("score-reviews", score.score_review_table, "reviews model lexicon output")
+    add("check-requests", score.check_requests, "requests model output")
+    add("score-requests", score.score_requests, "requests model lexicon output", "keyword")
+    add("score-reviews", score.score_review_table, "reviews model lexicon output", "keyword")
     add("register", _register, "runs registry")
     add("task-metrics", _task_metrics, "events table")
     add("model-metrics", _model_metrics, "runs table load")
@@ -139,13 +143,13 @@ def _parser() -> argparse.ArgumentParser:
         "stream-alerts": service.alerts,
         "stream-labels": service.label_distribution,
     }.items():
-        add(name, _stream(build, "api_calls"), "source folder", "every horizon")
+        add(name, _stream(build, "api_calls"), "source folder", f"{_PACE} horizon")
     answers = _stream(scoring.answers, "score_requests", scorer=score.Scorer.load)
-    add("stream-answers", answers, "source model lexicon folder", "every")
-    add("stream-tasks", _stream(task_states, "task_events"), "source folder", "every")
+    add("stream-answers", answers, "source model lexicon folder", f"{_PACE} keyword")
+    add("stream-tasks", _stream(task_states, "task_events"), "source folder", _PACE)
     live_drift = _stream(running_drift, "split_rows", train=lambda spark, dataset: read_splits(spark, dataset)["train"])
-    add("stream-drift", live_drift, "source dataset folder", "every")
-    add("show", _show, "output")
+    add("stream-drift", live_drift, "source dataset folder", _PACE)
+    add("show", _show, "output", "superseded")
     return parser
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's JSON reader refuses much longer keys.
-MAX_DICTIONARY_KEY_LENGTH = 10_000
+_LONGEST_JSON_KEY = 10_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,10 +34,22 @@ def dictionary(entries: Mapping[str, Any], value_type: str) -> Callable[[Column]
     Spark searches a map from its start, so the entries are hashed into many tiny maps.
     """
     buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) // 2 + 1)]
+    long_keys = []
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+        if len(key) > _LONGEST_JSON_KEY:
+            long_keys.append({"key": key, "value": value})
+        else:
+            buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     maps = constant(buckets, f"array<map<string, {value_type}>>")
-    return lambda key: maps[(F.crc32(key.cast("binary")) % len(buckets)).cast("int")][key]
+
+    def look_up(key: Column) -> Column:
+        found = maps[(F.crc32(key.cast("binary")) % len(buckets)).cast("int")][key]
+        if not long_keys:
+            return found
+        others = constant(long_keys, f"array<struct<key: string, value: {value_type}>>")
+        return F.coalesce(found, F.map_from_entries(others)[key])
+
+    return look_up
 
 
 def quoted(name: str) -> str:

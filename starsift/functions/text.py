@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import MAX_DICTIONARY_KEY_LENGTH, dictionary, let
+from starsift.functions.expressions import dictionary, let
 
 # The models are trained on this many leading characters, so scoring has to cut at the same place.
 MODEL_TEXT_LENGTH = 5000
@@ -96,13 +96,8 @@ def spaced_words(text: Column) -> Column:
 
 def content_tokens(text: Column, stop_words: Collection[str]) -> Column:
     """The runs of two or more letters a to z in the whole lower-cased text, less stop words."""
-    stopped = dictionary(
-        {word: True for word in stop_words if len(word) <= MAX_DICTIONARY_KEY_LENGTH}, "boolean"
-    )
+    stopped = dictionary(dict.fromkeys(stop_words, True), "boolean")
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z][a-z]+"), 0)
-    for word in stop_words:
-        if len(word) > MAX_DICTIONARY_KEY_LENGTH:
-            tokens = F.array_remove(tokens, word)
     return F.filter(tokens, lambda token: stopped(token).isNull())
 
 

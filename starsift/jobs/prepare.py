@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.text import KEYWORD
 from starsift.jobs.validate import Verdict, validate_dataset
 from starsift.operators import reviews as review_ops
 from starsift.operators.sampling import draw_per_class, random_split
@@ -16,7 +17,7 @@ from starsift.operators.terms import MIN_WORD_COUNT, Vocabulary, word_vocabulary
 from starsift.runtime import checkpoint
 from starsift.schema import SEED, SPLITS
 from starsift.sources.splits import split_paths, write_splits
-from starsift.sources.tables import read_table, with_position_id
+from starsift.sources.tables import read_reviews, read_table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ def prepare_splits(
     class_limit: int = review_ops.CLASS_LIMIT,
     force: bool = False,
     validate: bool = True,
+    keyword: str = KEYWORD,
     seed: int = SEED,
 ) -> Preparation | None:
     """Publish the three splits in ``dataset``. Does nothing if they exist, unless forced.
@@ -50,11 +52,9 @@ def prepare_splits(
         log.info("The splits in %s exist already; force the job to rebuild them.", dataset)
         return None
 
-    raw = read_table(spark, reviews)
-    if "row_id" not in raw.columns:
-        raw = with_position_id(raw, "row_id")
-    balanced = draw_per_class(review_ops.usable_reviews(raw), "overall", "row_id", class_limit, seed)
-    measured = review_ops.with_text_features(review_ops.with_clean_text(balanced))
+    usable = review_ops.usable_reviews(read_reviews(spark, reviews))
+    balanced = draw_per_class(usable, "overall", "row_id", class_limit, seed)
+    measured = review_ops.with_text_features(review_ops.with_clean_text(balanced), keyword)
     scored = Lexicon(read_table(spark, lexicon)).with_sentiment(measured, ["row_id"])
     rows = checkpoint(
         scored.drop("words", "n_matches").withColumn("split", random_split("row_id", seed=seed))

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.text import KEYWORD
 from starsift.ml.model import RatingModel
 from starsift.operators import requests as request_ops
+from starsift.operators.feature_contract import FeatureContract
 from starsift.operators.linear_model import LinearModel
 from starsift.operators.requests import TEXT_ID
 from starsift.operators.reviews import HISTORY_FEATURES, with_clean_text, with_text_features
@@ -18,18 +20,19 @@ from starsift.runtime import run_together
 from starsift.schema import PROBABILITY_COLUMNS, TABLE_SCHEMAS
 from starsift.sources import files
 from starsift.sources.store import Store
-from starsift.sources.tables import read_table, spread, with_position_id
+from starsift.sources.tables import read_reviews, read_table, spread
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model together with the lexicon behind its sentiment feature."""
+    """A model together with the lexicon and keyword that its training data was prepared with."""
 
     model: LinearModel | RatingModel
     lexicon: Lexicon
+    keyword: str = KEYWORD
 
     @classmethod
-    def load(cls, spark: SparkSession, model: str, lexicon: str) -> Scorer:
+    def load(cls, spark: SparkSession, model: str, lexicon: str, keyword: str = KEYWORD) -> Scorer:
         """``model`` is a table of linear weights or the folder that the training job publishes."""
         if not files.exists(spark, model):
             raise FileNotFoundError(f"There is no model at {model}.")
@@ -39,7 +42,7 @@ class Scorer:
                 raise ValueError("An encoder head scores embeddings; encode the texts and call predict.")
         else:
             loaded = LinearModel(read_table(spark, model, TABLE_SCHEMAS["model_weights"]))
-        return cls(loaded, Lexicon(read_table(spark, lexicon)))
+        return cls(loaded, Lexicon(read_table(spark, lexicon)), keyword)
 
     def _predict(self, inputs: DataFrame, row_id: Sequence[str]) -> DataFrame:
         if isinstance(self.model, LinearModel):
@@ -48,7 +51,7 @@ class Scorer:
 
     def score_reviews(self, reviews: DataFrame) -> DataFrame:
         """A rating for every ``row_id``, from its raw ``review_text`` alone."""
-        measured = with_text_features(with_clean_text(reviews.select("row_id", "review_text")))
+        measured = with_text_features(with_clean_text(reviews.select("row_id", "review_text")), self.keyword)
         inputs = self.lexicon.with_sentiment(measured, ["row_id"])
         without_history = inputs.withColumns(dict.fromkeys(HISTORY_FEATURES, F.lit(0.0)))
         scored = self._predict(without_history, ["row_id"])
@@ -57,14 +60,14 @@ class Scorer:
     def score_texts(self, requests: DataFrame) -> DataFrame:
         """A row for each text of each distinct accepted request, with the names it ``ignored``."""
         parsed = request_ops.accepted(request_ops.parse_requests(requests))
-        scored = self._predict(request_ops.model_inputs(parsed, self.lexicon), TEXT_ID)
+        scored = self._predict(request_ops.model_inputs(parsed, self.lexicon, self.keyword), TEXT_ID)
         distinct = scored.select(*TEXT_ID, "predicted", *PROBABILITY_COLUMNS, "ignored").distinct()
         return distinct.withColumn("has_warnings", F.size("ignored") > 0)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One answer for each of these distinct requests; a rejected one has only its verdict."""
         keep = ("received_at", "verdict")
-        inputs = request_ops.model_inputs(request_ops.parse_requests(requests), self.lexicon, keep)
+        inputs = request_ops.model_inputs(request_ops.parse_requests(requests), self.lexicon, self.keyword, keep)
         in_order = "sort_array(collect_list(struct(text_no, predicted))).predicted"
         return (
             self._predict(inputs, TEXT_ID)
@@ -86,9 +89,11 @@ def screen_requests(spark: SparkSession, requests: str, output: str) -> DataFram
     return store.read(verdicts.schema)
 
 
-def score_requests(spark: SparkSession, requests: str, model: str, lexicon: str, output: str) -> DataFrame:
+def score_requests(
+    spark: SparkSession, requests: str, model: str, lexicon: str, output: str, keyword: str = KEYWORD
+) -> DataFrame:
     """Publish ``predictions`` and the ``rejected`` requests together; returns the predictions."""
-    scorer = Scorer.load(spark, model, lexicon)
+    scorer = Scorer.load(spark, model, lexicon, keyword)
     captured = _read_requests(spark, requests)
     predictions = scorer.score_texts(captured)
     store = Store(spark, output)
@@ -103,13 +108,33 @@ def score_requests(spark: SparkSession, requests: str, model: str, lexicon: str,
     return store.read(predictions.schema, ["predictions"])
 
 
-def score_review_table(spark: SparkSession, reviews: str, model: str, lexicon: str, output: str) -> None:
+def score_review_table(
+    spark: SparkSession, reviews: str, model: str, lexicon: str, output: str, keyword: str = KEYWORD
+) -> None:
     """Publish a rating for every review."""
-    rows = read_table(spark, reviews)
-    if "row_id" not in rows.columns:
-        rows = with_position_id(rows, "row_id")
-    Store(spark, output).replace(Scorer.load(spark, model, lexicon).score_reviews(rows))
+    rows = read_reviews(spark, reviews)
+    Store(spark, output).replace(Scorer.load(spark, model, lexicon, keyword).score_reviews(rows))
+
+
+def load_contract(spark: SparkSession, model: str) -> FeatureContract:
+    """What a table of linear weights, or the model that the training job published, expects."""
+    published = Store(spark, model).entries()
+    if "model" not in published:
+        return FeatureContract.of_weights(read_table(spark, model, TABLE_SCHEMAS["model_weights"]))
+
+    def intact(name: str) -> dict | None:
+        try:
+            return files.read_json(spark, published[name])
+        except (KeyError, ValueError):
+            return None
+
+    return FeatureContract.of_files(intact("baseline.json"), intact("schema.json"))
+
+
+def check_requests(spark: SparkSession, requests: str, model: str, output: str) -> None:
+    """Publish the missing features, wrong types and outliers of each accepted request."""
+    Store(spark, output).replace(load_contract(spark, model).request_issues(_read_requests(spark, requests)))
 
 
 def _read_requests(spark: SparkSession, path: str) -> DataFrame:
-    return spread(read_table(spark, path, TABLE_SCHEMAS["score_requests"]), path)
+    return spread(read_table(spark, path, TABLE_SCHEMAS["score_requests"]))

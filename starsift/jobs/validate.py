@@ -13,8 +13,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.bounded import collect_settings, small_frame
 from starsift.operators import validation
-from starsift.operators.bounded import collect_settings, small_frame
 from starsift.operators.validation import ERROR, REVIEW_RULES, WARNING, Finding, Rules
 from starsift.runtime import run_together
 from starsift.schema import SPLITS

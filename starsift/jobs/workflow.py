@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from starsift.bounded import small_frame
 from starsift.jobs.drift import inject_drift, monitor_drift
 from starsift.jobs.history import task_table
 from starsift.jobs.ingest import ingest_reviews
@@ -23,7 +24,6 @@ from starsift.jobs.prepare import prepare_splits
 from starsift.jobs.train import train_and_publish
 from starsift.jobs.validate import validate_dataset
 from starsift.ml.search import SearchPlan
-from starsift.operators.bounded import small_frame
 from starsift.operators.reviews import CLASS_LIMIT
 from starsift.operators.tasks import as_states
 from starsift.schema import TABLE_SCHEMAS

@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.ml.classifiers import Logistic
 from starsift.ml.examples import held
-from starsift.operators.bounded import small_frame
 from starsift.operators.statistics import Scaler
 from starsift.operators.terms import scale_vectors
 from starsift.schema import RATINGS

@@ -1,4 +1,4 @@
-"""Labelled rows for fitting and judging models."""
+"""Labelled rows for fitting and evaluating models."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from starsift.operators.statistics import present_features
 from starsift.schema import RATINGS
 
 _MIN_ROWS_PER_TASK = 2000
+_FULL_TASK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ def held(rows: DataFrame, count: int | None = None) -> Iterator[Examples]:
     """
     count = rows.count() if count is None else count
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, count // _MIN_ROWS_PER_TASK)
-    if tasks < 100 * cores:
-        rows = rows.repartition(min(tasks, cores), "example_id").sortWithinPartitions("example_id")
+    if count < cores * _FULL_TASK_ROWS:
+        tasks = min(max(1, count // _MIN_ROWS_PER_TASK), cores)
+        rows = rows.repartition(tasks, "example_id").sortWithinPartitions("example_id")
     rows = rows.persist()
     try:
         yield Examples(rows, count)

@@ -10,11 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.functions.expressions import position_of_max
 from starsift.ml.classifiers import CLASSIFIERS, Classifier, EncoderHead
 from starsift.ml.examples import Examples
 from starsift.ml.features import EmbeddingSpace, FeatureLearner, FeatureSettings, FeatureSpace
-from starsift.operators.bounded import small_frame
 from starsift.operators.evaluation import summary_metrics
 from starsift.schema import PROBABILITY_COLUMNS, RATINGS
 from starsift.sources import files

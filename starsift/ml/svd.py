@@ -32,7 +32,8 @@ _MAX_PASSES = 16
 # The iteration ends when a pass moves no singular value by more than this share.
 _TOLERANCE = 5e-3
 _NEGLIGIBLE = 1e-12
-_ROWS_PER_STEP = 256
+_MIN_ROWS_PER_TASK = 2500
+_ROWS_PER_STEP = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -135,14 +136,15 @@ def fit_components(rows: DataFrame, vectors: str, size: int, k: int = COMPONENTS
     squares, rotation = np.empty(0), np.empty((0, 0))
     block = _first_block(size, k + _OVERSAMPLING)
     matrix = rows.select(F.unwrap_udt(vectors).alias("v")).select("v.indices", "v.values").persist()
-    one_task_per_core = matrix.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     try:
+        # Each task emits a whole block, so there are no more of them than cores or rows call for.
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, matrix.count() // _MIN_ROWS_PER_TASK + 1)
         for _ in range(_MAX_PASSES):
             block = _new_directions(block, basis)
             if not block.size:
                 break
             basis = np.hstack([basis, block])
-            block = _gram_product(one_task_per_core, block)
+            block = _gram_product(matrix.coalesce(tasks), block)
             products = np.hstack([products, block])
             previous = squares
             squares, rotation = np.linalg.eigh(basis.T @ products)

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.functions.expressions import double_sql, filled_sql
-from starsift.operators.bounded import small_frame
 from starsift.operators.ordering import exact_quantiles
 from starsift.operators.statistics import feature_values
 from starsift.schema import NUMERIC_FEATURES

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.bounded import broadcast_if_small
+from starsift.bounded import broadcast_if_small
 
 ERROR_EXAMPLES = 200
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.bounded import collect_settings
 from starsift.functions.expressions import constant, double_sql, quoted
 from starsift.functions.json_values import json_fields, json_strings
-from starsift.operators.bounded import collect_settings
 from starsift.operators.requests import accepted, parse_requests
 from starsift.operators.statistics import present_features
 
@@ -30,6 +31,20 @@ class FeatureContract:
         rows = collect_settings(numeric, "The model's numeric features")
         return cls({row["feature"]: (row["mean"], row["std"]) for row in rows})
 
+    @classmethod
+    def of_files(cls, baseline: Mapping[str, Any] | None, description: Mapping[str, Any] | None) -> FeatureContract:
+        """From a trained model's JSON files. The description's feature list wins over the baseline's."""
+        baseline = baseline or {}
+        names = (description or {}).get("input", {}).get("numeric_features") or list(baseline)
+        if not names:
+            raise ValueError("Neither a description nor a baseline names the model's numeric features.")
+        stats = {name: baseline.get(name, {}) for name in names}
+        return cls({name: (known.get("mean"), known.get("std")) for name, known in stats.items()})
+
+    def missing_columns(self, rows: DataFrame) -> list[str]:
+        """The text column and the numeric features that a table lacks."""
+        return [name for name in ("review_text", *self.baseline) if name not in rows.columns]
+
     def _spreads(self) -> dict[str, dict[str, float]]:
         """The features whose baseline can tell an outlier."""
         return {

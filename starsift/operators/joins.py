@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import MAX_DICTIONARY_KEY_LENGTH, dictionary
-from starsift.operators.bounded import collect_if_small
+from starsift.bounded import collect_if_small
+from starsift.functions.expressions import dictionary
 from starsift.runtime import shuffle_partitions
 
 ROWS_PER_SALT = 100_000
@@ -58,9 +58,7 @@ class WordTable:
         small = collect_if_small(self._table, max_inline_words)
         if small is not None:
             entries = dict(zip(small["word"].to_pylist(), small["value"].to_pylist()))
-            if all(len(word) <= MAX_DICTIONARY_KEY_LENGTH for word in entries):
-                value_type = self._table.schema["value"].dataType.simpleString()
-                self._inline = dictionary(entries, value_type)
+            self._inline = dictionary(entries, self._table.schema["value"].dataType.simpleString())
 
     def look_up(self, rows: DataFrame, words: str, into: str, row_id: Sequence[str]) -> DataFrame:
         """Add an array with the value of each word, or null for a word that isn't in the table.

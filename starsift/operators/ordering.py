@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starsift.operators.bounded import broadcast_if_small
+from starsift.bounded import broadcast_if_small
 from starsift.runtime import checkpoint
 
 SLICE = "_slice"

@@ -10,7 +10,7 @@ Nothing here shuffles. Re-delivered requests are best dropped afterwards, from t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from starsift.functions.json_values import (
     json_string,
     json_strings,
 )
-from starsift.functions.text import longer_than_sql
+from starsift.functions.text import KEYWORD, longer_than_sql
 from starsift.operators.reviews import HISTORY_FEATURES, with_clean_text, with_text_features
 from starsift.operators.sentiment import Lexicon
 from starsift.schema import NUMERIC_FEATURES
@@ -36,7 +36,7 @@ MAX_TEXT_LENGTH = 10_000
 TEXT_ID = ("request_id", "text_no")
 
 
-def _content(texts: Column, names: Column, features: Column, values_of) -> Column:
+def _content(texts: Column, names: Column, features: Column, values_of: Callable[[Column], Column]) -> Column:
     known = F.array_intersect(names, features)
     sent = F.map_from_entries(F.transform(known, lambda name: F.struct(name, values_of(name))))
     return F.struct(texts.alias("texts"), names.alias("names"), sent.alias("sent"))
@@ -119,7 +119,7 @@ def screen(requests: DataFrame) -> DataFrame:
     return parsed.select("request_id", "endpoint", "verdict", "n_texts").distinct()
 
 
-def model_inputs(parsed: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ()) -> DataFrame:
+def model_inputs(parsed: DataFrame, lexicon: Lexicon, keyword: str = KEYWORD, keep: Sequence[str] = ()) -> DataFrame:
     """One row per text, with its cleaned form, the models' numeric features and ``ignored`` names.
 
     A supplied feature replaces the computed one if it has a value for every text. A rejected
@@ -141,7 +141,7 @@ def model_inputs(parsed: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ())
         .selectExpr("request_id", *keep, f"{ignored} ignored", f"{per_text} per_text")
         .selectExpr("request_id", *keep, "ignored", "inline_outer(per_text)")
     )
-    computed = lexicon.with_sentiment(with_text_features(with_clean_text(texts)), TEXT_ID)
+    computed = lexicon.with_sentiment(with_text_features(with_clean_text(texts), keyword), TEXT_ID)
     features = [
         f"coalesce(supplied['{name}'], {'0D' if name in HISTORY_FEATURES else name}) {name}"
         for name in NUMERIC_FEATURES

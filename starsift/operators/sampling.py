@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.bounded import broadcast_if_small
+from starsift.bounded import broadcast_if_small
 from starsift.operators.ordering import SLICE, running_sums, slice_offsets, within_slice
 from starsift.runtime import shuffle_partitions
 from starsift.schema import SEED

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.functions.expressions import double_sql, finite_sql, ratio_excess
 from starsift.functions.histograms import Buckets
-from starsift.operators.bounded import small_frame
 from starsift.operators.requests import PREDICT
 from starsift.schema import RATINGS
 

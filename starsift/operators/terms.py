@@ -10,10 +10,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.bounded import collect_settings
 from starsift.functions import text
 from starsift.functions.expressions import constant, dictionary
 from starsift.functions.stemming import english_stem
-from starsift.operators.bounded import collect_settings
 
 MODEL_VOCABULARY_SIZE = 5000
 WORD_VOCABULARY_SIZE = 6144

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsift.bounded import small_frame
 from starsift.functions.expressions import double_sql, quoted, ratio_excess
 from starsift.functions.text import NOT_WHITE_SPACE, longer_than_sql
-from starsift.operators.bounded import small_frame
 from starsift.schema import NUMERIC_FEATURES, SPLITS
 
 ERROR, WARNING = "error", "warning"
@@ -105,7 +105,7 @@ def _row_checks(stored: Mapping[str, str], rules: Rules) -> Iterator[tuple[str,
             shortest, longest = rules.text_lengths[name]
             yield name, "empty_text", ERROR, f"coalesce({column}, '') IN ('', 'nan')"
             yield name, "blank_text", ERROR, f"{column} NOT RLIKE r'{NOT_WHITE_SPACE}'"
-            yield name, "too_short", WARNING, f"octet_length({column}) < {4 * shortest} AND length({column}) < {shortest}"
+            yield name, "too_short", WARNING, f"length(left({column}, {shortest})) < {shortest}"
             yield name, "too_long", WARNING, longer_than_sql(column, longest)
         if name in rules.ranges:
             if data_type.endswith("int") or data_type.startswith(("float", "double", "decimal")):

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.functions import text
 from starsift.ml.features import FeatureLearner, FeatureSettings
 from starsift.ml.svd import COMPONENTS
 from starsift.operators import terms
-from starsift.operators.bounded import small_frame
 from starsift.operators.statistics import Scaler
 from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.tables import load

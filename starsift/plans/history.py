@@ -23,12 +23,12 @@ def best_model_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training run, whether its model replaces the best so far in its workflow."""
-    scores = runs.run_scores(runs.read_metadata(load(spark, data_dir, "training_runs")))
+    scores = runs.run_scores(runs.read_metadata(load(spark, data_dir, "training_runs", heavy=True)))
     decided = runs.with_decisions(scores.drop("model_name", "test_f1_macro"))
     return decided.select("run_id", "dag_id", "val_f1_macro", "previous_best", "decision", "champion_run_id")
 
 
 def register_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training runs into a new registry and return its versions and their stages."""
-    registry = register_runs(load(spark, data_dir, "training_runs"), scratch_dir(spark, "registry"))
+    registry = register_runs(load(spark, data_dir, "training_runs", heavy=True), scratch_dir(spark, "registry"))
     return registry.select("dag_id", "version", "run_id", "model_name", "test_f1_macro", "stage")

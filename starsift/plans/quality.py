@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.jobs.reports import report_profile
 from starsift.operators import validation
-from starsift.operators.bounded import small_frame
 from starsift.operators.feature_contract import FeatureContract, describe_contracts
 from starsift.runtime import scratch_dir
 from starsift.schema import SPLITS
-from starsift.sources.tables import load, table_path
+from starsift.sources.tables import load, spread, table_path
 
 
 def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -34,11 +36,11 @@ def data_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that repeat but for their running number, in the export, the scores and each split."""
-    splits, reviews, scores = (
-        validation.row_digests(rows, F.col("split") if name == "split_rows" else F.lit(name), rows.columns[:1])
-        for name, rows in _as_stored(spark, data_dir).items()
-    )
-    return validation.duplicate_counts(splits.union(reviews).union(scores), ["reviews", "test_scores", *SPLITS])
+    digests = []
+    for name, rows in _as_stored(spark, data_dir).items():
+        dataset = F.col("split") if name == "split_rows" else F.lit(name)
+        digests.append(validation.row_digests(spread(rows), dataset, ignore=rows.columns[:1]))
+    return validation.duplicate_counts(reduce(DataFrame.union, digests), ["reviews", "test_scores", *SPLITS])
 
 
 def split_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsift.operators.bounded import small_frame
+from starsift.bounded import small_frame
 from starsift.sources import files
 
 _VERSION_FOLDER = re.compile("v([0-9]{6,})-[0-9a-f]{8}")

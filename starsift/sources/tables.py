@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.bounded import broadcast_if_small
+from starsift.bounded import broadcast_if_small
 from starsift.schema import TABLE_SCHEMAS
 from starsift.sources import files
 from starsift.sources.store import Store
 
 # Between these sizes per core a table is worth spreading: smaller ones are done at once, and
 # larger ones have enough row groups to keep every core busy.
-_SPREAD_BYTES_PER_CORE = range(16 << 10, 128 << 20)
+_MIN_SPREAD_BYTES = 16 << 10
+_MAX_SPREAD_BYTES = 128 << 20
 _ROW_NUMBER_BITS = 36
 
 
@@ -28,24 +31,25 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a table too small to be split out to all cores, by its first column.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a plain Parquet scan out to all cores if it is too small to be split.
 
     Meant to precede heavy work per row. A large table is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.stored_bytes(spark, path) // cores in _SPREAD_BYTES_PER_CORE:
-        if len(rows.inputFiles()) < cores:
-            return rows.repartition(cores, rows.columns[0])
-    return rows
+    paths = rows.inputFiles()
+    if len(paths) >= cores:
+        return rows
+    per_core = sum(files.stored_bytes(spark, unquote(path)) for path in paths) / cores
+    worthwhile = _MIN_SPREAD_BYTES <= per_core < _MAX_SPREAD_BYTES
+    return rows.repartition(cores, "_metadata.row_index") if worthwhile else rows
 
 
 def load(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
     """A known table with its declared schema. Say ``heavy`` if much work per row follows."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread(rows, path) if heavy else rows
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(rows) if heavy else rows
 
 
 def read_stream(
@@ -72,3 +76,9 @@ def with_position_id(rows: DataFrame, name: str) -> DataFrame:
     numbered = broadcast_if_small(paths.selectExpr("posexplode(paths) AS (_file_no, _file)"))
     position = F.expr(f"shiftleft(bigint(_file_no), {_ROW_NUMBER_BITS}) + _row")
     return placed.join(numbered, "_file").select(position.alias(name), *rows.columns)
+
+
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw reviews with a ``row_id``: its own, or else each row's position."""
+    rows = read_table(spark, path)
+    return rows if "row_id" in rows.columns else with_position_id(rows, "row_id")

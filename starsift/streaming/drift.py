@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.bounded import small_frame
+from starsift.bounded import small_frame
 from starsift.operators.drift import RETRAIN_THRESHOLD, Bins, with_scores
 from starsift.operators.statistics import present_features
 from starsift.sources import files

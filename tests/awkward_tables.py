@@ -13,10 +13,10 @@ from tests.support import INF, NAN, write_table
 
 WORDS = "good bad book story the not very ebook Ebooks e-book GREAT dull a ok plot it's nan".split()
 ODDITIES = [
-    *("http", "http://x.test/good", "xHTTPs:bad", "http good", "http:​good"),
-    *("İt", "Kind", "café", "ß", "Ⅷ", "Жук", "书", "\U0001f600"),
+    *("http", "http://x.test/good", "xHTTPs:bad", "http\u00a0good", "http:\u200bgood"),
+    *("\u0130t", "\u212aind", "caf\u00e9", "\u00df", "\u2167", "\u0416\u0443\u043a", "\u4e66", "\U0001f600"),
     *("!", "??", '"', '""', "\\", '\\"', ",", "#", "null", "42", "\n", "\r\n", "\r", "\t"),
-    *("\x0b", "\x1c", "\x85", " ", " ", "​", "﻿", "　"),
+    *("\x0b", "\x1c", "\x85", "\u00a0", "\u2028", "\u200b", "\ufeff", "\u3000"),
 ]
 # The hour from 2:00 on this night doesn't exist in the time zone of the test session.
 START = datetime(2025, 3, 9, 1, 58)
@@ -28,7 +28,7 @@ class Maker(random.Random):
 
     def text(self):
         if self.random() < 0.12:
-            return self.pick(None, "", " ", " \n", "nan", "ok", "12", "x" * 4998 + " good bad")
+            return self.pick(None, "", " ", "\u00a0\n", "nan", "ok", "12", "x" * 4998 + " good bad")
         pieces = self.choices(WORDS * 4 + ODDITIES, k=self.randint(1, 25))
         return "".join(piece + self.pick(" ", " ", " ", "") for piece in pieces)
 

@@ -8,8 +8,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from starsift.bounded import small_frame
 from starsift.operators import curves
-from starsift.operators.bounded import small_frame
 from starsift.plans import drift, evaluation, service
 from starsift.schema import NUMERIC_FEATURES
 from tests.support import by, dicts, read_rows

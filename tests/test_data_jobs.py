@@ -9,6 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.cli import main
 from starsift.jobs import history, reports
 from starsift.jobs.drift import inject_drift, monitor_drift, write_baseline
@@ -16,7 +17,6 @@ from starsift.jobs.prepare import prepare_splits
 from starsift.jobs.score import Scorer, score_requests
 from starsift.jobs.validate import validate_dataset
 from starsift.operators import drift, validation
-from starsift.operators.bounded import small_frame
 from starsift.operators.linear_model import LinearModel
 from starsift.operators.sentiment import Lexicon
 from starsift.plans import history_sql, quality, reviews, serving_sql

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import bounded, evaluation, ordering, trials
-from starsift.operators.bounded import small_frame
+from starsift import bounded
+from starsift.bounded import small_frame
+from starsift.operators import evaluation, ordering, trials
 from starsift.operators.joins import salted_left_join
 from starsift.plans import features, quality, reviews, service, serving
-from starsift.sources.tables import load
+from starsift.sources.tables import load, spread
 from starsift.streaming.live import thin_copies
 from tests.support import plan_of
 
@@ -70,6 +71,14 @@ def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
     assert thin_copies(flood, "id").count() == 20_000 + 3
 
 
+def test_a_single_file_of_copies_is_spread_evenly(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    spark.range(0, 40_000, numPartitions=1).selectExpr("0 key", "sha2(string(id), 512) text").write.parquet(path)
+    rows = spread(spark.read.parquet(path))
+    assert rows.columns == ["key", "text"]
+    assert largest_partition(rows) < 1.3 * 40_000 / spark.sparkContext.defaultParallelism
+
+
 def test_only_measured_small_sides_are_broadcast(spark, wide_shuffles):
     left, right = spark.range(100), spark.range(50)
     assert "BroadcastHashJoin" in plan_of(left.join(bounded.broadcast_if_small(right, 50), "id"))

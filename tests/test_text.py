@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.bounded import small_frame
 from starsift.functions import text
+from starsift.functions.expressions import dictionary
 from starsift.functions.json_values import json_fields, json_number
 from starsift.functions.stemming import english_stem
-from starsift.operators.bounded import small_frame
 from starsift.operators.reviews import with_clean_text, with_style_features
 from starsift.operators.sentiment import Lexicon
 from starsift.plans.reviews import lexicon_sentiment, rule_based_sentiment
@@ -135,6 +136,11 @@ def test_tokens(spark):
     assert tokens == [["book", "http", "io", "end", "end"], []]
 
 
+def test_dictionaries_take_keys_of_any_length_and_script(spark):
+    entries = {"": 0, "a": 1, 'é"\\': 2, "x" * 100_000: 3}
+    assert apply(spark, dictionary(entries, "int"), [*entries, "A", None]) == [0, 1, 2, 3, None, None]
+
+
 def test_only_one_whole_json_object_counts(spark):
     good = ['{"a": 1}', ' {"a": 1}\n', '{"a": 2, "a": 1}', '{"_seal": [1], "a": 1.0, "b": {"c": 1, "c": 2}}']
     bad = [

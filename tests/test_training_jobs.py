@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from starsift.cli import main
-from starsift.jobs.score import Scorer
+from starsift.jobs.score import Scorer, load_contract
 from starsift.jobs.train import TrainingData, retrain_if_drifted, search_settings, train_and_publish
 from starsift.jobs.workflow import Flags, Workflow
 from starsift.ml.model import RatingModel
 from starsift.ml.search import SearchPlan
 from starsift.plans import models
+from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.csv_files import write_csv
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
@@ -47,6 +48,12 @@ def test_publishing_keeping_and_replacing_a_model(spark, tiny_dir, tmp_path):
     scored = Scorer.load(spark, output, table_path(tiny_dir, "lexicon")).score_reviews(reviews)
     assert len(scored.where("predicted BETWEEN 1 AND 5").collect()) == reviews.count()
 
+    contract = load_contract(spark, output)
+    assert contract.missing_columns(test) == [] and contract.missing_columns(reviews) == list(NUMERIC_FEATURES)
+    # The cut-off description is made up for the test.
+    Path(published["schema.json"]).write_text('{"input": ')
+    assert load_contract(spark, output) == contract
+
     assert train_and_publish(*arguments) is None
     assert train_and_publish(*arguments, force=True).stage is None
     assert store.entries() == published
