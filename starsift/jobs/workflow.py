@@ -88,13 +88,14 @@ class Workflow:
         """Run the stages in order until one fails, and record each in ``task_metrics``."""
         steps = (self._ingest, self._prepare, self._validate, self._inject, self._drift, self._train)
         results: list[StageResult] = []
-        try:
-            for stage, step in zip(STAGES[: STAGES.index(stop_after) + 1], steps):
-                results.append(self._run_stage(stage, step, flags))
-                if results[-1].status == "failed":
-                    break
-        finally:
-            self._record(results)
+        for stage, step in zip(STAGES[: STAGES.index(stop_after) + 1], steps):
+            result = self._run_stage(stage, step, flags)
+            results.append(result)
+            # Skipped stages take no time, so they are recorded along with the next one.
+            if result.status != "skipped" or stage == stop_after:
+                self._record(results)
+            if result.status == "failed":
+                break
         return results
 
     def _run_stage(self, stage: str, step: Callable[[Flags], bool], flags: Flags) -> StageResult:

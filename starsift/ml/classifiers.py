@@ -119,6 +119,7 @@ class Forest(Classifier):
             minInstancesPerNode=self.min_leaf,
             bootstrap=self.bootstrap,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=SEED,
         )
         return PipelineModel([forest.fit(examples)])

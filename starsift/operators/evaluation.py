@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.bounded import broadcast_if_small
+from starsift.operators.ordering import top_per_group
+from starsift.runtime import checkpoint
 
 ERROR_EXAMPLES = 200
 
@@ -107,17 +109,14 @@ def first_errors(scores: DataFrame, limit: int = ERROR_EXAMPLES) -> DataFrame:
     errors = scores.where("overall != predicted").selectExpr(
         "model_name", "score_id", "example_id", "overall true_rating", "predicted predicted_rating"
     )
-    # Spark applies the limit in each scanning task too, so a model's errors never pile up.
-    kept = errors.selectExpr(
-        "model_name",
-        "row_number() OVER (PARTITION BY model_name ORDER BY score_id) error_no",
-        *errors.columns[1:],
-    ).where(F.col("error_no") <= limit)
-    return kept.join(errors.groupBy("model_name").agg(F.expr("count(*) n_errors")), "model_name")
+    kept = top_per_group(errors, ["model_name"], ["score_id"], limit, "error_no")
+    counted = kept.join(errors.groupBy("model_name").agg(F.expr("count(*) n_errors")), "model_name")
+    return counted.select("model_name", "error_no", *errors.columns[1:], "n_errors")
 
 
 def with_examples(errors: DataFrame, examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Copy columns from the examples to a few errors, picking them out of the scan."""
-    wanted = broadcast_if_small(errors)
+    errors = checkpoint(errors)
+    wanted = broadcast_if_small(errors.select("example_id"))
     found = examples.select("example_id", *columns).join(wanted, "example_id", "left_semi")
-    return found.join(wanted, "example_id", "right").select(*errors.columns[:-1], *columns, "n_errors")
+    return errors.join(found, "example_id", "left").select(*errors.columns[:-1], *columns, "n_errors")

@@ -11,7 +11,7 @@ from starsift.bounded import collect_if_small
 from starsift.functions.expressions import dictionary
 from starsift.runtime import shuffle_partitions
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 1000
 # Bounds the broadcast. A key that misses this list holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_INLINE_WORDS = 50_000

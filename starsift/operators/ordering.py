@@ -16,6 +16,7 @@ from starsift.bounded import broadcast_if_small
 from starsift.runtime import checkpoint
 
 SLICE = "_slice"
+_HEATS = 256
 
 Order = Sequence[Column | str]
 
@@ -77,6 +78,19 @@ def max_before(
     return sliced.join(carried, [*keys, SLICE]).withColumn(name, best)
 
 
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str) -> DataFrame:
+    """Each group's first few rows in a total order, numbered from 1 in ``place``.
+
+    Spark cuts the rows of each scanning task down to the limit before it shuffles them. With
+    hundreds of thousands of tasks that still leaves too many for one, so they meet in heats first.
+    """
+    in_heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    for rivals in ([*keys, "_heat"], keys):
+        number = F.row_number().over(Window.partitionBy(*rivals).orderBy(*order))
+        in_heats = in_heats.withColumn(place, number).where(F.col(place) <= limit)
+    return in_heats.drop("_heat")
+
+
 def exact_quantiles(values: DataFrame, key: str, parts: int) -> DataFrame:
     """Per key, the ``parts + 1`` evenly spaced quantiles of ``value``, interpolated linearly.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -38,12 +39,17 @@ class Store:
     root: str
 
     def version(self) -> int:
-        """How many times something was published here."""
-        manifests = files.children(self.spark, f"{self.root}/_manifests")
-        return max((int(name.removesuffix(".json")) for name in manifests), default=0)
+        """How many times something was published here.
+
+        A long-lived stream leaves too many manifests to list, so the last is found by bisection.
+        """
+        limit = 1
+        while self._has(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=lambda version: not self._has(version))
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._has(1)
 
     def entries(self) -> dict[str, str]:
         """The path of each current entry, by name."""
@@ -103,5 +109,9 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:06d}.json"
 
+    def _has(self, version: int) -> bool:
+        # HDFS refuses to look for a path below a file.
+        return not files.is_file(self.spark, self.root) and files.exists(self.spark, self._manifest(version))
+
     def _listed(self, version: int) -> dict[str, str]:
         return files.read_json(self.spark, self._manifest(version)) if version else {}

@@ -41,6 +41,13 @@ def test_running_values_cross_slices(lopsided, wide_shuffles):
         assert [row.best for row in found if row.key == key] == [None, *accumulate(values[:-1], max)]
 
 
+def test_top_rows_of_groups_that_span_many_tasks(lopsided, wide_shuffles):
+    data, rows = lopsided
+    top = ordering.top_per_group(rows, ["key"], ["value", "place"], 7, "rank").orderBy("key", "rank").collect()
+    ordered = sorted(data, key=lambda row: (row[2], row[1]))
+    assert [row[:3] for row in top] == [row for key in "abc" for row in [r for r in ordered if r[0] == key][:7]]
+
+
 def test_exact_quantiles_match_numpy(spark, wide_shuffles):
     rng = np.random.default_rng(0)
     samples = {
@@ -110,10 +117,10 @@ def test_bodies_are_parsed_once_per_endpoint(spark, awkward_dir, query):
     assert plan_of(query(spark, awkward_dir)).count("from_json(") == 2
 
 
-def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
+def test_top_lists_are_cut_before_each_shuffle(spark, data_dir):
     errors = evaluation.first_errors(load(spark, data_dir, "test_scores"))
     for rows in (errors, trials.top_trials(load(spark, data_dir, "search_trials"))):
-        assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(rows).splitlines())
+        assert sum("WindowGroupLimit" in line and "Partial" in line for line in plan_of(rows).splitlines()) == 2
 
 
 def test_scans_read_only_what_is_needed(spark, data_dir):

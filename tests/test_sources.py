@@ -52,6 +52,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert store.read().count() == 1
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for version in range(20):
+        assert store.version() == version
+        with store.publish():
+            pass
+
+
 def test_a_load_is_appended_once(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert [store.append(spark.range(2), load) for load in ("a", "b", "a")] == [True, True, False]
@@ -102,6 +110,11 @@ def test_only_an_unnamed_first_column_is_dropped(spark, tmp_path, first, kept):
     assert table.columns == [*kept, "overall"] and [row.overall for row in table.collect()] == [5, None]
 
 
+def test_whole_numbers_may_be_written_as_decimals(spark, tmp_path):
+    write_export(tmp_path / "export/a.csv", ["overall", "unixReviewTime"], [(4.0, 1656460800.0), (4.5, 100), (-1, "")])
+    assert ingested(spark, tmp_path).collect() == [(4, 1656460800), (None, 100), (-1, None)]
+
+
 def test_ingest_refuses_files_with_different_headers(spark, tmp_path):
     write_export(tmp_path / "export/a.csv", ["asin", "summary"], [("a", "s")])
     write_export(tmp_path / "export/b.csv", ["summary", "asin"], [("s", "a")])
