@@ -33,6 +33,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "threshold": {"type": float, "help": "the stability index above which a feature has drifted"},
     "ignore": {"help": "features to leave out, separated by commas"},
     "histograms": {"action": "store_true", "help": "also write the tables behind the drift plots"},
+    "open-ended": {"action": "store_true", "help": "count values beyond the training range in the outer bins"},
     "examples": {"help": "a table with the texts of the examples"},
     "vectors": {"help": "the output of the encode job, which the kind encoder_head needs"},
     "kinds": {"nargs": "+", "choices": sorted(CLASSIFIERS), "help": "the model kinds to search"},
@@ -120,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", validate.validate_dataset, "dataset", "report", ok=lambda verdict: verdict.all_valid)
     add("profile", reports.report_profile, "dataset output")
     add("inject", drift.inject_drift, "dataset", ok=lambda injection: injection.status != "error")
-    add("drift", drift.monitor_drift, "dataset baseline output", "new-data threshold ignore histograms")
+    add("drift", drift.monitor_drift, "dataset baseline output", "new-data threshold ignore histograms open-ended")
     add("encode", encode.encode_dataset, "dataset model tokenizer output")
     add("train", train.train_and_publish, "dataset stop_words output", f"force vectors {_SEARCH}")
     add("retrain", train.retrain_if_drifted, "dataset stop_words output drift_output", f"new-data threshold {_SEARCH}")

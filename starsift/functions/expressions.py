@@ -23,6 +23,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """Select an expensive value so that Spark computes it here, once per row.
+
+    Filters and Python functions further on would otherwise each get a copy of its expression.
+    This is a generator of exactly one row, which nothing is pushed through.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal, handed to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

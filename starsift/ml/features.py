@@ -108,11 +108,12 @@ class FeatureSpace:
         )
 
     def _with_text_block(self, rows: DataFrame) -> DataFrame:
-        unit = self.vocabulary.with_unit_tfidf(self.analyzer.with_terms(rows), "terms")
+        split = rows.withColumn("_terms", self.analyzer.terms(F.col("review_text")))
+        unit = self.vocabulary.with_unit_tfidf(split, "_terms", prefix="_")
         if self.text_weight == 1 or not self.vocabulary:
-            weighted = unit.withColumnRenamed("tfidf", "_text")
+            weighted = unit.withColumnRenamed("_tfidf", "_text")
         else:
-            weighted = scale_vectors(unit, "tfidf", "_text", [self.text_weight] * len(self.vocabulary))
+            weighted = scale_vectors(unit, "_tfidf", "_text", [self.text_weight] * len(self.vocabulary))
         return weighted if self.components is None else self.components.project(weighted, "_text")
 
     def _numeric_block(self) -> list[str]:

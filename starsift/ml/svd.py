@@ -20,6 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import once
 from starsift.schema import SEED
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,7 @@ class Components:
             offsets = np.arange(len(ends) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, projected.ravel())
 
-        # The generator keeps Spark from copying the vector's whole expression into both arguments.
-        unpacked = rows.select("*", F.explode(F.array(F.unwrap_udt(vectors))).alias("_sparse"))
+        unpacked = rows.select("*", once(F.unwrap_udt(vectors)).alias("_sparse"))
         return unpacked.withColumn("coordinates", coordinates("_sparse.indices", "_sparse.values")).drop("_sparse")
 
     def top_terms(self, terms: Sequence[str], n: int = TOP_TERMS) -> list[list[tuple[str, float]]]:

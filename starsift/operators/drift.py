@@ -5,6 +5,7 @@ All features share each scan, and only counts leave the scanning tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -70,6 +71,10 @@ class Bins:
         found = exact_quantiles(feature_values(train, features), "feature_no", DECILES).collect()
         return cls.at({name: [q.quantile for q in found if q.feature_no == i] for i, name in enumerate(features)})
 
+    def open_ended(self) -> Bins:
+        """These bins with the outer two reaching to infinity, so that no value is dropped."""
+        return Bins({name: [-math.inf, *cuts[1:-1], math.inf] for name, cuts in self.cuts.items()})
+
     def frame(self, spark: SparkSession) -> DataFrame:
         rows = [(number, name, cuts) for number, (name, cuts) in enumerate(self.cuts.items())]
         return small_frame(spark, rows, "feature_no int, feature string, cuts array<double>")
@@ -155,10 +160,17 @@ def drift_scores(
     new: DataFrame,
     features: Sequence[str] = NUMERIC_FEATURES,
     threshold: float = DRIFT_THRESHOLD,
+    open_ended: bool = False,
 ) -> DataFrame:
-    """Score new rows against the deciles of the training rows; one row per feature."""
-    compared = Bins.at_deciles(train, features).compare({"expected": train, "actual": new})
-    return with_scores(compared, threshold)
+    """Score new rows against the deciles of the training rows; one row per feature.
+
+    Values outside the training range are dropped, so a complete shift can score low. With
+    ``open_ended`` they count in the outer bins.
+    """
+    bins = Bins.at_deciles(train, features)
+    if open_ended:
+        bins = bins.open_ended()
+    return with_scores(bins.compare({"expected": train, "actual": new}), threshold)
 
 
 def drift_scores_by(train: DataFrame, new: DataFrame, group: str) -> DataFrame:

@@ -67,7 +67,7 @@ class WordTable:
         """
         if self._inline is not None:
             return rows.withColumn(into, F.transform(words, self._inline))
-        uses = rows.selectExpr(*row_id, f"posexplode({words}) AS (position, word)")
+        uses = rows.selectExpr(*row_id, f"posexplode_outer({words}) AS (position, word)").dropna(subset="position")
         used = uses.groupBy("word").count().join(self._table, "word", "left")
         found = (
             salted_left_join(uses, used, "word", "count", [*row_id, "position"])

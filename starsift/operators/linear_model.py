@@ -19,6 +19,47 @@ def _each_rating(template: str) -> str:
     return ", ".join(template.format(r=rating) for rating in RATINGS)
 
 
+def _numeric_inputs(weights: DataFrame) -> list[Row]:
+    """A row ``(name, mean, scale, w)`` per model feature, and one without a name for the bias.
+
+    A numeric row that names no model feature always sees 0, which makes it part of the bias.
+    """
+    variable = (F.col("kind") == "numeric") & F.col("feature").isin(*NUMERIC_FEATURES)
+    factor = "CASE WHEN name IS NOT NULL OR kind = 'bias' THEN 1D ELSE -mean / scale END factor"
+    inputs = (
+        weights.where("kind IN ('numeric', 'bias')")
+        .withColumns({"name": F.when(variable, F.col("feature")), "scale": F.expr("if(std > 0, std, 1D)")})
+        .selectExpr("*", factor)
+        .groupBy("name")
+        .agg(
+            F.expr("max(mean) mean"),
+            F.expr("max(scale) scale"),
+            F.expr(f"array({_each_rating('sum(factor * w{r})')}) w"),
+        )
+    )
+    return sorted(inputs.collect(), key=lambda row: row.name or "")
+
+
+def _input_sql(numeric: Row, available: Sequence[str]) -> str:
+    if numeric.name is None:
+        return "1D"
+    value = numeric.name if numeric.name in available else "0D"
+    standardised = f"({value} - {double_sql(numeric.mean)}) / {double_sql(numeric.scale)}"
+    return f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, {standardised}))"
+
+
+def _length_sql(uses: str) -> str:
+    """SQL for the Euclidean length of the term inputs, from an ``(id, idf)`` per use of a term.
+
+    Sorted, a term's uses are neighbours. Each raises the term's input x by idf, and so the sum
+    of the squared inputs by (x + idf)^2 - x^2.
+    """
+    x = "if(s.id = use.id, s.x, 0D)"
+    start = "struct(0L AS id, 0D AS x, 0D AS squares)"
+    step = f"struct(use.id, {x} + use.idf AS x, s.squares + use.idf * (2 * {x} + use.idf) AS squares)"
+    return f"sqrt(aggregate(sort_array({uses}), {start}, (s, use) -> {step}).squares)"
+
+
 class LinearModel:
     """Weights ``w1`` to ``w5`` for rows of the kinds term, numeric and bias.
 
@@ -30,56 +71,20 @@ class LinearModel:
     def __init__(self, weights: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         numbers = ["idf", "mean", "std", *(f"w{rating}" for rating in RATINGS)]
         usable = weights.where(" AND ".join(f"{finite_sql(name)} IS NOT NULL" for name in numbers))
-        terms = usable.where("kind = 'term'")
-        term = "struct(xxhash64(feature) AS id, idf) AS term"
-        per_use = f"struct({term}, {_each_rating('idf * w{r} AS w{r}')})"
-        self._terms = WordTable(terms.selectExpr("feature", per_use), max_inline_words)
-
-        # A numeric row that names no model feature always sees 0, which makes it part of the bias.
-        variable = (F.col("kind") == "numeric") & F.col("feature").isin(*NUMERIC_FEATURES)
-        fixed_input = "if(kind = 'bias', 1D, -mean / scale)"
-        self._numeric = (
-            usable.where("kind IN ('numeric', 'bias')")
-            .withColumns({"name": F.when(variable, F.col("feature")), "scale": F.expr("if(std > 0, std, 1D)")})
-            .selectExpr("*", f"if(name IS NULL, {fixed_input}, 1D) factor")
-            .groupBy("name")
-            .agg(
-                F.expr("max(mean) mean"),
-                F.expr("max(scale) scale"),
-                F.expr(f"array({_each_rating('sum(factor * w{r})')}) w"),
-            )
-            .collect()
-        )
-        self._numeric.sort(key=lambda row: row.name or "")
+        per_use = f"struct(struct(xxhash64(feature) AS id, idf) AS term, {_each_rating('idf * w{r} AS w{r}')})"
+        self._terms = WordTable(usable.where("kind = 'term'").selectExpr("feature", per_use), max_inline_words)
+        self._numeric = _numeric_inputs(usable)
 
     def predict(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add ``predicted``, ``confidence`` and ``p1`` to ``p5`` to rows with cleaned ``words``.
 
         A numeric feature that the rows lack counts as 0.
         """
-        # Sorted, a term's uses are neighbours. Each raises its input x by idf and the sum of
-        # squared inputs by (x + idf)^2 - x^2.
-        x = "if(s.id = use.id, s.x, 0D)"
-        text_length = f"""
-            sqrt(aggregate(
-                sort_array(_uses.term),
-                named_struct('id', 0L, 'x', 0D, 'squares', 0D),
-                (s, use) -> named_struct(
-                    'id', use.id, 'x', {x} + use.idf, 'squares', s.squares + use.idf * (2 * {x} + use.idf))
-            ).squares)"""
-        text_sums = _each_rating("aggregate(_uses.w{r}, 0D, (a, b) -> a + b)")
-        inputs = ", ".join(self._input(row, rows.columns) for row in self._numeric)
-        scores = ", ".join(
-            f"coalesce(try_divide(_sums[{r}], _length), 0D)"
-            + "".join(f" + _x[{i}] * {double_sql(row.w[r])}" for i, row in enumerate(self._numeric))
-            for r in range(len(RATINGS))
-        )
+        # Relative to the best score, whose odds are then exactly 1.
+        odds = _each_rating("exp(_scores[{r} - 1] - array_max(_scores))")
         return (
-            self._terms.look_up(rows, "words", "_uses", row_id)
-            .withColumn("_uses", F.array_compact("_uses"))
-            .selectExpr("*", f"{text_length} _length", f"array({text_sums}) _sums", f"array({inputs}) _x")
-            .selectExpr("*", f"array({scores}) _scores")
-            .selectExpr("*", f"array({_each_rating('exp(_scores[{r} - 1] - array_max(_scores))')}) _odds")
+            self._with_scores(rows, row_id)
+            .selectExpr("*", f"array({odds}) _odds")
             .selectExpr("*", " + ".join(f"_odds[{rating - 1}]" for rating in RATINGS) + " _total")
             .selectExpr(
                 *rows.columns,
@@ -89,10 +94,17 @@ class LinearModel:
             )
         )
 
-    @staticmethod
-    def _input(numeric: Row, available: Sequence[str]) -> str:
-        if numeric.name is None:
-            return "1D"
-        value = numeric.name if numeric.name in available else "0D"
-        standardised = f"({value} - {double_sql(numeric.mean)}) / {double_sql(numeric.scale)}"
-        return f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, {standardised}))"
+    def _with_scores(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        term_sums = _each_rating("aggregate(_uses.w{r}, 0D, (a, b) -> a + b)")
+        inputs = ", ".join(_input_sql(numeric, rows.columns) for numeric in self._numeric)
+        scores = ", ".join(
+            f"coalesce(try_divide(_sums[{r}], _length), 0D)"
+            + "".join(f" + _x[{i}] * {double_sql(numeric.w[r])}" for i, numeric in enumerate(self._numeric))
+            for r in range(len(RATINGS))
+        )
+        return (
+            self._terms.look_up(rows, "words", "_uses", row_id)
+            .withColumn("_uses", F.array_compact("_uses"))
+            .selectExpr("*", f"{_length_sql('_uses.term')} _length", f"array({term_sums}) _sums", f"array({inputs}) _x")
+            .selectExpr("*", f"array({scores}) _scores")
+        )

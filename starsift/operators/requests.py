@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import constant, let
+from starsift.functions.expressions import constant, let, once
 from starsift.functions.json_values import (
     complete,
     json_fields,
@@ -37,6 +37,7 @@ TEXT_ID = ("request_id", "text_no")
 
 
 def _content(texts: Column, names: Column, features: Column, values_of: Callable[[Column], Column]) -> Column:
+    """The form that both kinds of body are brought into."""
     known = F.array_intersect(names, features)
     sent = F.map_from_entries(F.transform(known, lambda name: F.struct(name, values_of(name))))
     return F.struct(texts.alias("texts"), names.alias("names"), sent.alias("sent"))
@@ -47,6 +48,8 @@ def _at(position: Column, value: Column) -> Column:
 
 
 def _column_body(body: Column, features: Column) -> Column:
+    """The content of a ``/predict`` body, or null unless all texts are strings and all values numbers."""
+
     def read(fields: Column) -> Column:
         supplied = fields["numeric_features"]
         lists = F.transform_values(
@@ -71,6 +74,8 @@ def _column_body(body: Column, features: Column) -> Column:
 
 
 def _row_body(body: Column, features: Column) -> Column:
+    """The content of a ``/batch_predict`` body, or null unless every row has the text key."""
+
     def check(rows: Column) -> Column:
         def values_of(name: Column) -> Column:
             def sent(row: Column, i: Column) -> Column:
@@ -104,8 +109,7 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
              WHEN size(texts) > {MAX_TEXTS} AND endpoint = '{PREDICT}' THEN 'too_many'
              WHEN exists(texts, text -> {longer_than_sql('text', MAX_TEXT_LENGTH)}) THEN 'too_long'
              ELSE 'accepted' END verdict"""
-    # Unpacking through a generator keeps later filters from being pushed down and parsing again.
-    unpacked = requests.select("*", F.inline_outer(F.array(content))).drop("body")
+    unpacked = requests.withColumn("content", once(content)).select("*", "content.*").drop("body", "content")
     return unpacked.selectExpr("*", verdict, "array_size(texts) n_texts")
 
 

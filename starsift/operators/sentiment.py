@@ -59,6 +59,7 @@ class Lexicon:
             .withColumn("_found", F.array_compact("_found"))
             .selectExpr("*", "size(_found) n_matches", "aggregate(_found, 0L, (a, b) -> a + b) _sum")
         )
+        # Rounding half away from zero, in integers: add half a step, then cut off.
         step = f"(n_matches * {_UNIT // _DECIMALS}L)"
         rounded = f"(2 * _sum + if(_sum < 0, -{step}, {step})) DIV (2 * {step})"
         sentiment = _limited(F.expr(f"({rounded}) / {_DECIMALS}"))
@@ -71,36 +72,44 @@ class Lexicon:
         scaling is inverted: "not very good" is milder than "not good". Any word that is neither
         modifier nor filler ends their reach. Also adds ``n_negated`` and ``n_intensified``.
         """
-        # A negation is kept as the sign of the factor that builds up before an opinion.
         factor = dictionary(dict.fromkeys(FILLERS, 1.0) | dict.fromkeys(NEGATIONS, -1.0) | INTENSITIES, "double")
-        notable = """
-            array_compact(transform(_factors, (factor, i) -> if(
-                factor IS NULL AND _found[i] IS NULL, NULL, struct(i AS place, factor, _found[i] AS polarity))))"""
-        pending = "if(word.place = s.place + 1, s.factor, 1D)"
-        weighed = f"word.polarity / {_UNIT} * if({pending} < 0, {NEGATION_FACTOR}D / -{pending}, {pending})"
-        reading = f"""
-            aggregate(
-                {notable},
-                struct(0 AS place, 1D AS factor, 0D AS total, 0 AS n_matches, 0 AS n_negated, 0 AS n_intensified),
-                (s, word) -> if(
-                    word.factor IS NOT NULL,
-                    struct(word.place, {pending} * word.factor AS factor,
-                           s.total, s.n_matches, s.n_negated, s.n_intensified),
-                    struct(word.place, 1D AS factor,
-                           s.total + greatest(-1D, least(1D, nanvl({weighed}, 0D))) AS total,
-                           s.n_matches + 1 AS n_matches,
-                           s.n_negated + int({pending} < 0) AS n_negated,
-                           s.n_intensified + int(abs({pending}) != 1) AS n_intensified))) _read"""
         return (
             self._polarities.look_up(rows, "words", "_found", row_id)
             .withColumn("_factors", F.transform("words", factor))
-            .selectExpr("*", reading)
+            .withColumn("_read", _read_in_order("_factors", "_found"))
             .selectExpr("*", "_read.n_matches", "_read.n_negated", "_read.n_intensified")
             .withColumn("sentiment", _limited(F.expr("round(_read.total / n_matches, 4)")))
             .drop("_found", "_factors", "_read")
         )
 
 
+def _read_in_order(factors: str, polarities: str) -> Column:
+    """Walk over a text's modifiers and opinions and total the weighed opinions.
+
+    Neighbouring modifiers multiply into a factor whose sign is the negation. The opinion right
+    after them uses it up, and a gap in the places resets it.
+    """
+    notable_words = f"""
+        array_compact(transform({factors}, (factor, i) -> if(
+            factor IS NULL AND {polarities}[i] IS NULL,
+            NULL,
+            struct(i AS place, factor, {polarities}[i] / {_UNIT} AS polarity))))"""
+    pending = "if(word.place = s.place + 1, s.factor, 1D)"
+    weight = f"if({pending} < 0, {NEGATION_FACTOR}D / abs({pending}), {pending})"
+    start = "struct(0 AS place, 1D AS factor, 0D AS total, 0 AS n_matches, 0 AS n_negated, 0 AS n_intensified)"
+    after_modifier = f"""struct(
+        word.place, {pending} * word.factor AS factor, s.total, s.n_matches, s.n_negated, s.n_intensified)"""
+    after_opinion = f"""struct(
+        word.place,
+        1D AS factor,
+        s.total + greatest(-1D, least(1D, nanvl(word.polarity * {weight}, 0D))) AS total,
+        s.n_matches + 1 AS n_matches,
+        s.n_negated + int({pending} < 0) AS n_negated,
+        s.n_intensified + int(abs({pending}) != 1) AS n_intensified)"""
+    step = f"(s, word) -> if(word.factor IS NULL, {after_opinion}, {after_modifier})"
+    return F.expr(f"aggregate({notable_words}, {start}, {step})")
+
+
 def _limited(mean: Column) -> Column:
     scorable = F.expr(f"n_matches > 0 AND octet_length(review_text) >= {MIN_TEXT_LENGTH}")
     return F.when(scorable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean))).otherwise(0.0)

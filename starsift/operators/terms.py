@@ -34,9 +34,15 @@ def token_counts(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return rows.select(tokens.alias("token")).groupBy("token").agg(F.expr("count(*) token_count"))
 
 
+def _with_stem(tokens: DataFrame) -> DataFrame:
+    """Distinct tokens are few bytes but much work, which Spark would leave to too few tasks."""
+    cores = tokens.sparkSession.sparkContext.defaultParallelism
+    return tokens.repartition(cores).withColumn("stem", english_stem(F.col("token")))
+
+
 def with_stems(counted: DataFrame) -> DataFrame:
     """Add to counted tokens their ``stem`` and its totals. A stem has only so many endings."""
-    return counted.withColumn("stem", english_stem(F.col("token"))).selectExpr(
+    return _with_stem(counted).selectExpr(
         "*",
         "sum(token_count) OVER (PARTITION BY stem) stem_count",
         "count(*) OVER (PARTITION BY stem) n_forms",
@@ -60,11 +66,8 @@ class Analyzer:
             .where(f"token_count > 1 AND length(token) <= {_LONGEST_COMMON_WORD}")
             .orderBy(F.desc("token_count"), "token")
             .limit(_KNOWN_STEMS)
-            .withColumn("stem", english_stem(F.col("token")))
-            .toArrow()
         )
-        stems = dict(zip(common["token"].to_pylist(), common["stem"].to_pylist()))
-        return replace(self, known_stems=stems)
+        return replace(self, known_stems=dict(_with_stem(common).select("token", "stem").collect()))
 
     def terms(self, review_text: Column) -> Column:
         tokens = text.content_tokens(review_text, self.stop_words)
@@ -145,21 +148,21 @@ class Vocabulary:
         """What learning with a smaller size would have given."""
         return Vocabulary(self.terms[:size], self.idf[:size])
 
-    def with_tfidf(self, rows: DataFrame, terms: str, min_count: int = 1) -> DataFrame:
-        """Add the sparse vectors ``term_counts`` and ``tfidf``."""
+    def with_tfidf(self, rows: DataFrame, terms: str, min_count: int = 1, prefix: str = "") -> DataFrame:
+        """Add the sparse vectors ``<prefix>term_counts`` and ``<prefix>tfidf``."""
         # MLlib refuses an empty vocabulary, so that gets one term that no text can have.
         known, idf = (self.terms, self.idf) if self.terms else ([" "], [0.0])
         # ``from_vocabulary`` would send the terms to the JVM one call at a time.
         jvm = rows.sparkSession._jvm
         listed = jvm.org.apache.commons.lang3.StringUtils.split("\n".join(known), "\n", -1)
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(listed))
-        counter.setInputCol(terms).setOutputCol("term_counts").setMinTF(min_count)
-        return scale_vectors(counter.transform(rows), "term_counts", "tfidf", idf)
+        counter.setInputCol(terms).setOutputCol(f"{prefix}term_counts").setMinTF(min_count)
+        return scale_vectors(counter.transform(rows), f"{prefix}term_counts", f"{prefix}tfidf", idf)
 
-    def with_unit_tfidf(self, rows: DataFrame, terms: str) -> DataFrame:
+    def with_unit_tfidf(self, rows: DataFrame, terms: str, prefix: str = "") -> DataFrame:
         """Like :meth:`with_tfidf`, with each ``tfidf`` vector scaled to length 1."""
-        weighted = self.with_tfidf(rows, terms).withColumnRenamed("tfidf", "_unscaled")
-        return Normalizer(inputCol="_unscaled", outputCol="tfidf").transform(weighted).drop("_unscaled")
+        weighted = self.with_tfidf(rows, terms, prefix=prefix).withColumnRenamed(f"{prefix}tfidf", "_unscaled")
+        return Normalizer(inputCol="_unscaled", outputCol=f"{prefix}tfidf").transform(weighted).drop("_unscaled")
 
     def entries(self, vectors: DataFrame, *keep: str) -> DataFrame:
         """Those vectors in long form: ``(term, term_no, term_count, tfidf)`` per term present."""

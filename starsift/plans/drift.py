@@ -68,6 +68,11 @@ def drift_with_fixed_cuts(spark: SparkSession, data_dir: str, cuts: Sequence[flo
     return drift.with_scores(compared).select("overall", "n_expected", "n_actual", "psi", "drift")
 
 
+def drift_with_open_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift of test against train when values beyond the training range count in the outer bins."""
+    return drift.drift_scores(*_train_and_test(spark, data_dir), open_ended=True).select("feature", "psi", "drift")
+
+
 def drift_after_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the monitor would notice the rehearsal shift: its scores before and after."""
     return drift.rehearse_shift(*_train_and_test(spark, data_dir))

@@ -99,6 +99,12 @@ DRIFT_WITH_FIXED_CUTS = f"""
           FROM lengths GROUP BY ALL)
     JOIN ({_index('counts', 'overall')}) USING (overall)"""
 
+_CLAMPED = """
+    SELECT 0 AS grp, feature, greatest(lowest, least(highest, x)) AS x
+    FROM long JOIN train USING (feature) WHERE split = 'test'"""
+
+DRIFT_WITH_OPEN_BINS = f"WITH {drift_scores(_CLAMPED)} SELECT feature, psi, drift FROM drift_scores"
+
 _BEFORE_AND_AFTER = f"""
     SELECT unnest([0, 1]) AS grp, feature, unnest([x, if({_SHIFTED} AND isfinite(raw), x * 1.5 + 10, x)]) AS x
     FROM long WHERE split = 'test'"""

@@ -20,6 +20,7 @@ from starsift.operators import drift, validation
 from starsift.operators.linear_model import LinearModel
 from starsift.operators.sentiment import Lexicon
 from starsift.plans import history_sql, quality, reviews, serving_sql
+from starsift.plans.serving import saved_scorer
 from starsift.sources.splits import read_splits, tag_splits, write_splits
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
@@ -158,6 +159,12 @@ def test_bins_are_half_open_with_a_closed_end_and_a_tolerance(spark):
     assert drift.Bins.at({"x": [0, 5, 10, 20]}).compare({"new": rows}).first().new == (9, [2, 2, 3], 4)
 
 
+def test_only_open_bins_see_a_complete_shift(spark):
+    train, new = (spark.range(100).selectExpr(f"id + {shift} text_len") for shift in (0, 1000))
+    closed, opened = (drift.drift_scores(train, new, ["text_len"], open_ended=flag).first() for flag in (False, True))
+    assert (closed.drift, closed.n_outside, opened.drift) == (False, 100, True)
+
+
 def test_drift_monitor(spark, tmp_path):
     rows = examples("train", [1] * 50) + examples("test", [1] * 50, text_len=3.0)
     dataset, baseline, output = store_dataset(spark, tmp_path, rows), str(tmp_path / "b.json"), str(tmp_path / "out")
@@ -206,6 +213,13 @@ def test_every_request_is_either_scored_or_rejected(spark, awkward_dir, tmp_path
         score_requests(spark, requests, str(tmp_path / "no model"), lexicon, str(tmp_path))
 
 
+def test_a_number_too_large_for_a_double_still_gets_probabilities(spark, tiny_dir):
+    body = '{"texts": ["good"], "numeric_features": {"text_len": [1e999], "sentiment": [-1e999]}}'
+    requests = frame(spark, "score_requests", [{"request_id": 1, "endpoint": "/predict", "body": body}])
+    [row] = saved_scorer(spark, tiny_dir).score_texts(requests).collect()
+    assert row.p1 + row.p2 + row.p3 + row.p4 + row.p5 == row[f"p{row.predicted}"] == 1
+
+
 def test_a_model_too_large_to_inline_is_joined(spark, awkward_dir):
     model = LinearModel(load(spark, awkward_dir, "model_weights"), max_inline_words=1)
     scorer = Scorer(model, Lexicon(load(spark, awkward_dir, "lexicon")))

@@ -14,6 +14,7 @@ from starsift.ml.search import SearchPlan
 from starsift.plans import models
 from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.csv_files import write_csv
+from starsift.sources.splits import read_splits
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
 from tests.support import frame, macro_f1
@@ -116,6 +117,9 @@ def test_the_workflow_resumes_and_ignores_unfinished_output(spark, tiny_dir, tmp
     assert statuses() == "skipped done done skipped skipped done"
     assert statuses(Flags(inject=True, drift=True)) == "skipped skipped done done done skipped"
     assert Store(spark, workflow.path("drift")).exists()
+    prepared = read_splits(spark, workflow.path("splits"))["val"]
+    model = RatingModel.load(spark, Store(spark, workflow.path("model")).entries()["model"])
+    assert [row[: len(prepared.columns)] for row in model.predict(prepared).collect()] == prepared.collect()
     recorded = {row.task_id: row.status for row in Store(spark, workflow.path("task_metrics")).read().collect()}
     assert (len(recorded), recorded["drift"], recorded["train"]) == (6, "success", "skipped")
 
