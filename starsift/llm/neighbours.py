@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, expand_ranges, lists, places_in_runs, run_starts, sorted_distinct
@@ -237,10 +237,15 @@ class PostingIndex:
 
         visits = stored(_to_shards(queries, route_queries), "shard-visits")
         loads = visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {settings.block_queries}) blocks"))
-        visitors = attach(visits, loads, ["shard"], "vec_id").withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)"))
         postings = _to_shards(self.vectors.withColumn("draw", F.xxhash64("vec_id")), route_vectors)
-        members = attach(postings, loads, ["shard"], "vec_id", "inner").selectExpr("*", "explode(sequence(0, blocks - 1)) block")
-        hits = visitors.groupBy("shard", "block").cogroup(members.groupBy("shard", "block")).applyInArrow(read_lists, _HITS)
+
+        def in_blocks(rows: DataFrame, block: str) -> GroupedData:
+            loaded = attach(rows, loads, ["shard"], "vec_id", "inner")
+            return loaded.selectExpr(*rows.columns, f"{block} block").groupBy("shard", "block")
+
+        visitors = in_blocks(visits, "pmod(xxhash64(vec_id), blocks)")
+        members = in_blocks(postings, "explode(sequence(0, blocks - 1))")
+        hits = visitors.cogroup(members).applyInArrow(read_lists, _HITS)
         return _ranked(hits, k, math.ceil(bounds[-1] / settings.shard_postings))
 
     def tune_ratio(self, queries: DataFrame, k: int, target_recall: float, tuning_queries: int) -> float:
