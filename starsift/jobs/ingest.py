@@ -9,15 +9,21 @@ from pyspark.sql import SparkSession
 from starsift.schema import TABLE_SCHEMAS
 from starsift.sources.csv_files import read_export
 from starsift.sources.store import Store
+from starsift.sources.tables import with_content_id
 
 log = logging.getLogger(__name__)
 
 
 def ingest_reviews(spark: SparkSession, export: str, table: str, force: bool = False) -> bool:
-    """Publish the export as ``table`` unless that exists. Returns whether it was written."""
+    """Publish the export as ``table`` unless that exists. Returns whether it was written.
+
+    An export without a ``row_id`` gets one from its content. Later draws and splits go by that id,
+    so they are the same however the export was ordered or cut into files.
+    """
     store = Store(spark, table)
     if store.exists() and not force:
         log.info("%s exists already; force the job to load it again.", table)
         return False
-    store.replace(read_export(spark, export, TABLE_SCHEMAS["reviews"]))
+    rows = read_export(spark, export, TABLE_SCHEMAS["reviews"])
+    store.replace(rows if "row_id" in rows.columns else with_content_id(rows, "row_id"))
     return True

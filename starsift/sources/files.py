@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from typing import Any
 
@@ -55,6 +56,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _claim(system, draft, target) -> None:
+    """Give a finished file its name, unless that is taken.
+
+    A local rename would overwrite, but a hard link is made in one step or not at all, as a rename
+    is on HDFS.
+    """
+    if system.getUri().getScheme() == "file":
+        os.link(*(system.pathToFile(location).getPath() for location in (draft, target)))
+    elif system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(target.toString())
+
+
 def write_json(spark: SparkSession, path: str, value: Any, replace: bool = True, indent: int | None = 2) -> None:
     """Write a small JSON file so that a reader finds the old content or all of the new."""
     system, target = _locate(spark, path)
@@ -65,11 +78,14 @@ def write_json(spark: SparkSession, path: str, value: Any, replace: bool = True,
         stream.write(json.dumps(value, indent=indent, ensure_ascii=False).encode())
     finally:
         stream.close()
-    if (replace or not system.exists(target)) and system.rename(draft, target):
-        return
     if not replace:
-        system.delete(draft, False)
-        raise FileExistsError(path)
+        try:
+            _claim(system, draft, target)
+        finally:
+            system.delete(draft, False)
+        return
+    if system.rename(draft, target):
+        return
     # HDFS renames onto an existing file only when told to.
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE

@@ -70,7 +70,8 @@ class Store:
         """Give a new folder to write into; its children become current when the block ends.
 
         They replace all entries or, with ``keep_others``, only those of the same name. If the
-        block fails, or another writer has published in the meantime, nothing changes.
+        block fails, or another writer has published in the meantime, nothing changes. Of two that
+        end at the same moment only one succeeds, except on object stores without an atomic rename.
         """
         previous = self.version()
         folder = f"v{previous + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -7,7 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.bounded import broadcast_if_small
+from starsift.functions.expressions import quoted
+from starsift.runtime import shuffle_partitions
 from starsift.schema import TABLE_SCHEMAS
 from starsift.sources import files
 from starsift.sources.store import Store
@@ -16,7 +17,7 @@ from starsift.sources.store import Store
 # larger ones have enough row groups to keep every core busy.
 _MIN_SPREAD_BYTES = 16 << 10
 _MAX_SPREAD_BYTES = 128 << 20
-_ROW_NUMBER_BITS = 36
+_COPIES_PER_TASK = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,20 +66,28 @@ def read_stream(
     return reader.parquet(path)
 
 
-def with_position_id(rows: DataFrame, name: str) -> DataFrame:
-    """Put first an id made of each row's file and its place in it.
+def with_content_id(rows: DataFrame, name: str, scope: str = "", copies_per_task: int = _COPIES_PER_TASK) -> DataFrame:
+    """Put first an id that is a 64-bit hash of ``scope``, the row's values and its number among its copies.
 
-    ``rows`` must be a plain Parquet scan. Unlike Spark's generated ids, these are the same in
-    every scan and task attempt, and the rows are not shuffled for them.
+    The ids don't depend on the order of the rows or on how they lie in files. It takes a shuffle,
+    so store the result. Copies are counted before that shuffle and made again after it, those of
+    a large group by many tasks.
     """
-    placed = rows.selectExpr("*", "_metadata.file_path _file", "_metadata.row_index _row")
-    paths = placed.agg(F.sort_array(F.collect_set("_file")).alias("paths"))
-    numbered = broadcast_if_small(paths.selectExpr("posexplode(paths) AS (_file_no, _file)"))
-    position = F.expr(f"shiftleft(bigint(_file_no), {_ROW_NUMBER_BITS}) + _row")
-    return placed.join(numbered, "_file").select(position.alias(name), *rows.columns)
+    columns = [quoted(column) for column in rows.columns]
+    # The hash passes over nulls, so whether a value is null goes in as well.
+    cells = [part for column in sorted(columns) for part in (F.isnull(column), F.col(column))]
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    few = counted.where(F.col("_copies") <= copies_per_task).selectExpr("*", "0L _first")
+    many = counted.where(F.col("_copies") > copies_per_task).selectExpr(
+        "*", f"explode(sequence(0L, _copies - 1, {copies_per_task})) _first"
+    )
+    numbered = few.union(many.repartition(shuffle_partitions(rows.sparkSession), "_first", *columns)).selectExpr(
+        "*", f"explode(sequence(_first, least(_first + {copies_per_task}, _copies) - 1)) _copy"
+    )
+    return numbered.select(F.xxhash64(F.lit(scope), "_copy", *cells).alias(name), *columns)
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """A table of raw reviews with a ``row_id``: its own, or else each row's position."""
+    """A table of raw reviews with a ``row_id``: the stored one, or else one made from its content."""
     rows = read_table(spark, path)
-    return rows if "row_id" in rows.columns else with_position_id(rows, "row_id")
+    return rows if "row_id" in rows.columns else with_content_id(rows, "row_id")

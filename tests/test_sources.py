@@ -1,23 +1,28 @@
-"""Published folders, CSV files and position ids."""
+"""Published folders, CSV files and content ids."""
 
 import csv
 import random
+from collections import Counter
+from contextlib import suppress
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starsift.jobs.history import merge_task_events, task_table
 from starsift.jobs.ingest import ingest_reviews
-from starsift.runtime import shared_dir
+from starsift.operators.sampling import random_split
+from starsift.runtime import run_together, shared_dir
 from starsift.sources import files
 from starsift.sources.store import Store
-from starsift.sources.tables import with_position_id
+from starsift.sources.tables import read_reviews, with_content_id
 from tests.awkward_tables import ODDITIES
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def write_export(path, header, rows, **dialect):
@@ -28,7 +33,7 @@ def write_export(path, header, rows, **dialect):
 
 def ingested(spark, tmp_path):
     ingest_reviews(spark, str(tmp_path / "export"), str(tmp_path / "table"))
-    return Store(spark, str(tmp_path / "table")).read()
+    return Store(spark, str(tmp_path / "table")).read().drop("row_id")
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
@@ -91,7 +96,7 @@ def test_json_files_are_replaced_without_leftovers(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL], ids=["all", "minimal"])
-def test_ingest_keeps_every_character_but_normalises_the_files_own_line_end(spark, tmp_path, quoting, line_end):
+def test_ingest_keeps_every_character(spark, tmp_path, quoting, line_end):
     # Made-up texts of the characters that trouble CSV readers.
     rng, pieces = random.Random(0), [*ODDITIES, " ", '"', "a", "\0"]
     rows = [(i, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in "ab")) for i in range(5000)]
@@ -100,7 +105,7 @@ def test_ingest_keeps_every_character_but_normalises_the_files_own_line_end(spar
     table = ingested(spark, tmp_path)
     assert table.dtypes == [("overall", "int"), ("review_text", "string"), ("reviewer_id", "string")]
     found = set(map(tuple, table.collect()))
-    assert found == {(i, *(text.replace(line_end, "\n") or None for text in texts)) for i, *texts in rows}
+    assert found == {(i, *(text or None for text in texts)) for i, *texts in rows}
 
 
 @pytest.mark.parametrize(("first", "kept"), [("Unnamed: 0", []), ("_c0", []), ("asin", ["asin"])])
@@ -131,11 +136,36 @@ def test_ingest_runs_again_only_if_forced(spark, tmp_path):
     assert ingested(spark, tmp_path).count() == 2
 
 
-def test_position_ids_are_unique_and_repeatable(spark, tmp_path):
-    path = str(tmp_path / "with space")
-    spark.range(1000).selectExpr("id % 7 value").write.parquet(path)
-    first, second = (sorted(with_position_id(spark.read.parquet(path), "id").collect()) for _ in range(2))
-    assert first == second and len({row.id for row in first}) == 1000
+def test_an_export_gives_the_same_splits_in_one_file_and_in_three(spark, tmp_path):
+    rows = [(i % 5, f"text {i % 700}" if i % 3 else "copy") for i in range(3000)]
+    splits = []
+    for n_files in (1, 3):
+        export, table = tmp_path / f"export{n_files}", str(tmp_path / f"table{n_files}")
+        for part in range(n_files):
+            write_export(export / f"{part}.csv", ["overall", "reviewText"], rows[part::n_files][::-1])
+        ingest_reviews(spark, str(export), table)
+        split = read_reviews(spark, table).withColumn("split", random_split("row_id"))
+        assert "Exchange" not in plan_of(split)
+        splits.append(sorted(split.collect()))
+    assert splits[0] == splits[1] and len({row.row_id for row in splits[0]}) == 3000
+
+
+def test_many_copies_are_numbered_by_many_tasks(spark, wide_shuffles):
+    values = [("a", None)] * 1005 + [(None, "a"), (None, None)]
+    rows = with_content_id(spark.createDataFrame(values, "`x.y` string, z string"), "id", copies_per_task=10)
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.id for row in found}) == len(values) and Counter(row[1:3] for row in found) == Counter(values)
+    assert max(Counter(row.task for row in found).values()) < 300
+
+
+def test_only_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
+    def create(writer):
+        with suppress(FileExistsError):
+            files.write_json(spark, str(tmp_path / "first.json"), writer, replace=False)
+            return writer
+
+    winners = list(filter(None, run_together(spark, [partial(create, writer) for writer in range(1, 9)])))
+    assert winners == [files.read_json(spark, str(tmp_path / "first.json"))] and len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():
