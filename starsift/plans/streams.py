@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.tasks import TASK_KEY
 from starsift.plans.serving import saved_scorer
 from starsift.runtime import scratch_dir
 from starsift.schema import TABLE_SCHEMAS
+from starsift.sources import files
 from starsift.sources.tables import load, read_stream, table_path
 from starsift.streaming import drift, scoring, service, tasks
+from starsift.streaming.live import LiveTable
+
+_BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def _follow_calls(spark: SparkSession, data_dir: str, build: Callable[[DataFrame, str], LiveTable]) -> DataFrame:
+    """The stream ends with the table, so its state can be sized to that."""
+    stored_bytes = files.stored_bytes(spark, table_path(data_dir, "api_calls"))
+    state_partitions = max(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_STATE_PARTITION)
+    return build(_stream(spark, data_dir, "api_calls"), scratch_dir(spark, build.__name__)).catch_up(state_partitions)
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer or rejection per request."""
     requests = _stream(spark, data_dir, "score_requests")
@@ -24,26 +37,22 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput per minute, for each endpoint and in total."""
-    calls = _stream(spark, data_dir, "api_calls")
-    return service.request_rates(calls, scratch_dir(spark, "rates")).catch_up()
+    return _follow_calls(spark, data_dir, service.request_rates)
 
 
 def stream_error_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of each error type in sliding five-minute windows."""
-    calls = _stream(spark, data_dir, "api_calls")
-    return service.error_mix(calls, scratch_dir(spark, "error-mix")).catch_up()
+    return _follow_calls(spark, data_dir, service.error_mix)
 
 
 def stream_slo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's alert state in sliding five-minute windows."""
-    calls = _stream(spark, data_dir, "api_calls")
-    return service.alerts(calls, scratch_dir(spark, "alerts")).catch_up()
+    return _follow_calls(spark, data_dir, service.alerts)
 
 
 def stream_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean confidence of the ratings that each model predicts."""
-    calls = _stream(spark, data_dir, "api_calls")
-    return service.label_distribution(calls, scratch_dir(spark, "labels")).catch_up()
+    return _follow_calls(spark, data_dir, service.label_distribution)
 
 
 def stream_upsert_task_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,51 +10,63 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sources.keyed import KeyedTable
 from starsift.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_REPORT_SECONDS = 10
+
+
+def hour_of(timestamp: str) -> str:
+    """SQL that names a timestamp's hour, the period that a batch rewrites in most live tables."""
+    return f"coalesce(replace(left(string({timestamp}), 13), ' ', 'T'), 'unknown')"
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts now, wherever the session has none of its own.
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Settings for a query that starts now.
 
-    State lives on disk, since remembering ids outgrows any heap. Stateful stages can't be
-    coalesced at run time, so they start with one partition per core.
+    Unless the session says otherwise, state lives on disk, since remembering ids outgrows any heap.
     """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+    on_disk = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
+    settings = {key: spark.conf.get(key, None) or value for key, value in on_disk.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def thin_copies(stream: DataFrame, key: str) -> DataFrame:
     """Drop the copies of a row that meet in one Arrow batch, without state or shuffle.
 
     Streaming ``dropDuplicates`` has no map-side step, so a row that is delivered millions of
-    times would otherwise flood the one task that holds its key.
+    times would otherwise flood the one task that holds its key. Only the keys leave the JVM.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def comes_first(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), bool)
+        first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+    return stream.where(comes_first.asNondeterministic()(key))
 
 
 @dataclass(frozen=True)
@@ -70,8 +83,12 @@ class LiveTable:
     apply: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Process new rows at an interval such as "1 minute", or else those there are and stop."""
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Process new rows at an interval such as "1 minute", or else those there are and stop.
+
+        ``state_partitions`` defaults to the session's shuffle partitions. The first start fixes it
+        for the life of the checkpoint, so choose it for the largest load to come.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
@@ -79,12 +96,24 @@ class LiveTable:
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
         )
-        with _stream_defaults(self.stream.sparkSession):
+        with _stream_settings(self.stream.sparkSession, state_partitions):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
+    def run(self, every: str | None = None, state_partitions: int | None = None) -> int:
+        """Start and wait for the end. Rows dropped as too late are logged, and their number is returned."""
+        query, dropped, reported, ended = self.start(every, state_partitions), 0, -1, False
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if late and progress.batchId > reported:
+                    log.warning("Batch %d dropped %d rows that came after the horizon.", progress.batchId, late)
+                    dropped, reported = dropped + late, progress.batchId
+        return dropped
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived and return the table."""
-        self.start().awaitTermination()
+        self.run(state_partitions=state_partitions)
         return self.read()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starsift.jobs.score import Scorer
+from starsift.sources.keyed import KeyedTable
 from starsift.sources.store import Store
-from starsift.streaming.live import LiveTable, thin_copies
+from starsift.streaming.live import LiveTable, hour_of
 
 ANSWER_SCHEMA = """request_id bigint, received_at timestamp_ntz, verdict string,
                    predictions array<int>, min_confidence double"""
 
 
 def answers(requests: DataFrame, scorer: Scorer, folder: str) -> LiveTable:
-    """One stored answer or rejection per request, however late it is delivered again."""
-    store = Store(requests.sparkSession, folder)
+    """One stored answer or rejection per request, however late it is delivered again.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(scorer.answer(batch), f"batch-{batch_id}")
+    Copies of a request have the same time, so the stored answers of that hour tell which are new
+    and the stream needs no state. A batch rewrites the hours that it touches, which keeps each in
+    a few files however many batches there were.
+    """
 
-    first_deliveries = thin_copies(requests, "request_id").dropDuplicates(["request_id"])
-    return LiveTable(first_deliveries, "append", folder, append, lambda: store.read(ANSWER_SCHEMA))
+    def add_new(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        unanswered = batch.dropDuplicates(["request_id"]).join(stored, "request_id", "left_anti")
+        return stored.unionByName(scorer.answer(unanswered))
+
+    table = KeyedTable(Store(requests.sparkSession, folder), ANSWER_SCHEMA, hour_of("received_at"), add_new)
+    return LiveTable(requests, "append", folder, lambda batch, _: table.merge(batch), table.read)

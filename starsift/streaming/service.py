@@ -2,7 +2,7 @@
 
 By default no call is ever too late, so ids and windows are remembered for good. A deployment
 that knows its delays passes a ``horizon`` such as "3 hours": state older than that is dropped,
-and so are the calls that come later still.
+and so are the calls that come later still, which ``LiveTable.run`` counts and logs.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import finite_sql, ratio_excess
 from starsift.operators import service
 from starsift.operators.requests import PREDICT
-from starsift.streaming.live import LiveTable, live_aggregate, thin_copies
+from starsift.streaming.live import LiveTable, hour_of, live_aggregate, thin_copies
 
-_DAY = "string(date(window_start))"
+_HOUR = hour_of("window_start")
 
 
 def _each_call_once(calls: DataFrame, horizon: str | None, *columns: str) -> DataFrame:
@@ -44,7 +44,7 @@ def request_rates(calls: DataFrame, folder: str, horizon: str | None = None) ->
         _with_window_start(counts),
         folder,
         key=["window_start", "scope", "endpoint"],
-        period=_DAY,
+        period=_HOUR,
         finish=lambda rows: rows.withColumn("per_second", F.col("n_calls") / service.STEP_SECONDS),
         schema="""window_start timestamp_ntz, scope string, endpoint string, n_calls bigint,
                   per_second double""",
@@ -62,7 +62,7 @@ def error_mix(calls: DataFrame, folder: str, horizon: str | None = None) -> Live
         _with_window_start(counts),
         folder,
         key=["window_start", "error_type"],
-        period=_DAY,
+        period=_HOUR,
         finish=lambda rows: rows.selectExpr(
             "*",
             f"n_errors / {service.WINDOW_SECONDS} per_second",
@@ -101,7 +101,7 @@ def alerts(calls: DataFrame, folder: str, horizon: str | None = None) -> LiveTab
         _with_window_start(figures),
         folder,
         key=["window_start"],
-        period=_DAY,
+        period=_HOUR,
         finish=_with_alert,
         schema="""window_start timestamp_ntz, n_calls bigint, n_errors bigint, error_ratio double,
                   predict_p99_sec double, alert string""",

@@ -76,15 +76,31 @@ def test_batches_crashes_and_restarts_change_nothing(spark, awkward_dir, tmp_pat
     assert_matches_sql(restart().catch_up(), sql, awkward_dir)
 
 
-def test_a_horizon_drops_only_calls_beyond_it(spark, tmp_path):
+def test_a_horizon_drops_only_calls_beyond_it_and_says_so(spark, tmp_path, caplog):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "rates")
     inbox.mkdir()
     for part, hours in enumerate([[12], [10, 2, 12]]):
         calls = [{"call_id": hour, "called_at": datetime(2025, 1, 1, hour), "endpoint": "/"} for hour in hours]
         pq.write_table(arrow_table("api_calls", calls), inbox / f"{part}.parquet")
-        assert main(["stream-rates", str(inbox), folder, "--horizon", "3 hours"]) == 0
+        assert main(["stream-rates", str(inbox), folder, "--horizon", "3 hours", "--state-partitions", "3"]) == 0
     rates = Store(spark, folder).read().where("scope = 'all'").collect()
     assert {row.window_start.hour: row.n_calls for row in rates} == {10: 1, 12: 1}
+    assert caplog.text.count("dropped") == caplog.text.count("dropped 1 rows") == 1
+    assert len(list(tmp_path.glob("rates/_checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_answers_of_many_batches_stay_one_entry_per_hour(spark, tiny_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    request = {"received_at": datetime(2025, 1, 1, 9), "endpoint": "/predict", "body": '{"texts": ["good"]}'}
+    for part in range(4):
+        rows = [request | {"request_id": request_id} for request_id in (part, *[99] * 50)]
+        pq.write_table(arrow_table("score_requests", rows), tmp_path / f"inbox/{part}.parquet")
+    stream = read_stream(spark, str(tmp_path / "inbox"), TABLE_SCHEMAS["score_requests"], files_per_batch=1)
+    answered = _answers(stream, str(tmp_path / "table"), tiny_dir).catch_up()
+    assert sorted(row.request_id for row in answered.collect()) == [0, 1, 2, 3, 99]
+    assert len({path.stat().st_size for path in tmp_path.glob("table/_manifests/*.json")}) == 1
+    assert len(answered.inputFiles()) == 1
 
 
 def test_drift_is_reported_before_any_row_arrives(spark, awkward_dir, tmp_path):
