@@ -5,6 +5,7 @@ All are fitted on ``features`` and a ``label`` from 0 to 4, and give a ``probabi
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -18,23 +19,26 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
-from starsift.operators.terms import scale_vectors
 from starsift.runtime import run_together
 from starsift.schema import RATINGS, SEED
 
-_FAINT_VARIANCE = 0.02
+log = logging.getLogger(__name__)
+
+# A forest on unreduced terms holds about 20 kB per row, so 20 GB across the cluster at this bound.
+UNREDUCED_FOREST_ROWS = 1_000_000
 
 
 class Classifier:
     kind: ClassVar[str]
     # Solvers run hundreds of stages. Tasks with fewer rows cost more to start than to run.
     rows_per_task: ClassVar[int] = 2000
+    max_rows: int | None = None
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
         raise NotImplementedError
@@ -51,47 +55,41 @@ class Classifier:
         return None
 
 
-def _without_faint_inputs(examples: DataFrame, min_variance: float) -> DataFrame:
-    """Zero the inputs that hardly vary.
-
-    Under an L2 penalty an input moves the scores by at most its variance over the penalty's
-    strength, so these have next to no say. MLlib, however, rescales each input to variance 1
-    for its solver, and their rescaled penalties are so steep that it stalls far from the optimum.
-    """
-    [[variances]] = examples.select(Summarizer.variance(F.col("features"))).collect()
-    kept = (variances.toArray() >= min_variance).astype(float)
-    return scale_vectors(examples, "features", "kept", kept).select(F.expr("kept features"), "label")
+def _warn_of_limit(kind: str, max_iter: int) -> None:
+    log.warning("A fit of %s stopped at its limit of %d iterations without converging.", kind, max_iter)
 
 
 @dataclass(frozen=True)
 class Logistic(Classifier):
     """Multinomial logistic regression. ``c`` is the inverse strength of the penalty.
 
-    With ``screen``, inputs too faint to matter under an L2 penalty get the coefficient 0.
+    With ``standardized``, the penalty weighs each coefficient by its input's standard deviation.
+    Without, inputs of very unequal scale, such as rare terms beside the numeric features, make
+    MLlib's solver stall.
     """
 
     kind: ClassVar[str] = "logreg"
     rows_per_task: ClassVar[int] = 25_000
-    c: float = 1.0
-    penalty: str = "l2"
-    max_iter: int = 60
+    c: float = 0.03
+    penalty: str = "l1"
+    standardized: bool = True
     tolerance: float = 1e-3
-    screen: bool = True
+    max_iter: int = 2000
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
-        # MLlib averages the loss over the rows, whereas c weighs their sum.
-        strength = 1 / (self.c * n_rows)
-        if self.penalty == "l2" and self.screen:
-            examples = _without_faint_inputs(examples, _FAINT_VARIANCE * strength)
         regression = LogisticRegression(
             family="multinomial",
-            regParam=strength,
+            # MLlib averages the loss over the rows, whereas c weighs their sum.
+            regParam=1 / (self.c * n_rows),
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
-            standardization=False,
+            standardization=self.standardized,
             maxIter=self.max_iter,
             tol=self.tolerance,
         )
-        return PipelineModel([regression.fit(examples)])
+        fitted = regression.fit(examples)
+        if fitted.summary.totalIterations >= self.max_iter:
+            _warn_of_limit(self.kind, self.max_iter)
+        return PipelineModel([fitted])
 
     def importances(self, fitted: PipelineModel) -> np.ndarray:
         return np.abs(fitted.stages[0].coefficientMatrix.toArray()).mean(axis=0)
@@ -102,15 +100,23 @@ class EncoderHead(Logistic):
     """One linear layer on the vectors of a frozen text encoder."""
 
     kind: ClassVar[str] = "encoder_head"
+    penalty: str = "l2"
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
+    """A random forest. With ``max_rows`` it is fitted on a random draw of at most so many labelled rows.
+
+    MLlib's trees make every row dense, which is what the bound is for. The vocabulary and the
+    scaling are always learned from all rows.
+    """
+
     kind: ClassVar[str] = "rf"
     n_estimators: int = 100
     max_depth: int = 8
     min_leaf: int = 3
     bootstrap: bool = True
+    max_rows: int | None = None
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
         forest = RandomForestClassifier(
@@ -169,16 +175,40 @@ class BoostedTrees(Classifier):
 
 @dataclass(frozen=True)
 class Perceptron(Classifier):
-    """A neural network with one hidden layer."""
+    """A neural network with one hidden layer.
+
+    It has no penalty, so left to converge it would learn the rows by heart. Every tenth row is
+    watched instead of fitted, and the fit ends when a stretch of iterations lowers the loss on
+    those by less than the share ``tolerance``.
+    """
 
     kind: ClassVar[str] = "mlp"
+    stretch: ClassVar[int] = 20
     hidden: int = 64
-    max_iter: int = 40
+    tolerance: float = 0.05
+    max_iter: int = 2000
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
-        layers = [dim, self.hidden, len(RATINGS)]
-        network = MultilayerPerceptronClassifier(layers=layers, maxIter=self.max_iter, seed=SEED)
-        return PipelineModel([network.fit(examples)])
+        marked = examples.withColumn("watched", F.monotonically_increasing_id() % 10 == 9)
+        fitted_rows, watched_rows = marked.where("NOT watched"), marked.where("watched") if n_rows >= 10 else marked
+        log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+        network = MultilayerPerceptronClassifier(
+            layers=[dim, self.hidden, len(RATINGS)], maxIter=min(self.stretch, self.max_iter), seed=SEED
+        )
+        best, best_loss = None, math.inf
+        for _ in range(0, self.max_iter, self.stretch):
+            fitted = network.fit(fitted_rows)
+            loss, previous = log_loss.evaluate(fitted.transform(watched_rows)), best_loss
+            if loss < best_loss:
+                best, best_loss = fitted, loss
+            if loss > (1 - self.tolerance) * previous:
+                break
+            network.setInitialWeights(fitted.weights)
+        else:
+            _warn_of_limit(self.kind, self.max_iter)
+        # The starting point would be saved with the model, as text.
+        best.clear(best.initialWeights)
+        return PipelineModel([best])
 
 
 CLASSIFIERS = {cls.kind: cls for cls in (Logistic, Forest, Perceptron, BoostedTrees, EncoderHead)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from starsift.operators.statistics import present_features
 from starsift.schema import RATINGS
 
-_MIN_ROWS_PER_TASK = 2000
+# Tasks grow in number and in size together, from the first of these sizes to the second.
+_FIRST_TASK_ROWS = 500
 _FULL_TASK_ROWS = 200_000
 
 
@@ -37,15 +39,12 @@ def labelled(rows: DataFrame) -> DataFrame:
 def held(rows: DataFrame, count: int | None = None) -> Iterator[Examples]:
     """Keep rows cached for many passes.
 
-    Rows too few to give every core a full task are first dealt out by ``example_id``, which
-    also makes fits on them independent of how they were stored. More rows stay where they are.
+    They are dealt out and ordered by ``example_id``, into tasks whose number follows from theirs
+    alone. A seeded fit therefore depends neither on how they were stored nor on the cluster.
     """
     count = rows.count() if count is None else count
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if count < cores * _FULL_TASK_ROWS:
-        tasks = min(max(1, count // _MIN_ROWS_PER_TASK), cores)
-        rows = rows.repartition(tasks, "example_id").sortWithinPartitions("example_id")
-    rows = rows.persist()
+    tasks = max(1, math.isqrt(count // _FIRST_TASK_ROWS), count // _FULL_TASK_ROWS)
+    rows = rows.repartition(tasks, "example_id").sortWithinPartitions("example_id").persist()
     try:
         yield Examples(rows, count)
     finally:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from starsift.bounded import small_frame
 from starsift.functions.expressions import position_of_max
 from starsift.ml.classifiers import CLASSIFIERS, Classifier, EncoderHead
-from starsift.ml.examples import Examples
+from starsift.ml.examples import Examples, held
 from starsift.ml.features import EmbeddingSpace, FeatureLearner, FeatureSettings, FeatureSpace
-from starsift.operators.evaluation import summary_metrics
+from starsift.operators.evaluation import as_scores, summary_metrics
+from starsift.operators.sampling import draw_per_class
 from starsift.schema import PROBABILITY_COLUMNS, RATINGS
 from starsift.sources import files
 
@@ -67,6 +68,15 @@ class RatingModel:
             space = EmbeddingSpace(train.rows.select(F.size("embedding")).first()[0])
         else:
             space = learner.learn(recipe.features)
+        bound = recipe.classifier.max_rows
+        if bound is None or train.count <= bound:
+            return cls._fit_classifier(recipe, space, train)
+        drawn = draw_per_class(train.rows.withColumn("_pool", F.lit(0)), "_pool", "example_id", bound)
+        with held(drawn.select(train.rows.columns), bound) as some:
+            return cls._fit_classifier(recipe, space, some)
+
+    @classmethod
+    def _fit_classifier(cls, recipe: Recipe, space: FeatureSpace | EmbeddingSpace, train: Examples) -> RatingModel:
         # Declaring the classes gives five probabilities even if the rows lack a rating.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(RATINGS)}}
         label = F.expr("double(overall - 1)").alias("label", metadata=classes)
@@ -91,15 +101,7 @@ class RatingModel:
 
     def scores(self, rows: DataFrame) -> DataFrame:
         """Predictions for labelled rows in the form that the evaluation operators read."""
-        probs = ", ".join(f"named_struct('rating', {r}, 'prob', p{r})" for r in RATINGS)
-        return self.predict(rows).selectExpr(
-            "example_id score_id",
-            f"'{self.recipe.kind}' model_name",
-            "example_id",
-            "overall",
-            "predicted",
-            f"array({probs}) probs",
-        )
+        return as_scores(self.predict(rows), self.recipe.kind)
 
     def f1_macro(self, rows: DataFrame) -> float | None:
         """The macro F1 on labelled rows, or None if there are none."""

@@ -3,18 +3,17 @@
 MLlib's solver reads the data once per Lanczos vector, hundreds of times in all. Block Krylov
 iteration (Musco and Musco, 2015) multiplies a whole block of vectors per pass and needs only a
 handful. Nothing larger than vocabulary size times block width leaves the tasks.
-
-The task functions are closures over numpy arrays, so executors don't need this package.
 """
 
 from __future__ import annotations
 
-import logging
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import once
 from starsift.schema import SEED
 
-log = logging.getLogger(__name__)
+# The task functions travel with the job, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPONENTS = 20
 TOP_TERMS = 10
 
 _OVERSAMPLING = 80
-_MAX_PASSES = 16
+_MAX_PASSES = 64
 # The iteration ends when a pass moves no singular value by more than this share.
 _TOLERANCE = 5e-3
 _NEGLIGIBLE = 1e-12
@@ -37,6 +37,16 @@ _MIN_ROWS_PER_TASK = 2500
 _ROWS_PER_STEP = 64
 
 
+def _dense_steps(indices: pa.Array, values: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Sparse rows as dense matrices of a few rows each, with columns for just the terms that those use."""
+    for start in range(0, len(indices), _ROWS_PER_STEP):
+        some = slice(start, start + _ROWS_PER_STEP)
+        terms, columns = np.unique(indices[some].flatten().to_numpy(), return_inverse=True)
+        dense = np.zeros((len(indices[some]), len(terms)))
+        dense[indices[some].value_parent_indices().to_numpy(), columns] = values[some].flatten().to_numpy()
+        yield some, terms, dense
+
+
 @dataclass(frozen=True, eq=False)
 class Components:
     """Singular values, descending, and one orthonormal column of ``loadings`` for each."""
@@ -54,12 +64,10 @@ class Components:
 
         @F.arrow_udf("array<double>")
         def coordinates(indices: pa.Array, values: pa.Array) -> pa.Array:
-            ends = np.cumsum(indices.value_lengths().to_numpy())
-            terms, weights = indices.flatten().to_numpy(), values.flatten().to_numpy()
-            projected = np.empty((len(ends), width))
-            for row, (start, end) in enumerate(zip([0, *ends], ends)):
-                projected[row] = weights[start:end] @ loadings[terms[start:end]]
-            offsets = np.arange(len(ends) + 1, dtype=np.int32) * width
+            projected = np.zeros((len(indices), width))
+            for some, terms, dense in _dense_steps(indices, values):
+                projected[some] = dense @ loadings[terms]
+            offsets = np.arange(len(indices) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, projected.ravel())
 
         unpacked = rows.select("*", once(F.unwrap_udt(vectors)).alias("_sparse"))
@@ -84,17 +92,11 @@ class Components:
 
 def _gram_product(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
     """``A.T @ A @ block`` for the matrix ``A`` of sparse rows, in one pass."""
-    step = _ROWS_PER_STEP
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(block.shape)
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                indices, values = batch.slice(start, step).columns
-                rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-                terms, columns = np.unique(indices.flatten().to_numpy(), return_inverse=True)
-                dense = np.zeros((len(indices), len(terms)))
-                dense[rows, columns] = values.flatten().to_numpy()
+            for _, terms, dense in _dense_steps(*batch.columns):
                 total[terms] += dense.T @ (dense @ block[terms])
         numbers = pa.array(range(block.shape[1]), pa.int32())
         yield pa.record_batch([numbers, pa.array(list(total.T))], ["number", "entries"])
@@ -153,7 +155,7 @@ def fit_components(rows: DataFrame, vectors: str, size: int, k: int = COMPONENTS
             if len(previous) == len(squares) and np.all(np.sqrt(previous / squares) > 1 - _TOLERANCE):
                 break
         else:
-            log.warning("The singular values were still moving after %d passes.", _MAX_PASSES)
+            raise ArithmeticError(f"The singular values were still moving after {_MAX_PASSES} passes.")
     finally:
         matrix.unpersist()
     loadings = basis @ rotation

@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from starsift.bounded import broadcast_if_small
 from starsift.operators.ordering import top_per_group
 from starsift.runtime import checkpoint
+from starsift.schema import RATINGS
 
 ERROR_EXAMPLES = 200
 
 
+def as_scores(predictions: DataFrame, model_name: str) -> DataFrame:
+    """Examples with ``predicted`` and ``p1`` to ``p5`` as the rows that this module and the curves read."""
+    probs = ", ".join(f"named_struct('rating', {r}, 'prob', p{r})" for r in RATINGS)
+    named = predictions.withColumn("model_name", F.lit(model_name))
+    return named.selectExpr(
+        "example_id score_id", "model_name", "example_id", "overall", "predicted", f"array({probs}) probs"
+    )
+
+
 def countable(scores: DataFrame) -> DataFrame:
     return scores.where("overall IS NOT NULL AND predicted IS NOT NULL")
 

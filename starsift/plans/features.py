@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starsift.bounded import small_frame
 from starsift.functions import text
 from starsift.ml.features import FeatureLearner, FeatureSettings
-from starsift.ml.svd import COMPONENTS
+from starsift.ml.svd import COMPONENTS, fit_components
 from starsift.operators import terms
 from starsift.operators.statistics import Scaler
+from starsift.runtime import checkpoint
 from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.tables import load
 
@@ -112,6 +113,8 @@ def svd_component_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def svd_project_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's coordinates on those components."""
     rows, learner = _rows_and_learner(spark, data_dir)
-    projected = learner.components(_REDUCED).project(learner.with_tfidf(rows, _REDUCED), "tfidf")
+    vectors = checkpoint(learner.with_tfidf(rows, _REDUCED).select("example_id", "split", "tfidf"))
+    components = fit_components(vectors.where("split = 'train'"), "tfidf", len(learner.vocabulary(_REDUCED)))
+    projected = components.project(vectors, "tfidf")
     has_terms = F.size(F.unwrap_udt("tfidf")["indices"]) > 0
     return projected.select("example_id", "split", has_terms.alias("has_terms"), "coordinates")

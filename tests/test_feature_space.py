@@ -7,7 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql.types import StructType
 
+from starsift.ml import svd
 from starsift.ml.features import FeatureLearner, FeatureSettings, FeatureSpace
 from starsift.plans import features
 from starsift.sources.tables import load
@@ -77,6 +80,23 @@ def test_a_matrix_of_low_rank_has_fewer_components(spark):
     assert components.loadings.T @ components.loadings == pytest.approx(np.eye(3), abs=1e-9)
 
 
+def test_components_that_do_not_converge_are_an_error(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(svd, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        features.svd_component_terms(spark, tiny_dir)
+
+
+@pytest.mark.parametrize(("n_rows", "n_components"), [(1, 3), (150, 3), (150, 0), (0, 3)])
+def test_projection_equals_the_dense_product(spark, n_rows, n_components):
+    rng = np.random.default_rng(0)
+    matrix, loadings = rng.random((n_rows, 9)) * (rng.random((n_rows, 9)) < 0.2), rng.random((9, n_components))
+    matrix[64:128] = 0
+    vectors = [(SparseVector(9, {i: x for i, x in enumerate(row) if x}),) for row in matrix]
+    rows = spark.createDataFrame(vectors, StructType().add("v", VectorUDT())).coalesce(1)
+    found = [row.coordinates for row in svd.Components(np.ones(n_components), loadings).project(rows, "v").collect()]
+    assert np.allclose(np.reshape(found, (n_rows, n_components)), matrix @ loadings)
+
+
 @pytest.mark.parametrize("reduced", [None, 20])
 def test_all_forms_of_a_vector_agree_and_survive_storage(spark, awkward_dir, reduced):
     rows = load(spark, awkward_dir, "split_rows")

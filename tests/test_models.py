@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 
 from starsift.ml.classifiers import CLASSIFIERS, BoostedTrees, Forest, Logistic, Perceptron
+from starsift.ml.cross_validation import CrossValidation
 from starsift.ml.examples import held, labelled
 from starsift.ml.features import FeatureLearner, FeatureSettings
 from starsift.ml.model import RatingModel, Recipe
-from starsift.ml.search import SearchPlan, best_trial, propose, search
+from starsift.ml.search import Score, SearchPlan, best_trial, propose, search
 from starsift.plans import features, models
 from starsift.schema import NUMERIC_FEATURES, RATINGS
 from starsift.sources.tables import load
-from tests.support import assert_same_table, by, macro_f1, read_rows
+from tests.support import assert_same_table, by, frame, macro_f1, read_rows
 
 
 @pytest.mark.parametrize(
@@ -38,12 +39,12 @@ def test_held_out_accuracy(spark, data_dir, query, least_f1):
 
 @pytest.mark.parametrize("c", [0.0003, 0.015, 1.0])
 def test_the_logistic_fit_comes_close_to_the_optimum_under_any_penalty(spark, data_dir, c):
-    recipe = Recipe(Logistic(c=c), FeatureSettings(tfidf_max_features=2000, text_weight=0.4, numeric_weight=2.0))
+    recipe = Recipe(Logistic(c=c, penalty="l2"), FeatureSettings(tfidf_max_features=2000, text_weight=0.4, numeric_weight=2.0))
     with held(labelled(load(spark, data_dir, "split_rows").where("split = 'train'"))) as train:
         model = RatingModel.fit(recipe, train, FeatureLearner(train.rows, []))
         rows = model.space.transform(train.rows).collect()
     x, y = np.array([[*row.features.toArray(), 1] for row in rows]), np.eye(5)[[row.overall - 1 for row in rows]]
-    penalty = np.array([1 / c] * model.space.dim + [0])[:, None]
+    penalty = x.var(axis=0, ddof=1)[:, None] / c
 
     def loss_and_gradient(w):
         p = np.exp(x @ w) / np.exp(x @ w).sum(axis=1, keepdims=True)
@@ -51,7 +52,7 @@ def test_the_logistic_fit_comes_close_to_the_optimum_under_any_penalty(spark, da
 
     [fitted] = model.stages.stages
     found = best = ahead = np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
-    step = np.linalg.inv(x.T @ x / 2 + np.diag(penalty[:, 0]))
+    step = np.linalg.inv(x.T @ x / 2 + np.diag(penalty[:, 0] + 1e-9))
     for i in range(150):
         previous, best = best, ahead - step @ loss_and_gradient(ahead)[1]
         ahead = best + i / (i + 3) * (best - previous)
@@ -101,6 +102,43 @@ def test_cross_validation(spark, data_dir):
     assert 0.5 < folds[0].mean_f1_macro < 0.85
 
 
+def test_a_held_fold_shapes_nothing_and_is_what_is_scored(spark):
+    own_words = [a + b + "x" for a in "abcdef" for b in "abcde"]
+    rows = [
+        {"example_id": i, "overall": 1 + i % 2, "review_text": f"{word} {'bad' if i % 2 or i % 10 == 0 else 'good'}"}
+        for i, word in enumerate(own_words)
+    ]
+    recipe, folds = Recipe(Logistic(c=1.0)), CrossValidation(labelled(frame(spark, "split_rows", rows)), [], 2)
+    expected = []
+    for fold in range(2):
+        model = folds.fit_without(recipe, fold)
+        held_out = model.predict(folds.held_out(fold)).collect()
+        assert set(own_words) - set(model.space.vocabulary.terms) == {own_words[row.example_id] for row in held_out}
+        expected.append(macro_f1([(row.overall, row.predicted) for row in held_out]))
+    assert Score.over(folds.score(recipe)) == (pytest.approx(np.mean(expected)), [15, 15], pytest.approx(expected))
+
+
+def test_l2_trials_use_every_term_and_only_a_cut_off_fit_warns(spark, data_dir, caplog):
+    with held(labelled(load(spark, data_dir, "split_rows").where("split = 'train'"))) as train:
+        learner = FeatureLearner(train.rows, [])
+        for recipe in (propose("logreg", 1), propose("logreg", 3)):
+            importances = recipe.classifier.importances(RatingModel.fit(recipe, train, learner).stages)
+            assert importances[: recipe.features.tfidf_max_features].all()
+        assert "without converging" not in caplog.text
+        RatingModel.fit(Recipe(Logistic(max_iter=2)), train, learner)
+    assert "without converging" in caplog.text
+
+
+def test_a_forest_keeps_its_row_bound_and_ignores_the_layout(spark, tiny_dir):
+    rows, forests = labelled(load(spark, tiny_dir, "split_rows")), []
+    recipe, learner = Recipe(Forest(n_estimators=3, max_rows=40)), FeatureLearner(rows, [])
+    for layout in (rows, rows.repartition(3)):
+        with held(layout) as train:
+            forests.extend(RatingModel.fit(recipe, train, learner).stages.stages)
+    assert forests[0].featureImportances == forests[1].featureImportances
+    assert forests[0].summary.predictions.count() == 40
+
+
 def test_the_forest_finds_words_with_polarity(spark, data_dir):
     top = models.forest_feature_importances(spark, data_dir).collect()
     assert [row.place for row in top] == list(range(1, 51)) and top[0].text_dim == 5000
@@ -116,20 +154,24 @@ def test_proposals_differ_repeat_and_survive_storage(kind):
     assert all(Recipe.of(kind, recipe.params()).params() == recipe.params() for recipe in recipes)
 
 
-def test_a_long_search_reaches_the_whole_ranges():
-    forests = [propose("rf", number).classifier for number in range(200)]
+def test_early_trials_reach_the_whole_ranges():
+    assert {propose("mlp", 1, seed).classifier.hidden for seed in range(99)} == {64, 128, 192, 256}
+    assert {propose("mlp", 2, seed).features.svd_components for seed in range(99)} == {20, 40, 60, 80, 100}
+    assert [propose("logreg", number).classifier.penalty for number in range(3)] == ["l1", "l2", "l1"]
+    assert all(propose(kind, 1).features.svd_components is None for kind in ("rf", "mlp"))
+    forests = [propose("rf", 1, seed).classifier for seed in range(200)]
     assert {forest.n_estimators for forest in forests} == {100, 150, 200, 250, 300}
     assert {forest.max_depth for forest in forests} == set(range(6, 19, 2))
     with pytest.raises(ValueError, match="Unknown model kind"):
         propose("svm", 0)
 
 
-def test_a_search_resumes_retries_failures_and_keeps_its_budget(spark, tmp_path):
+def test_a_search_resumes_retries_failures_and_keeps_its_budget(spark, tmp_path, caplog):
     plan, scored = SearchPlan(kinds=("logreg", "rf"), trials_per_kind=2), []
 
     def score(recipe):
         scored.append(recipe.kind)
-        return 0.5
+        return Score(0.5)
 
     def fail_forests(recipe):
         if recipe.kind == "rf":
@@ -137,6 +179,7 @@ def test_a_search_resumes_retries_failures_and_keeps_its_budget(spark, tmp_path)
         return score(recipe)
 
     assert search(spark, str(tmp_path), score, replace(plan, budget_sec=0)) == []
+    assert caplog.text.count("is skipped") == 4 and caplog.text.count("out of the running") == 2
     with pytest.raises(InterruptedError):
         search(spark, str(tmp_path), fail_forests, plan)
     assert scored
