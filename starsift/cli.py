@@ -10,10 +10,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from starsift.jobs import drift, encode, evaluate, history, ingest, prepare, reports, score, train, validate
+from starsift.jobs import drift, encode, evaluate, history, ingest, prepare, reports, retest, score, train, validate
 from starsift.jobs.workflow import STAGES, Flags, StageResult, Workflow
 from starsift.ml.classifiers import CLASSIFIERS
 from starsift.ml.search import SearchPlan
+from starsift.operators.validation import PREPARED_RULES
 from starsift.runtime import build_session
 from starsift.schema import TABLE_SCHEMAS
 from starsift.sources.splits import read_splits
@@ -29,6 +30,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "class-limit": {"type": int, "help": "the most reviews to keep per rating"},
     "keyword": {"help": "the word that keyword_freq counts; the same for preparing and for scoring"},
     "report": {"help": "a JSON file to write all findings to"},
+    "prepared": {
+        "action": "store_const",
+        "dest": "rules",
+        "const": PREPARED_RULES,
+        "help": "also allow and check the words, vectors and ratios of prepared splits",
+    },
     "new-data": {"help": "a table to compare with train in place of the test split"},
     "threshold": {"type": float, "help": "the stability index above which a feature has drifted"},
     "ignore": {"help": "features to leave out, separated by commas"},
@@ -45,6 +52,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "superseded": {"action": "store_true", "help": "list the folders that are no longer needed"},
     "every": {"help": "keep running at this interval, such as '1 minute', rather than catching up once"},
     "files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "state-partitions": {"type": int, "help": "the tasks that share the state; fixed by the first start"},
     "horizon": {"help": "forget state, and drop calls, older than this, such as '3 hours'"},
 }
 _PACE = "every files-per-batch"
@@ -89,8 +97,9 @@ def _stream(build: Callable[..., LiveTable], table: str, **loaders: Callable[...
 
     def run(spark: SparkSession, source: str, folder: str, every: str | None = None, **rest: Any) -> None:
         stream = read_stream(spark, source, TABLE_SCHEMAS[table], rest.pop("files_per_batch", None))
+        state_partitions = rest.pop("state_partitions", None)
         arguments = {name: load(spark, **rest) for name, load in loaders.items()} or rest
-        build(stream, folder=folder, **arguments).start(every).awaitTermination()
+        build(stream, folder=folder, **arguments).run(every, state_partitions)
 
     run.__doc__ = build.__doc__
     return run
@@ -118,14 +127,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("ingest", ingest.ingest_reviews, "export table", "force")
     add("prepare", prepare.prepare_splits, "reviews lexicon dataset", "class-limit keyword force")
-    add("validate", validate.validate_dataset, "dataset", "report", ok=lambda verdict: verdict.all_valid)
+    add("validate", validate.validate_dataset, "dataset", "report prepared", ok=lambda verdict: verdict.all_valid)
     add("profile", reports.report_profile, "dataset output")
     add("inject", drift.inject_drift, "dataset", ok=lambda injection: injection.status != "error")
     add("drift", drift.monitor_drift, "dataset baseline output", "new-data threshold ignore histograms open-ended")
     add("encode", encode.encode_dataset, "dataset model tokenizer output")
+    add("search", train.search_by_folds, "dataset stop_words output", f"vectors {_SEARCH}")
     add("train", train.train_and_publish, "dataset stop_words output", f"force vectors {_SEARCH}")
     add("retrain", train.retrain_if_drifted, "dataset stop_words output drift_output", f"new-data threshold {_SEARCH}")
     add("evaluate", evaluate.evaluate_models, "scores output", "examples")
+    add("retest", retest.retest_model, "dataset model output")
     add("errors", reports.report_errors, "scores examples output")
     add("top-trials", reports.report_top_trials, "search_trials output")
     add("top-weights", reports.report_top_weights, "model_weights output")
@@ -144,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         "stream-alerts": service.alerts,
         "stream-labels": service.label_distribution,
     }.items():
-        add(name, _stream(build, "api_calls"), "source folder", f"{_PACE} horizon")
+        add(name, _stream(build, "api_calls"), "source folder", f"{_PACE} horizon state-partitions")
     answers = _stream(scoring.answers, "score_requests", scorer=score.Scorer.load)
     add("stream-answers", answers, "source model lexicon folder", f"{_PACE} keyword")
     add("stream-tasks", _stream(task_states, "task_events"), "source folder", _PACE)

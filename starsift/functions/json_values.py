@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,30 @@ def json_fields(text: Column, *names: str) -> Column:
     return let(F.from_json(sealed, schema, _STRICT), between_seals)
 
 
+def json_leaves(text: Column, **paths: str) -> Column:
+    """The values at dotted paths as a struct of variants; null unless the text is one JSON object.
+
+    A variant cannot hold an object that repeats a key, although JSON allows it. Such a text is
+    read again leaf by leaf, so that a repeat spoils nothing but a wanted value that contains it.
+    """
+
+    def from_fields(fields: Column, path: str) -> Column:
+        top, _, rest = path.partition(".")
+        return F.try_variant_get(fields[top], f"$.{rest}", "variant") if rest else fields[top]
+
+    def alone(path: str) -> Column:
+        keys = path.split(".")
+        schema = reduce(lambda inner, key: f"struct<{quoted(key)}: {inner}>", reversed(keys), "variant")
+        return reduce(getitem, keys, F.from_json(text, schema, _STRICT))
+
+    def leaves(fields: Column) -> Column:
+        together = F.struct(*(from_fields(fields, path).alias(name) for name, path in paths.items()))
+        apart = F.struct(*(alone(path).alias(name) for name, path in paths.items()))
+        return F.when(fields.isNotNull(), together).when(json_fields(text).isNotNull(), apart)
+
+    return let(json_fields(text, *dict.fromkeys(path.partition(".")[0] for path in paths.values())), leaves)
+
+
 def _has_type(value: Column, *types: str) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*types)
 

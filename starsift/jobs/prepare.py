@@ -14,6 +14,7 @@ from starsift.operators import reviews as review_ops
 from starsift.operators.sampling import draw_per_class, random_split
 from starsift.operators.sentiment import Lexicon, with_sentiment_classes
 from starsift.operators.terms import MIN_WORD_COUNT, Vocabulary, word_vocabulary
+from starsift.operators.validation import PREPARED_RULES
 from starsift.runtime import checkpoint
 from starsift.schema import SEED, SPLITS
 from starsift.sources.splits import split_paths, write_splits
@@ -69,7 +70,7 @@ def prepare_splits(
 
     write_splits(_with_learned_features(rows.drop("draw_no", "class_size")), dataset)
 
-    verdict = validate_dataset(spark, dataset) if validate else None
+    verdict = validate_dataset(spark, dataset, rules=PREPARED_RULES) if validate else None
     if verdict and not verdict.all_valid:
         log.warning("The written splits have errors: %s", verdict.errors)
     return Preparation(n_usable, sum(sizes), split_sizes, verdict)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,27 @@ from starsift.operators.linear_model import LinearModel
 from starsift.operators.requests import TEXT_ID
 from starsift.operators.reviews import HISTORY_FEATURES, with_clean_text, with_text_features
 from starsift.operators.sentiment import Lexicon
-from starsift.runtime import run_together
+from starsift.runtime import checkpoint, run_together
 from starsift.schema import PROBABILITY_COLUMNS, TABLE_SCHEMAS
 from starsift.sources import files
 from starsift.sources.store import Store
 from starsift.sources.tables import read_reviews, read_table, spread
 
+_VERDICT = ("endpoint", "verdict", "n_texts")
+
+
+def load_model(spark: SparkSession, model: str) -> LinearModel | RatingModel:
+    """A model that reads texts: a table of linear weights, or the folder that the training job publishes."""
+    if not files.exists(spark, model):
+        raise FileNotFoundError(f"There is no model at {model}.")
+    published = Store(spark, model).entries().get("model")
+    if not published:
+        return LinearModel(read_table(spark, model, TABLE_SCHEMAS["model_weights"]))
+    loaded = RatingModel.load(spark, published)
+    if loaded.recipe.reads_embedding:
+        raise ValueError("An encoder head scores embeddings; encode the texts and call predict.")
+    return loaded
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -33,16 +49,7 @@ class Scorer:
 
     @classmethod
     def load(cls, spark: SparkSession, model: str, lexicon: str, keyword: str = KEYWORD) -> Scorer:
-        """``model`` is a table of linear weights or the folder that the training job publishes."""
-        if not files.exists(spark, model):
-            raise FileNotFoundError(f"There is no model at {model}.")
-        if published := Store(spark, model).entries().get("model"):
-            loaded = RatingModel.load(spark, published)
-            if loaded.recipe.reads_embedding:
-                raise ValueError("An encoder head scores embeddings; encode the texts and call predict.")
-        else:
-            loaded = LinearModel(read_table(spark, model, TABLE_SCHEMAS["model_weights"]))
-        return cls(loaded, Lexicon(read_table(spark, lexicon)), keyword)
+        return cls(load_model(spark, model), Lexicon(read_table(spark, lexicon)), keyword)
 
     def _predict(self, inputs: DataFrame, row_id: Sequence[str]) -> DataFrame:
         if isinstance(self.model, LinearModel):
@@ -57,12 +64,15 @@ class Scorer:
         scored = self._predict(without_history, ["row_id"])
         return scored.select("row_id", "predicted", "confidence", *PROBABILITY_COLUMNS)
 
+    def outcomes(self, requests: DataFrame) -> DataFrame:
+        """A row for each text of each distinct accepted request and one for each rejected, from one parse."""
+        inputs = request_ops.model_inputs(request_ops.parse_requests(requests), self.lexicon, self.keyword, _VERDICT)
+        scored = self._predict(inputs, TEXT_ID)
+        return scored.select(*TEXT_ID, "predicted", *PROBABILITY_COLUMNS, "ignored", *_VERDICT).distinct()
+
     def score_texts(self, requests: DataFrame) -> DataFrame:
         """A row for each text of each distinct accepted request, with the names it ``ignored``."""
-        parsed = request_ops.accepted(request_ops.parse_requests(requests))
-        scored = self._predict(request_ops.model_inputs(parsed, self.lexicon, self.keyword), TEXT_ID)
-        distinct = scored.select(*TEXT_ID, "predicted", *PROBABILITY_COLUMNS, "ignored").distinct()
-        return distinct.withColumn("has_warnings", F.size("ignored") > 0)
+        return _predictions(self.outcomes(requests))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One answer for each of these distinct requests; a rejected one has only its verdict."""
@@ -79,6 +89,10 @@ class Scorer:
         )
 
 
+def _predictions(outcomes: DataFrame) -> DataFrame:
+    return request_ops.accepted(outcomes).drop(*_VERDICT).withColumn("has_warnings", F.size("ignored") > 0)
+
+
 def screen_requests(spark: SparkSession, requests: str, output: str) -> DataFrame:
     """Publish the verdicts as the tables ``outcome=accepted`` and ``outcome=rejected``."""
     verdicts = request_ops.screen(_read_requests(spark, requests))
@@ -94,17 +108,13 @@ def score_requests(
 ) -> DataFrame:
     """Publish ``predictions`` and the ``rejected`` requests together; returns the predictions."""
     scorer = Scorer.load(spark, model, lexicon, keyword)
-    captured = _read_requests(spark, requests)
-    predictions = scorer.score_texts(captured)
+    outcomes = checkpoint(scorer.outcomes(_read_requests(spark, requests)))
+    predictions = _predictions(outcomes)
+    rejected = outcomes.where("verdict != 'accepted'").select("request_id", *_VERDICT)
     store = Store(spark, output)
-
     with store.publish() as folder:
-
-        def write_rejected() -> None:
-            rejected = request_ops.screen(captured).where("verdict != 'accepted'")
-            rejected.write.parquet(f"{folder}/rejected")
-
-        run_together(spark, [lambda: predictions.write.parquet(f"{folder}/predictions"), write_rejected])
+        tables = {"predictions": predictions, "rejected": rejected}
+        run_together(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
     return store.read(predictions.schema, ["predictions"])
 
 

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.bounded import collect_settings, small_frame
+from starsift.bounded import small_frame
 from starsift.operators import validation
 from starsift.operators.validation import ERROR, REVIEW_RULES, WARNING, Finding, Rules
 from starsift.runtime import run_together
@@ -60,6 +60,17 @@ class Verdict:
                     is_valid boolean, all_valid boolean"""
         return small_frame(spark, rows, schema)
 
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """A row per finding about a split on its own, with whether that split is valid."""
+        comparisons = ("absent_column", "extra_column")
+        rows = [
+            (*found, found.dataset in self.valid_splits)
+            for found in (*self.findings, *self.notes)
+            if found.dataset in SPLITS and found.finding not in comparisons
+        ]
+        schema = f"{validation.FINDING_SCHEMA}, is_valid boolean"
+        return small_frame(spark, rows, schema).withColumnRenamed("dataset", "split")
+
     def report(self) -> dict[str, Any]:
         findings = [finding._asdict() for finding in (*self.findings, *self.notes)]
         return {"all_valid": self.all_valid, "sizes": self.sizes, "findings": findings}
@@ -108,7 +119,7 @@ def _check_rows(splits: Mapping[str, DataFrame], rules: Rules, verdict: Verdict)
     """Check splits of one schema together; if that fails, one by one to find the damaged one."""
     rows, names = tag_splits(splits), list(splits)
     quality = validation.quality_findings(rows, names, rules)
-    digests = validation.row_digests(rows, F.col("split"), ignore=_ID_COLUMNS)
+    digests = validation.row_digests(rows, F.col("split"), ignore=(*_ID_COLUMNS, *rules.derived))
     repeats = validation.duplicate_counts(digests, names)
     try:
         offences, counts = run_together(rows.sparkSession, [quality.collect, repeats.collect])
@@ -131,8 +142,9 @@ def _check_rows(splits: Mapping[str, DataFrame], rules: Rules, verdict: Verdict)
 def _share_differences(valid: Mapping[str, DataFrame]) -> list[Finding]:
     rating = "try_cast(overall AS double) overall"
     ratings = tag_splits({name: rows.selectExpr(rating) for name, rows in valid.items()})
+    # A flagged rating has over a tenth of one of two splits, so there are under twenty per split.
     flagged = validation.rating_shares(ratings, list(valid)).where("flagged")
     return sorted(
         Finding(CONSISTENCY, "overall", f"share_of_{row['overall']:g}_in_{row['split']}", WARNING, row["n"])
-        for row in collect_settings(flagged, "The ratings with unequal shares")
+        for row in flagged.collect()
     )

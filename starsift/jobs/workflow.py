@@ -26,6 +26,7 @@ from starsift.jobs.validate import validate_dataset
 from starsift.ml.search import SearchPlan
 from starsift.operators.reviews import CLASS_LIMIT
 from starsift.operators.tasks import as_states
+from starsift.operators.validation import PREPARED_RULES
 from starsift.schema import TABLE_SCHEMAS
 from starsift.sources.store import Store
 
@@ -126,7 +127,7 @@ class Workflow:
 
     def _validate(self, flags: Flags) -> bool:
         if flags.validate:
-            verdict = validate_dataset(self.spark, self.path("splits"), self.path("validation.json"))
+            verdict = validate_dataset(self.spark, self.path("splits"), self.path("validation.json"), PREPARED_RULES)
             if not verdict.all_valid:
                 raise StageFailed(f"The splits have errors: {verdict.errors}")
         return flags.validate

@@ -72,8 +72,17 @@ class Bins:
         return cls.at({name: [q.quantile for q in found if q.feature_no == i] for i, name in enumerate(features)})
 
     def open_ended(self) -> Bins:
-        """These bins with the outer two reaching to infinity, so that no value is dropped."""
-        return Bins({name: [-math.inf, *cuts[1:-1], math.inf] for name, cuts in self.cuts.items()})
+        """These bins with the outer two reaching to infinity, so that no value is dropped.
+
+        A feature with too few cuts for that gets a bin below, one over and one above their range.
+        """
+
+        def inner(cuts: Sequence[float]) -> Sequence[float]:
+            if len(cuts) in (1, 2):
+                return [cuts[0], math.nextafter(cuts[-1] + 2 * _ON_CUT, math.inf)]
+            return cuts[1:-1]
+
+        return Bins({name: [-math.inf, *inner(cuts), math.inf] for name, cuts in self.cuts.items()})
 
     def frame(self, spark: SparkSession) -> DataFrame:
         rows = [(number, name, cuts) for number, (name, cuts) in enumerate(self.cuts.items())]

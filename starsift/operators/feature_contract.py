@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.bounded import collect_settings
 from starsift.functions.expressions import constant, double_sql, quoted
-from starsift.functions.json_values import json_fields, json_strings
+from starsift.functions.json_values import json_fields, json_leaves, json_strings
 from starsift.operators.requests import accepted, parse_requests
 from starsift.operators.statistics import present_features
 
@@ -102,10 +102,10 @@ def describe_contracts(runs: DataFrame) -> DataFrame:
     """
     baseline = F.col("baseline_json")
     baseline_keys = F.when(json_fields(baseline).isNotNull(), F.json_object_keys(baseline))
-    model_input = json_fields(F.col("schema_json"), "input")["input"]
+    listed = json_leaves(F.col("schema_json"), names="input.numeric_features")["names"]
     read = runs.select(
         "run_id",
-        json_strings(F.try_variant_get(model_input, "$.numeric_features", "variant")).alias("listed"),
+        json_strings(listed).alias("listed"),
         F.coalesce(F.array_distinct(baseline_keys), F.array()).alias("baseline_features"),
     )
     source = """CASE WHEN size(listed) > 0 THEN 'schema'

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import double_sql, finite_sql
+from starsift.operators.importances import weight_importances
 from starsift.operators.joins import MAX_INLINE_WORDS, WordTable
 from starsift.schema import NUMERIC_FEATURES, RATINGS
 
-# Keeps the scores finite when a caller sends a number such as 1e999.
-_LARGEST_INPUT = double_sql(1e150)
+_LARGEST = double_sql(sys.float_info.max)
+# Scores that overflow are worked out at this fraction of their size.
+_SHRINK = double_sql(2.0**-600)
 
 
 def _each_rating(template: str) -> str:
@@ -44,20 +48,30 @@ def _input_sql(numeric: Row, available: Sequence[str]) -> str:
     if numeric.name is None:
         return "1D"
     value = numeric.name if numeric.name in available else "0D"
-    standardised = f"({value} - {double_sql(numeric.mean)}) / {double_sql(numeric.scale)}"
-    return f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, {standardised}))"
+    return f"({value} - {double_sql(numeric.mean)}) / {double_sql(numeric.scale)}"
+
+
+def _overflowed_scores_sql(numeric: Sequence[Row], text_scores: str) -> str:
+    """SQL for each score's distance from the best, where the scores themselves exceed a double.
+
+    An infinite input, such as a caller's 1e999, counts as the largest finite one.
+    """
+    weights = ", ".join(f"array({', '.join(map(double_sql, row.w))})" for row in numeric) or "array(0D)"
+    products = f"zip_with(_x, array({weights}), (x, w) -> greatest(-{_LARGEST}, least({_LARGEST}, x)) * {_SHRINK} * w[r])"
+    shrunk = f"transform({text_scores}, (text, r) -> aggregate({products}, text * {_SHRINK}, (a, b) -> a + b))"
+    return f"transform(array({shrunk}), scores -> transform(scores, score -> (score - array_max(scores)) / {_SHRINK}))[0]"
 
 
 def _length_sql(uses: str) -> str:
-    """SQL for the Euclidean length of the term inputs, from an ``(id, idf)`` per use of a term.
+    """SQL for the Euclidean length of the term inputs, from the sorted ``(id, idf)`` of each use of a term.
 
-    Sorted, a term's uses are neighbours. Each raises the term's input x by idf, and so the sum
+    A term's uses are neighbours. Each raises the term's input x by idf, and so the sum
     of the squared inputs by (x + idf)^2 - x^2.
     """
     x = "if(s.id = use.id, s.x, 0D)"
     start = "struct(0L AS id, 0D AS x, 0D AS squares)"
     step = f"struct(use.id, {x} + use.idf AS x, s.squares + use.idf * (2 * {x} + use.idf) AS squares)"
-    return f"sqrt(aggregate(sort_array({uses}), {start}, (s, use) -> {step}).squares)"
+    return f"sqrt(aggregate({uses}, {start}, (s, use) -> {step}).squares)"
 
 
 class LinearModel:
@@ -71,9 +85,23 @@ class LinearModel:
     def __init__(self, weights: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         numbers = ["idf", "mean", "std", *(f"w{rating}" for rating in RATINGS)]
         usable = weights.where(" AND ".join(f"{finite_sql(name)} IS NOT NULL" for name in numbers))
-        per_use = f"struct(struct(xxhash64(feature) AS id, idf) AS term, {_each_rating('idf * w{r} AS w{r}')})"
+        per_use = f"struct(xxhash64(feature) AS id, idf, {_each_rating('idf * w{r} AS w{r}')})"
         self._terms = WordTable(usable.where("kind = 'term'").selectExpr("feature", per_use), max_inline_words)
         self._numeric = _numeric_inputs(usable)
+        self._weights = usable
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """``(feature, kind, importance)`` for every term and numeric input."""
+        return weight_importances(self._weights)
+
+    def describe(self) -> dict[str, Any]:
+        """What goes in and what comes out."""
+        used = {numeric.name for numeric in self._numeric}
+        inputs = {
+            "text": {"text_column": "review_text", "text_dim": self._weights.where("kind = 'term'").count()},
+            "numeric_features": [name for name in NUMERIC_FEATURES if name in used],
+        }
+        return {"input": inputs, "output": {"target_dtype": "int", "classes": RATINGS}}
 
     def predict(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add ``predicted``, ``confidence`` and ``p1`` to ``p5`` to rows with cleaned ``words``.
@@ -102,9 +130,13 @@ class LinearModel:
             + "".join(f" + _x[{i}] * {double_sql(numeric.w[r])}" for i, numeric in enumerate(self._numeric))
             for r in range(len(RATINGS))
         )
+        overflowed = _overflowed_scores_sql(self._numeric, "transform(_sums, s -> coalesce(try_divide(s, _length), 0D))")
+        in_range = f"array_max(_scores) <= {_LARGEST} AND array_min(_scores) >= -{_LARGEST}"
+        # Summing in the order of the terms gives equal inputs equal scores, whatever the word order.
         return (
             self._terms.look_up(rows, "words", "_uses", row_id)
-            .withColumn("_uses", F.array_compact("_uses"))
-            .selectExpr("*", f"{_length_sql('_uses.term')} _length", f"array({term_sums}) _sums", f"array({inputs}) _x")
+            .withColumn("_uses", F.sort_array(F.array_compact("_uses")))
+            .selectExpr("*", f"{_length_sql('_uses')} _length", f"array({term_sums}) _sums", f"array({inputs}) _x")
             .selectExpr("*", f"array({scores}) _scores")
+            .withColumn("_scores", F.expr(f"if({in_range}, _scores, {overflowed})"))
         )

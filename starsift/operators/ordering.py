@@ -58,7 +58,7 @@ def running_sums(
     so_far = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col(f"{name}_before") + F.sum(v).over(so_far) for name, v in amounts.items()}
     return (
-        sliced.join(slice_offsets(sliced, keys, amounts), [*keys, SLICE])
+        sliced.join(broadcast_if_small(slice_offsets(sliced, keys, amounts)), [*keys, SLICE])
         .withColumns(sums)
         .drop(*(f"{name}_{part}" for name in amounts for part in ("before", "here")))
     )
@@ -75,7 +75,7 @@ def max_before(
     )
     earlier_rows = within_slice(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     best = F.greatest(F.col(name), F.max(value).over(earlier_rows))
-    return sliced.join(carried, [*keys, SLICE]).withColumn(name, best)
+    return sliced.join(broadcast_if_small(carried), [*keys, SLICE]).withColumn(name, best)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str) -> DataFrame:

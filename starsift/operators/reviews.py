@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starsift.bounded import MAX_SMALL_BYTES
 from starsift.functions import text
 from starsift.operators.joins import salted_left_join
 from starsift.runtime import checkpoint
@@ -21,6 +22,8 @@ TEXT_FEATURES = (
 )
 HISTORY_FEATURES = ("user_avg_len", "user_review_count", "item_avg_len", "item_review_count")
 
+_LOOKUP_ROW_BYTES = 40
+
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that have a rating and some text left after cleaning."""
@@ -82,11 +85,14 @@ def entity_stats(reviews: DataFrame) -> DataFrame:
     return _by_entity(reviews).agg(F.expr("count(*) review_count"), F.expr("avg(text_len) avg_len"))
 
 
-def with_history_features(reviews: DataFrame, is_train: Column) -> DataFrame:
+def with_history_features(
+    reviews: DataFrame, is_train: Column, max_broadcast_bytes: int = MAX_SMALL_BYTES
+) -> DataFrame:
     """Add each reviewer's and item's mean ``text_len`` and review count over the training rows.
 
     Held-out rows receive the values but don't contribute. Ids that are null or have no training
-    rows get nulls. ``reviews`` is read twice, so it should be stored or checkpointed.
+    rows get nulls. ``reviews`` is read twice, so it should be stored or checkpointed. A lookup
+    that measures small is broadcast, so that the texts stay where they are.
     """
     history = checkpoint(
         _by_entity(reviews).agg(
@@ -95,10 +101,14 @@ def with_history_features(reviews: DataFrame, is_train: Column) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
+    lookup_bytes = dict(history.groupBy("entity").agg(F.sum(F.octet_length("entity_id") + _LOOKUP_ROW_BYTES)).collect())
     enriched = reviews
     for entity, key, prefix in (("reviewer", "reviewer_id", "user"), ("item", "asin", "item")):
         lookup = history.where(F.col("entity") == entity).selectExpr(
             f"entity_id {key}", f"avg_len {prefix}_avg_len", f"review_count {prefix}_review_count", "n_rows"
         )
-        enriched = salted_left_join(enriched, lookup, key, "n_rows", ["row_id"])
+        if lookup_bytes.get(entity, 0) <= max_broadcast_bytes:
+            enriched = enriched.join(F.broadcast(lookup.drop("n_rows")), key, "left")
+        else:
+            enriched = salted_left_join(enriched, lookup, key, "n_rows", ["row_id"])
     return enriched.select(*reviews.columns, *HISTORY_FEATURES)

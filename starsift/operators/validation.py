@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +23,17 @@ _NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 
 @dataclass(frozen=True)
 class Rules:
-    """What a dataset should look like. A rule about an absent optional column is passed over."""
+    """What a dataset should look like. A rule about an absent optional column is passed over.
+
+    The ``derived`` columns follow from the others, so they are not read to find repeated rows.
+    """
 
     required: Sequence[str]
     optional: Sequence[str]
     types: Mapping[str, Sequence[str]]
     ranges: Mapping[str, tuple[float, float]]
     text_lengths: Mapping[str, tuple[int, int]]
+    derived: Sequence[str] = ()
 
 
 # The declared columns, types, value ranges and text lengths of a review dataset.
@@ -61,6 +65,17 @@ REVIEW_RULES = Rules(
     text_lengths={"review_text": (1, 100_000)},
 )
 
+# What prepared splits may hold besides: the id, the text's words and vectors, and ratios from 0 to 1.
+_TEXT_FORMS = ("words", "term_counts", "tfidf")
+_RATIOS = ("has_punctuation", "upper_ratio", "digit_ratio")
+PREPARED_RULES = replace(
+    REVIEW_RULES,
+    optional=(*REVIEW_RULES.optional, "row_id", *_TEXT_FORMS, *_RATIOS),
+    types={**REVIEW_RULES.types, **dict.fromkeys(_RATIOS, ("double", "int"))},
+    ranges={**REVIEW_RULES.ranges, **dict.fromkeys(_RATIOS, (0, 1))},
+    derived=_TEXT_FORMS,
+)
+
 
 class Finding(NamedTuple):
     dataset: str

@@ -32,7 +32,7 @@ def _index(counts: str, key: str) -> str:
         GROUP BY ALL"""
 
 
-def drift_scores(actual: str, groups: str = "SELECT 0 AS grp") -> str:
+def drift_scores(actual: str, groups: str = "SELECT 0 AS grp", bins: str = "FROM bins") -> str:
     """Defines ``drift_scores`` per group and feature for a query of ``(grp, feature, x)`` rows."""
     return f"""{TRAIN_BINS},
     actual AS ({actual}),
@@ -40,7 +40,7 @@ def drift_scores(actual: str, groups: str = "SELECT 0 AS grp") -> str:
     counts AS (
         SELECT grp, b.feature, (SELECT count(*) FROM long v WHERE split = 'train' AND {_IN_BIN}) AS e,
                (SELECT count(*) FROM actual v WHERE v.grp = w.grp AND {_IN_BIN}) AS a
-        FROM wanted w JOIN bins b USING (feature)),
+        FROM wanted w JOIN ({bins}) b USING (feature)),
     drift_scores AS (
         SELECT grp, feature, coalesce(train.n, 0) AS n_expected, coalesce(n_new, 0) AS n_actual,
                if(n_expected >= 10 AND n_actual >= 10 AND n_bins > 1, raw_psi, 0) AS psi,
@@ -99,11 +99,18 @@ DRIFT_WITH_FIXED_CUTS = f"""
           FROM lengths GROUP BY ALL)
     JOIN ({_index('counts', 'overall')}) USING (overall)"""
 
-_CLAMPED = """
-    SELECT 0 AS grp, feature, greatest(lowest, least(highest, x)) AS x
-    FROM long JOIN train USING (feature) WHERE split = 'test'"""
-
-DRIFT_WITH_OPEN_BINS = f"WITH {drift_scores(_CLAMPED)} SELECT feature, psi, drift FROM drift_scores"
+_OPEN_BINS = """
+    SELECT feature, if(bin_no = 0, '-inf'::DOUBLE, lower_cut) AS lower_cut,
+           if(is_last, 'inf'::DOUBLE, upper_cut) AS upper_cut, is_last
+    FROM bins WHERE bin_no > 0 OR NOT is_last
+    UNION ALL
+    SELECT feature, unnest(['-inf'::DOUBLE, lowest, highest + 3e-9]), unnest([lowest, highest, 'inf'::DOUBLE]),
+           unnest([false, true, true])
+    FROM train WHERE feature NOT IN (SELECT feature FROM bins WHERE bin_no > 0)"""
+
+DRIFT_WITH_OPEN_BINS = f"""
+    WITH {drift_scores("SELECT 0 AS grp, feature, x FROM long WHERE split = 'test'", bins=_OPEN_BINS)}
+    SELECT feature, psi, drift FROM drift_scores"""
 
 _BEFORE_AND_AFTER = f"""
     SELECT unnest([0, 1]) AS grp, feature, unnest([x, if({_SHIFTED} AND isfinite(raw), x * 1.5 + 10, x)]) AS x

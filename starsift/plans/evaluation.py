@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.evaluate import evaluate_models
 from starsift.jobs.reports import report_errors, report_top_weights
+from starsift.jobs.retest import retest_model
 from starsift.operators import curves, evaluation
 from starsift.runtime import scratch_dir
 from starsift.sources.tables import load, table_path
@@ -52,6 +53,12 @@ def build_evaluation_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_models(spark, table_path(data_dir, "test_scores"), scratch_dir(spark, "evaluation"))
 
 
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the saved linear model's evaluation files anew and return its test metrics."""
+    dataset, model = table_path(data_dir, "split_rows"), table_path(data_dir, "model_weights")
+    return retest_model(spark, dataset, model, scratch_dir(spark, "retest"))
+
+
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most influential features of the saved linear model, as exported to JSON."""
     return report_top_weights(spark, table_path(data_dir, "model_weights"), scratch_dir(spark, "importances"))

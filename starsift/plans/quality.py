@@ -38,7 +38,7 @@ def duplicate_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that repeat but for their running number, in the export, the scores and each split."""
     digests = []
     for name, rows in _as_stored(spark, data_dir).items():
-        dataset = F.col("split") if name == "split_rows" else F.lit(name)
+        dataset = F.when(F.col("split").isin(*SPLITS), F.col("split")) if name == "split_rows" else F.lit(name)
         digests.append(validation.row_digests(spread(rows), dataset, ignore=rows.columns[:1]))
     return validation.duplicate_counts(reduce(DataFrame.union, digests), ["reviews", "test_scores", *SPLITS])
 

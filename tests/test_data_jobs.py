@@ -16,15 +16,18 @@ from starsift.jobs.drift import inject_drift, monitor_drift, write_baseline
 from starsift.jobs.prepare import prepare_splits
 from starsift.jobs.score import Scorer, score_requests
 from starsift.jobs.validate import validate_dataset
-from starsift.operators import drift, validation
+from starsift.operators import drift, trials, validation
+from starsift.operators.feature_contract import describe_contracts
 from starsift.operators.linear_model import LinearModel
+from starsift.operators.runs import read_metadata, run_scores
 from starsift.operators.sentiment import Lexicon
 from starsift.plans import history_sql, quality, reviews, serving_sql
 from starsift.plans.serving import saved_scorer
 from starsift.sources.splits import read_splits, tag_splits, write_splits
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
-from tests.support import assert_matches_sql, by, frame, read_rows
+from tests.awkward_tables import write_empty_tables
+from tests.support import assert_matches_sql, by, frame, read_rows, write_table
 
 
 def examples(split, ratings, **columns):
@@ -54,6 +57,7 @@ def test_prepared_splits(spark, any_dir, tmp_path):
     assert Counter(row.overall for row in rows) == {c: min(n, 90) for c, n in valid.items() if n}
     assert (report.n_usable, report.n_balanced) == (sum(valid.values()), len({row.row_id for row in rows}))
     assert Counter(report.split_sizes) == Counter(report.verdict.sizes) == Counter(row.split for row in rows)
+    assert not report.verdict.notes
 
     measures = by("row_id", reviews.review_text_features(spark, any_dir))
     sentiments = by("row_id", reviews.lexicon_sentiment(spark, any_dir).drop("n_matches"))
@@ -138,6 +142,35 @@ def test_duplicates_in_nested_columns(spark):
     assert validation.duplicate_counts(validation.row_digests(rows, F.lit("t")), ["t"]).collect() == [("t", 4, 1, 1, 2)]
 
 
+def test_a_split_named_like_a_table_is_not_counted_into_it(spark, tmp_path):
+    write_empty_tables(tmp_path)
+    write_table(tmp_path, "split_rows", examples("reviews", [1, 2]) + examples("val", [1]))
+    counts = {row.dataset: row.n_rows for row in quality.duplicate_review_rows(spark, str(tmp_path)).collect()}
+    assert counts == {"reviews": 0, "test_scores": 0, "train": 0, "val": 1, "test": 0}
+
+
+def test_the_rules_for_prepared_splits(spark, tmp_path):
+    rows = spark.range(4).selectExpr(
+        "'text' review_text",
+        "5 overall",
+        "array('text') words",
+        "array(-0.1D, 1D, 1D, double('nan'))[int(id)] upper_ratio",
+        "2L digit_ratio",
+    )
+    rows.write.parquet(str(tmp_path / "train"))
+    listed = validate_dataset(spark, str(tmp_path), rules=validation.PREPARED_RULES).listing(spark)
+    assert sorted(listed.collect()) == [
+        ("test", "*", "missing_split", "error", None, False),
+        ("train", "*", "duplicate_rows", "warning", 1, True),
+        ("train", "digit_ratio", "above_max", "warning", 4, True),
+        ("train", "digit_ratio", "wrong_type", "warning", None, True),
+        ("train", "upper_ratio", "below_min", "warning", 1, True),
+        ("val", "*", "missing_split", "error", None, False),
+    ]
+    assert main(["validate", str(tmp_path), "--prepared", "--report", str(tmp_path / "report.json")]) == 1
+    assert "unexpected_column" not in (tmp_path / "report.json").read_text()
+
+
 def test_injection_replaces_only_the_test_split(spark, tmp_path):
     dataset = store_dataset(spark, tmp_path, examples("train", [1, 2]) + examples("test", [1, 2], sentiment=math.nan))
     assert inject_drift(spark, dataset, enabled=False) == ("skipped", ())
@@ -165,11 +198,20 @@ def test_only_open_bins_see_a_complete_shift(spark):
     assert (closed.drift, closed.n_outside, opened.drift) == (False, 100, True)
 
 
+@pytest.mark.parametrize("trained", ["0", "if(id = 0, 1, 0)", "1e12"])
+def test_open_bins_see_a_nearly_constant_feature_move(spark, trained):
+    def rows(value):
+        return spark.range(100).selectExpr(f"{value} text_len")
+
+    sides = {"expected": rows(trained), "same": rows(trained), "up": rows(1e15), "down": rows(-1)}
+    compared = drift.Bins.at_deciles(rows(trained), ["text_len"]).open_ended().compare(sides)
+    same, up, down = compared.selectExpr(*(drift.psi_sql(actual=side) for side in ("same", "up", "down"))).first()
+    assert same == 0 and up > 10 and down > 10
+
+
 def test_drift_monitor(spark, tmp_path):
     rows = examples("train", [1] * 50) + examples("test", [1] * 50, text_len=3.0)
     dataset, baseline, output = store_dataset(spark, tmp_path, rows), str(tmp_path / "b.json"), str(tmp_path / "out")
-    assert not monitor_drift(spark, dataset, baseline, output).scores
-
     known = ["review_text", "overall", "text_len", "word_count", "sentiment", "caps_ratio"]
     write_baseline(read_splits(spark, dataset)["train"].select(known), baseline)
     assert json.loads(Path(baseline).read_text())["text_len"]["mean"] == 24.5
@@ -180,6 +222,8 @@ def test_drift_monitor(spark, tmp_path):
     assert [read_csv(spark, written[name]).count() for name in ("drift.csv", "histograms.csv")] == [2, 120]
     with pytest.raises(FileNotFoundError):
         monitor_drift(spark, str(tmp_path / "nowhere"), baseline, output)
+    assert not monitor_drift(spark, dataset, str(tmp_path / "missing.json"), output).scores
+    assert Path(Store(spark, output).entries()["drift.json"]).read_text() == "[]"
 
 
 def test_evaluation_files(spark, awkward_dir, tmp_path):
@@ -202,6 +246,12 @@ def test_top_trials_get_a_column_per_setting(spark, awkward_dir, tmp_path):
     assert written.columns[7:] == ["LR", "`", "a.b", "lr_", "place_"] and written.count() == top.count()
 
 
+def test_even_very_many_settings_get_their_own_columns(spark):
+    params = [{"name": f"s{number}", "setting": "x"} for number in range(1001)]
+    top = trials.top_trials(frame(spark, "search_trials", [{"objective": 0.5, "params": params}]))
+    assert trials.with_setting_columns(top).columns[6:] == sorted(param["name"] for param in params)
+
+
 def test_every_request_is_either_scored_or_rejected(spark, awkward_dir, tmp_path):
     requests, model, lexicon = (table_path(awkward_dir, t) for t in ("score_requests", "model_weights", "lexicon"))
     scored = {row.request_id for row in score_requests(spark, requests, model, lexicon, str(tmp_path)).collect()}
@@ -242,3 +292,16 @@ def test_corrupt_metadata_is_counted_and_left_out(spark, tmp_path):
     assert history.append_run_metrics(runs, str(tmp_path), "first") == 2
     values = sorted(str(row.metric_value) for row in Store(spark, str(tmp_path)).read().collect())
     assert values == ["0.000000", "0.000000", "0.123457"]
+
+
+def test_a_key_repeated_in_a_nested_object_is_no_corruption(spark):
+    twice = '"note": 1, "note": 1'
+    files = {
+        f'{{"best_model": "rf", "best_val_f1_macro": 0.5, "test_metrics": {{"f1_macro": 0.8, {twice}}}}}': ("rf", 0.5, 0.8),
+        f'{{"best_model": {{{twice}}}, "test_metrics": [{{{twice}}}], "best_val_f1_macro": 0.6}}': ("unknown", 0.6, 0.0),
+        f'{{"best_val_f1_macro": 0.7, "test_metrics": {{{twice}}}}} and more': ("unknown", None, 0.0),
+    }
+    schema = f'{{"input": {{"text": {{{twice}}}, "numeric_features": ["a"]}}}}'
+    runs = frame(spark, "training_runs", [{"meta_json": meta, "schema_json": schema} for meta in files])
+    assert [row[3:] for row in run_scores(read_metadata(runs)).collect()] == list(files.values())
+    assert describe_contracts(runs).first()[1:3] == ("schema", ["a"])

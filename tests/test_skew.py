@@ -11,10 +11,12 @@ from starsift import bounded
 from starsift.bounded import small_frame
 from starsift.operators import evaluation, ordering, trials
 from starsift.operators.joins import salted_left_join
+from starsift.operators.reviews import with_history_features
 from starsift.plans import features, quality, reviews, service, serving
+from starsift.plans.evaluation import micro_pr_curve
 from starsift.sources.tables import load, spread
 from starsift.streaming.live import thin_copies
-from tests.support import plan_of
+from tests.support import assert_same_table, plan_of
 
 
 def largest_partition(rows):
@@ -74,8 +76,28 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_result(spark, wide_shu
 
 
 def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
-    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) id")
-    assert thin_copies(flood, "id").count() == 20_000 + 3
+    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) id", "string(id) body")
+    thinned = thin_copies(flood, "id")
+    assert thinned.count() == 20_000 + 3
+    [in_python] = [line for line in plan_of(thinned).splitlines() if "Python" in line or "InArrow" in line]
+    assert "body" not in in_python
+
+
+def test_small_histories_are_broadcast_and_large_ones_salted(spark, awkward_dir, wide_shuffles):
+    rows = load(spark, awkward_dir, "reviews").withColumn("text_len", F.length("review_text"))
+    small, large = (with_history_features(rows, F.col("row_id") % 3 > 0, limit) for limit in (1 << 20, 0))
+    assert "Exchange hashpartitioning" not in plan_of(small) and "_salt" in plan_of(large)
+    assert_same_table(small.toArrow(), large.toArrow())
+
+
+def test_a_curve_shuffles_its_ordered_points_once(spark, awkward_dir, wide_shuffles):
+    plan = plan_of(micro_pr_curve(spark, awkward_dir))
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_predictions_and_rejections_come_from_one_parse(spark, awkward_dir):
+    outcomes = serving.saved_scorer(spark, awkward_dir).outcomes(load(spark, awkward_dir, "score_requests"))
+    assert plan_of(outcomes).count("from_json(") == 2
 
 
 def test_a_single_file_of_copies_is_spread_evenly(spark, tmp_path):

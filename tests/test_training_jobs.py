@@ -2,22 +2,28 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from starsift.cli import main
+from starsift.jobs.retest import retest_model
 from starsift.jobs.score import Scorer, load_contract
-from starsift.jobs.train import TrainingData, retrain_if_drifted, search_settings, train_and_publish
+from starsift.jobs.train import TrainingData, retrain_if_drifted, search_by_folds, search_settings, train_and_publish
 from starsift.jobs.workflow import Flags, Workflow
+from starsift.ml.cross_validation import CrossValidation
 from starsift.ml.model import RatingModel
 from starsift.ml.search import SearchPlan
+from starsift.operators.requests import accepted, model_inputs, parse_requests
+from starsift.operators.sentiment import Lexicon
 from starsift.plans import models
 from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.csv_files import write_csv
 from starsift.sources.splits import read_splits
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
-from tests.support import frame, macro_f1
+from tests.support import assert_same_table, frame, macro_f1, read_rows, write_table
 
 ONE_TRIAL = SearchPlan(kinds=["logreg"], trials_per_kind=1)
 
@@ -44,6 +50,8 @@ def test_publishing_keeping_and_replacing_a_model(spark, tiny_dir, tmp_path):
     predicted = RatingModel.load(spark, published["model"]).predict(test).select("overall", "predicted").collect()
     meta = json.loads(Path(published["meta.json"]).read_text())
     assert meta["test_metrics"]["f1_macro"] == run.test_metrics["f1_macro"] == pytest.approx(macro_f1(predicted))
+    retested = retest_model(spark, dataset, output, str(tmp_path / "_retest")).first()
+    assert retested.f1_macro == run.test_metrics["f1_macro"]
 
     reviews = load(spark, tiny_dir, "reviews")
     scored = Scorer.load(spark, output, table_path(tiny_dir, "lexicon")).score_reviews(reviews)
@@ -87,6 +95,61 @@ def test_a_cross_validated_search_of_encoder_heads(spark, data_dir, tmp_path):
     assert trial.f1_macro > 0.45
 
 
+def test_nine_trials_with_one_best_per_kind(spark, tiny_dir):
+    rows = models.search_hyperparameters(spark, tiny_dir).collect()
+    assert [row[:2] for row in rows] == [(kind, number) for kind in ("logreg", "rf", "mlp") for number in range(3)]
+    assert len({row.params for row in rows}) == 9
+    for trials in (rows[:3], rows[3:6], rows[6:]):
+        assert [row for row in trials if row.is_best] == [max(trials, key=lambda row: row.val_f1_macro)]
+
+
+def test_all_kinds_are_cross_validated_on_their_own_rows(spark, tiny_dir, monkeypatch):
+    # The fits are replaced by made-up scores; real ones are tested per kind and per fold elsewhere.
+    def fit_without(_, recipe, fold):
+        return SimpleNamespace(f1_macro=lambda _: (fold + recipe.features.numeric_weight) / 20)
+
+    monkeypatch.setattr(CrossValidation, "fit_without", fit_without)
+    rows = models.search_with_cross_validation(spark, tiny_dir).collect()
+    dataset, vectors = table_path(tiny_dir, "split_rows"), table_path(tiny_dir, "review_vectors")
+    n_texts, n_embedded = (TrainingData.read(spark, dataset, table).sizes["train"] for table in (None, vectors))
+    assert [row.n_rows for row in rows] == [n_texts] * 12 + [n_embedded] * 3
+    assert [row.penalty for row in rows] == ["l1", "l2", "l1"] + [None] * 12
+    assert [row.n_components is None for row in rows[3:9]] == [False, True, False] * 2
+    assert all(np.ptp(row.fold_sizes) <= 1 and row.cv_f1_macro == pytest.approx(sum(row.fold_f1) / 3) for row in rows)
+    best = [max(rows[first : first + 3], key=lambda row: row.cv_f1_macro) for first in range(0, 15, 3)]
+    assert [row for row in rows if row.is_best] == best
+
+
+def test_a_search_by_folds_resumes_and_reports(spark, tiny_dir, tmp_path):
+    arguments = (spark, table_path(tiny_dir, "split_rows"), table_path(tiny_dir, "stop_words"), str(tmp_path))
+    [trial] = search_by_folds(*arguments, ONE_TRIAL)
+    assert search_by_folds(*arguments, SearchPlan(["logreg", "rf"], budget_sec=0)) == [trial]
+    assert json.loads(Path(Store(spark, str(tmp_path)).entries()["summary.json"]).read_text()) == {
+        "logreg": {"n_trials": 1, "best_f1_macro": trial.f1_macro, "best_params": trial.params},
+        "rf": {"n_trials": 0, "best_f1_macro": None, "best_params": None},
+    }
+
+
+def test_the_retraining_query_with_and_without_drift(spark, tiny_dir, tmp_path):
+    drifted = models.retrain_on_drift(spark, tiny_dir).first()
+    sizes = TrainingData.read(spark, table_path(tiny_dir, "split_rows")).sizes
+    assert drifted.retrained and drifted.max_psi > 0.1 and drifted.drifted == sorted(drifted.drifted) != []
+    assert drifted.n_fit_rows == sizes["train"] + sizes["val"] and 0 < drifted.test_f1_macro <= 1
+
+    train = [row for row in read_rows(tiny_dir, "split_rows") if row["split"] == "train"]
+    write_table(tmp_path, "split_rows", train + [row | {"split": "test"} for row in train])
+    assert models.retrain_on_drift(spark, str(tmp_path)).first() == (0.0, [], False, None, None)
+
+
+def test_served_probabilities_are_the_published_models(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "scratch_dir", lambda *_: str(tmp_path))
+    served = models.score_requests_trained_model(spark, tiny_dir).drop("has_warnings")
+    model = RatingModel.load(spark, Store(spark, str(tmp_path / "model")).entries()["model"])
+    requests = accepted(parse_requests(load(spark, tiny_dir, "score_requests")))
+    expected = model.predict(model_inputs(requests, Lexicon(load(spark, tiny_dir, "lexicon"))))
+    assert_same_table(served.toArrow(), expected.select(served.columns).toArrow())
+
+
 def test_retraining_needs_drift(spark, data_dir, tmp_path):
     inputs = (table_path(data_dir, "split_rows"), table_path(data_dir, "stop_words"))
     outputs = (str(tmp_path / "model"), str(tmp_path / "drift"))
