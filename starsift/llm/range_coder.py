@@ -1,35 +1,35 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Every block starts from a blank model and carries its own alphabet and checksum, so it can be
-decoded alone and damage stays within it. Arithmetic coding is sequential within a block;
-numpy makes it fast by advancing many blocks in step, one *lane* each.
+decoded alone and damage stays within it. Arithmetic coding is sequential, which numpy is bad at.
+A block is therefore cut into *lanes* of consecutive ids that are coded in step, each with its own
+range, while all of them teach the one model.
 
-A block is: the number of ids (u16), the size of the alphabet field (u16), the CRC-32 of the ids
-as 32-bit integers (u32), all little-endian; the deflated gaps between its distinct ids; the code.
+A block is: the number of ids, the size of the next field and the CRC-32 of the ids as 32-bit
+integers (u32 each); deflated, the number of code words of each lane and the gaps between the
+block's distinct ids (u32 each); the code words (u32), lane after lane. All are little-endian.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
-from starsift.llm.arrays import bounds_of, sorted_distinct
+from starsift.llm.arrays import bounds_of
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1 << 21
 
-_HEADER = "<HHI"
+# A prime, so that lanes meet a periodic text at different phases and can learn from each other.
+_LANE_IDS = 509
+_HEADER = "<III"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _PRECISION = 24
-# The two contexts never claim all of the probability, so that every id keeps an interval.
-_MOST_WEIGHT = np.int32((1 << _PRECISION) - 8 * BLOCK_IDS)
-_ADAPTATION_SHIFT = 5
-_PAIR_SLOTS = 1024
+_COUNT_PRECISION = 16
+_PAIR_BITS = 16
 _SITUATIONS = 16
-# The order-0 counts are brought up to date after so many ids.
-_RECOUNTS = (64, 256, 768, 2048)
+_CATCH_UP_STEPS = (1, 2, 4, 8, 16, 32, 64, 128, 256, 384)
 # The range stays between 2^31 and 2^63, which leaves the top bit of ``low`` for a carry.
 _FULL_RANGE, _LEAST_RANGE = np.uint64(1 << 63), np.uint64(1 << 31)
 
@@ -44,162 +44,159 @@ class _Mixture:
     Order 1 and order 2 each predict the symbol that last followed their context. Order 0 shares
     the remaining probability by counts. The weights of the three are learned per *situation*:
     whether each prediction came true before, whether they agree and whether a match is running.
+    Predictions follow every step; counts and weights catch up at growing intervals.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray):
-        lanes, width = np.arange(len(alphabet_sizes)), int(alphabet_sizes.max())
-        self._symbols, self._step, self._counted = symbols, 0, 0
-        self._by_symbol, self._by_pair, self._by_situation = lanes * width, lanes * _PAIR_SLOTS, lanes * _SITUATIONS
-        self._counts = (np.arange(width) < alphabet_sizes[:, None]).astype(np.int32)
-        # An entry is twice the predicted symbol, plus 1 if the last prediction from it was right.
-        self._after_symbol = np.zeros(len(lanes) * width, np.int16)
-        self._after_pair = np.zeros(len(lanes) * _PAIR_SLOTS, np.int16)
-        trust = _MOST_WEIGHT >> (6 - np.bitwise_count(np.arange(_SITUATIONS)))
-        self._weights1, self._weights2 = (np.tile(trust.astype(np.int32), len(lanes)) for _ in range(2))
-        self._previous = np.zeros(len(lanes), np.int16)
-        self._recount()
-        self._predict(self._previous, self._by_symbol, np.zeros(len(lanes), bool))
+    def __init__(self, n_lanes: int, n_symbols: int):
+        self._counts = np.zeros(n_symbols, np.int64)
+        # How often neither order was right, order 1 alone, order 2 alone and both.
+        self._outcomes = np.ravel([(64 >> situation.bit_count(), 1, 1, 0) for situation in range(_SITUATIONS)])
+        # An entry is four times the predicted symbol, plus the order if its last prediction came true.
+        self._after_symbol, self._after_pair = np.zeros(n_symbols, np.int32), np.zeros(1 << _PAIR_BITS, np.int32)
+        self._step, self._new_symbols, self._new_outcomes = 0, [], []
+        self._previous = np.zeros(n_lanes, np.intp)
+        self._catch_up()
+        self._predict(self._previous, np.zeros(n_lanes, np.uint8))
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets."""
-        if self._owners is None:
-            alphabet = np.tile(np.arange(self._counts.shape[1], dtype=np.int16), len(self._counts))
-            self._owners = np.repeat(alphabet, self._counts.ravel())
-        guess1, guess2, weight1, weight2 = self._guess1, self._guess2, self._weight1, self._weight2
-        second_first = guess2 < guess1
-        start1 = self._scale * (self._spans.take(self._by_symbol + guess1) >> 16) + weight2 * second_first
-        start2 = self._scale * (self._spans.take(self._by_symbol + guess2) >> 16) + weight1 * ~second_first
+        start1, start2 = (self._scale * self._before.take(guess) for guess in (self._guess1, self._guess2))
+        start2 += self._weight1 * (self._guess1 <= self._guess2)
         # With the two predictions' shares cut out, what is left is the order-0 scale.
-        passed = np.minimum(np.maximum(target - start1, 0), weight1) + np.minimum(np.maximum(target - start2, 0), weight2)
-        count = np.minimum(((target - passed) / self._scale).astype(np.int32), self._total - 1)
-        return self._owners.take(self._first_count + count)
+        target = np.minimum(target, np.maximum(target - self._weight2, start2))
+        target = np.minimum(target, np.maximum(target - self._weight1, start1))
+        return self._owners.take((target / self._scale).astype(np.intp), mode="clip")
 
     def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the start and size of the symbols' intervals, and learn from the symbols."""
-        at = self._by_symbol + symbol
-        span, weight1, weight2 = self._spans.take(at), self._weight1, self._weight2
-        hit1, hit2 = self._guess1 == symbol, self._guess2 == symbol
-        start = self._scale * (span >> 16) + weight1 * (self._guess1 < symbol) + weight2 * (self._guess2 < symbol)
-        size = self._scale * (span & 0xFFFF) + weight1 * hit1 + weight2 * hit2
-
-        self._weights2[self._situation] = weight2 + ((_MOST_WEIGHT * hit2 - weight2) >> _ADAPTATION_SHIFT)
-        self._weights1[self._situation] = weight1 + ((_MOST_WEIGHT * (hit1 > hit2) - weight1) >> _ADAPTATION_SHIFT)
-        doubled = symbol + symbol
-        self._after_symbol[self._slot1] = doubled + hit1
-        self._after_pair[self._slot2] = doubled + hit2
+        guess1, guess2, weight1, weight2 = self._guess1, self._guess2, self._weight1, self._weight2
+        at, hit1, hit2 = symbol.astype(np.intp), guess1 == symbol, guess2 == symbol
+        start = self._scale * self._before.take(at) + weight1 * (guess1 < symbol) + weight2 * (guess2 < symbol)
+        size = self._scale * self._frequencies.take(at) + weight1 * hit1 + weight2 * hit2
+
+        entry, right1, right2 = symbol << 2, hit1.view(np.uint8), hit2.view(np.uint8) * 2
+        # Where lanes share a context, the last of them wins.
+        self._after_symbol[self._previous] = entry | right1
+        self._after_pair[self._pair] = entry | right2
+        self._new_symbols.append(symbol)
+        self._new_outcomes.append(self._situation * 4 + right1 + right2)
         self._step += 1
-        if self._step in _RECOUNTS:
-            self._recount()
-        self._predict(symbol, at, hit2)
+        if self._step in _CATCH_UP_STEPS:
+            self._catch_up()
+        self._predict(at, right2)
         return start.astype(np.uint64), size.astype(np.uint64)
 
-    def _predict(self, symbol: np.ndarray, at: np.ndarray, matching: np.ndarray) -> None:
-        self._slot1 = at
-        self._slot2 = self._by_pair + ((self._previous * np.int16(2531) + symbol) & (_PAIR_SLOTS - 1))
-        self._previous = symbol
-        entry1, entry2 = self._after_symbol.take(self._slot1), self._after_pair.take(self._slot2)
-        self._guess1, self._guess2 = entry1 >> 1, entry2 >> 1
-        agreed = self._guess1 == self._guess2
-        situation = (entry1 & 1) + (entry2 & 1) * 2 + agreed * np.int16(4) + matching * np.int16(8)
-        self._situation = self._by_situation + situation
-        self._weight1, self._weight2 = self._weights1.take(self._situation), self._weights2.take(self._situation)
-        self._scale = (((1 << _PRECISION) - self._weight1 - self._weight2) / self._total).astype(np.int32)
-
-    def _recount(self) -> None:
-        counts = self._counts.ravel()
-        for symbol in self._symbols[self._counted : self._step]:
-            counts[self._by_symbol + symbol] += 1
-        ends = np.cumsum(self._counts, axis=1, dtype=np.int32)
-        self._spans = ((ends - self._counts) << 16 | self._counts).ravel()
-        self._total, self._counted = ends[:, -1].copy(), self._step
-        self._first_count, self._owners = bounds_of(self._total)[:-1], None
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Code blocks of 1 to ``BLOCK_IDS`` non-negative ids. A block's bytes don't depend on the others."""
-    alphabets = [sorted_distinct(block) for block in blocks]
-    lengths = np.array([len(block) for block in blocks])
-    symbols = np.zeros((len(blocks), lengths.max()), np.int16)
-    ranks = np.zeros(max(alphabet[-1] for alphabet in alphabets) + 1, np.int16)
-    for lane, (block, alphabet) in enumerate(zip(blocks, alphabets)):
-        ranks[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(block)] = ranks.take(block)
-    codes = _encode(np.ascontiguousarray(symbols.T), lengths, np.array([len(alphabet) for alphabet in alphabets]))
-
-    coded = []
-    for block, alphabet, code in zip(blocks, alphabets, codes):
-        gaps = np.diff(alphabet, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
-        packed = zlib.compress(gaps.T.tobytes(), 1)
-        coded.append(struct.pack(_HEADER, len(block), len(packed), zlib.crc32(block.astype("<u4"))) + packed + code)
-    return coded
-
-
-def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. Raises ``CorruptBlockError`` if one is damaged."""
+    def _predict(self, symbol: np.ndarray, right2: np.ndarray) -> None:
+        self._pair, self._previous = (self._previous * 40503 + symbol) & ((1 << _PAIR_BITS) - 1), symbol
+        first, second = self._after_symbol.take(symbol), self._after_pair.take(self._pair)
+        self._guess1, self._guess2 = first >> 2, second >> 2
+        agreed = (self._guess1 == self._guess2).view(np.uint8)
+        self._situation = (first | second).astype(np.uint8) & 3 | (agreed + right2) * 4
+        self._weight1, self._weight2, self._scale = self._shares.take(self._situation, axis=1)
+
+    def _catch_up(self) -> None:
+        for table, news in ((self._counts, self._new_symbols), (self._outcomes, self._new_outcomes)):
+            if news:
+                table += np.bincount(np.concatenate(news), minlength=len(table))
+                news.clear()
+        smoothed = 4 * self._counts + 1
+        self._frequencies = ((smoothed << _COUNT_PRECISION) // smoothed.sum() + 1).astype(np.int32)
+        self._before = bounds_of(self._frequencies).astype(np.int32)
+        self._owners = np.repeat(np.arange(len(smoothed), dtype=np.int32), self._frequencies)
+
+        # The predictions never claim all of the probability, so that every symbol keeps an interval.
+        to_share = (1 << _PRECISION) - 2 * len(self._owners)
+        _, first, second, both = outcomes = self._outcomes.reshape(-1, 4).T
+        weight1, weight2 = (to_share * right // outcomes.sum(axis=0) for right in (first, second + both))
+        scale = ((1 << _PRECISION) - weight1 - weight2) // len(self._owners)
+        self._shares = np.array([weight1, weight2, scale], np.int32)
+
+
+def _lanes_and_steps(n_ids: int) -> tuple[int, int]:
+    if not 0 < n_ids <= BLOCK_IDS:
+        raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids.")
+    return -(-n_ids // _LANE_IDS), min(n_ids, _LANE_IDS)
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code 1 to ``BLOCK_IDS`` ids of a vocabulary."""
+    n_lanes, steps = _lanes_and_steps(len(ids))
+    used = np.bincount(ids) > 0
+    alphabet, symbols = np.flatnonzero(used), np.zeros(n_lanes * steps, np.int32)
+    symbols[: len(ids)] = (np.cumsum(used, dtype=np.int32) - 1)[ids]
+    words, lane_words = _encode(symbols.reshape(n_lanes, steps).T.copy(), len(alphabet))
+    tables = zlib.compress(np.append(lane_words, np.diff(alphabet, prepend=0)).astype("<u4"))
+    header = struct.pack(_HEADER, len(ids), len(tables), zlib.crc32(ids.astype("<u4")))
+    return header + tables + words.astype("<u4").tobytes()
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptBlockError`` if it is damaged."""
     try:
-        lengths, checksums, alphabets, codes = zip(*map(_fields, coded))
-    except (struct.error, zlib.error, ValueError) as error:
-        raise CorruptBlockError("A block's header is damaged.") from error
-    symbols = _decode(codes, max(lengths), np.array([len(alphabet) for alphabet in alphabets]))
-    lanes = zip(alphabets, np.ascontiguousarray(symbols.T), lengths)
-    blocks = [alphabet.take(lane[:length]) for alphabet, lane, length in lanes]
-    if any(zlib.crc32(block.astype("<u4")) != checksum for block, checksum in zip(blocks, checksums)):
+        n_ids, table_bytes, checksum = struct.unpack_from(_HEADER, block)
+        n_lanes, steps = _lanes_and_steps(n_ids)
+        tables = np.frombuffer(zlib.decompress(block[_HEADER_BYTES : _HEADER_BYTES + table_bytes]), "<u4")
+        words = np.frombuffer(block, "<u4", offset=_HEADER_BYTES + table_bytes).astype(np.uint32)
+        alphabet = np.cumsum(tables[n_lanes:], dtype="<i4")
+        ids = alphabet[_decode(words, tables[:n_lanes], steps, len(alphabet)).T.ravel()[:n_ids]]
+    except (struct.error, zlib.error, ValueError, IndexError) as error:
+        raise CorruptBlockError("A block's layout is damaged.") from error
+    if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("A block fails its checksum.")
-    return blocks
-
+    return ids
 
-def _fields(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    length, packed_size, checksum = struct.unpack_from(_HEADER, block)
-    code_start = _HEADER_BYTES + packed_size
-    planes = np.frombuffer(zlib.decompress(block[_HEADER_BYTES : code_start]), np.uint8).reshape(4, -1)
-    alphabet = np.cumsum(np.frombuffer(planes.T.tobytes(), "<u4"), dtype=np.int32)
-    code = np.frombuffer(block, ">u4", offset=code_start)
-    if not 0 < len(alphabet) <= length <= BLOCK_IDS or len(code) < 2:
-        raise ValueError("Impossible sizes.")
-    return length, checksum, alphabet, code
 
-
-def _encode(symbols: np.ndarray, lengths: np.ndarray, alphabet_sizes: np.ndarray) -> list[bytes]:
-    n_lanes, model = len(lengths), _Mixture(alphabet_sizes, symbols)
+def _encode(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code words of symbols given by step and lane, and how many each lane has."""
+    steps, n_lanes = symbols.shape
+    model = _Mixture(n_lanes, n_symbols)
     low, width = np.zeros(n_lanes, np.uint64), np.full(n_lanes, _FULL_RANGE)
     # Word i of a lane lies at i * n_lanes + lane, with its carry in bit 32.
-    words, cursor = np.zeros(symbols.size, np.uint64), np.arange(n_lanes)
-    codes, last_steps = [b""] * n_lanes, set(lengths.tolist())
-    for step, symbol in enumerate(symbols, 1):
+    words, cursor = np.zeros((steps + 2) * n_lanes, np.uint64), np.arange(n_lanes)
+
+    def shift_out(lanes: np.ndarray) -> None:
+        settled, at = low[lanes], cursor[lanes]
+        words[at], cursor[lanes] = settled >> 31, at + n_lanes
+        low[lanes], width[lanes] = settled << 33 >> 1, width[lanes] << 32
+
+    for symbol in symbols:
         start, size = model.advance(symbol)
-        unit = width >> _PRECISION
-        low += unit * start
-        width = unit * size
-        narrow = (width < _LEAST_RANGE).nonzero()[0]
-        settled, at = low.take(narrow), cursor.take(narrow)
-        words[at], cursor[narrow] = settled >> 31, at + n_lanes
-        low[narrow], width[narrow] = settled << 33 >> 1, width.take(narrow) << 32
-        if step in last_steps:
-            for lane in np.flatnonzero(lengths == step):
-                codes[lane] = _carry_through(words[lane : cursor[lane] : n_lanes].copy(), int(low[lane]))
-    return codes
-
-
-def _carry_through(words: np.ndarray, low: int) -> bytes:
-    digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> 32))
-    return (((digits + (carries << 32)) << 63) + low).to_bytes(4 * len(words) + 8)
-
-
-def _decode(codes: Sequence[np.ndarray], steps: int, alphabet_sizes: np.ndarray) -> np.ndarray:
-    """Lanes that end early go on decoding noise, which the caller ignores."""
-    symbols = np.zeros((steps, len(codes)), np.int16)
-    model = _Mixture(alphabet_sizes, symbols)
-    words, cursor = np.concatenate(codes, dtype=np.uint32), bounds_of([len(code) for code in codes])[:-1] + 2
+        width >>= _PRECISION
+        low += width * start
+        width *= size
+        shift_out((width < _LEAST_RANGE).nonzero()[0])
+    for _ in range(2):
+        shift_out(np.arange(n_lanes))
+
+    lane_words = cursor // n_lanes
+    words = words.reshape(-1, n_lanes).T[np.arange(steps + 2) < lane_words[:, None]]
+    while (carries := words >> 32).any():
+        words = (words & 0xFFFFFFFF) + np.roll(carries, -1)
+    # A lane's code starts with 63 bits. One more in front of them makes two whole words.
+    return (np.roll(words, 1) << 31 | words >> 1) & 0xFFFFFFFF, lane_words
+
+
+def _quotient(offset: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """``offset // unit`` where that has 24 bits. Overestimating in floats and correcting beats integer division."""
+    estimate = (offset.view(np.int64) / unit.view(np.int64) + 2.0**-20).astype(np.int64).view(np.uint64)
+    return estimate.astype(np.int32) - (estimate * unit > offset)
+
+
+def _decode(words: np.ndarray, lane_words: np.ndarray, steps: int, n_symbols: int) -> np.ndarray:
+    if lane_words.sum() != len(words):
+        raise ValueError("The code is not as long as its lanes.")
+    model, symbols = _Mixture(len(lane_words), n_symbols), np.zeros((steps, len(lane_words)), np.int32)
+    cursor = bounds_of(lane_words)[:-1] + 2
     offset = words[cursor - 2].astype(np.uint64) << 32 | words[cursor - 1]
-    width = np.full(len(codes), _FULL_RANGE)
+    width = np.full(len(lane_words), _FULL_RANGE)
     for step in range(steps):
-        unit = width >> _PRECISION
-        symbols[step] = symbol = model.symbol_at(np.minimum(offset // unit, 1 << _PRECISION).astype(np.int32))
+        width >>= _PRECISION
+        symbols[step] = symbol = model.symbol_at(_quotient(offset, width))
         start, size = model.advance(symbol)
-        offset -= unit * start
-        width = unit * size
-        narrow = (width < _LEAST_RANGE).nonzero()[0]
-        at = cursor.take(narrow)
-        offset[narrow], cursor[narrow] = offset.take(narrow) << 32 | words.take(at, mode="clip"), at + 1
-        width[narrow] = width.take(narrow) << 32
+        offset -= width * start
+        width *= size
+        lanes = (width < _LEAST_RANGE).nonzero()[0]
+        at = cursor[lanes]
+        offset[lanes], cursor[lanes] = offset[lanes] << 32 | words.take(at, mode="clip"), at + 1
+        width[lanes] <<= 32
     return symbols

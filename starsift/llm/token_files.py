@@ -13,8 +13,8 @@ commits the shards, so retried tasks leave no traces and any Hadoop file system
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+import math
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -26,14 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starsift.bounded import small_frame
 from starsift.llm.arrays import binaries, bounds_of
 from starsift.llm.frames import ids_and_texts, unique_documents
-from starsift.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
-from starsift.llm.tokenizing import TextEncoder
+from starsift.llm.range_coder import BLOCK_IDS, decode_block, encode_block
+from starsift.llm.tokenizing import Encoded, TextEncoder
 from starsift.sources import files
 
 FORMAT = "starsift-tokens-1"
 
-# So many blocks are coded in step. More are faster per id and take about 60 kB each.
-_LANES = 2048
+# A frame ends with the batch of documents that brings it to so many ids, which mostly makes it one block.
+_FRAME_IDS = BLOCK_IDS * 3 // 4
 _FRAME = pa.schema(
     [
         ("start", pa.int64()),
@@ -50,23 +50,16 @@ _PARQUET_OPTIONS = {
 }
 
 
-def _recode(frames: Iterable[dict], code: Callable[[list], list]) -> Iterator[dict]:
-    """Apply ``code`` to the blocks of frames, of as many frames at once as fill the lanes."""
-
-    def finish(group: list[dict]) -> Iterator[dict]:
-        blocks = [block for frame in group for block in frame["blocks"]]
-        done = (block for first in range(0, len(blocks), _LANES) for block in code(blocks[first : first + _LANES]))
-        for frame in group:
-            yield frame | {"blocks": list(islice(done, len(frame["blocks"])))}
-
-    waiting, lanes = [], 0
-    for frame in frames:
-        if lanes + len(frame["blocks"]) > _LANES:
-            yield from finish(waiting)
-            waiting, lanes = [], 0
-        waiting.append(frame)
-        lanes += len(frame["blocks"])
-    yield from finish(waiting)
+def _in_frames(encoded: Iterable[Encoded]) -> Iterator[list[Encoded]]:
+    frame, n_ids = [], 0
+    for rows, ids, bounds in encoded:
+        frame.append((rows, ids, bounds))
+        n_ids += len(ids)
+        if n_ids >= _FRAME_IDS:
+            yield frame
+            frame, n_ids = [], 0
+    if frame:
+        yield frame
 
 
 def write_token_files(
@@ -81,16 +74,18 @@ def write_token_files(
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_path)
 
-    def plain_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        start = 0
-        for chunk, ids, bounds in encoder.encode(batches, end_id):
-            blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-            yield {"start": start, "doc_ids": chunk["doc_id"].to_pylist(), "lengths": np.diff(bounds), "blocks": blocks}
-            start += len(ids)
-
     def coded_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in _recode(plain_frames(batches), encode_blocks):
+        start = 0
+        for parts in _in_frames(encoder.encode(batches, end_id)):
+            ids = np.concatenate([ids for _, ids, _ in parts])
+            frame = {
+                "start": start,
+                "doc_ids": np.concatenate([rows["doc_id"] for rows, _, _ in parts]),
+                "lengths": np.concatenate([np.diff(bounds) for _, _, bounds in parts]),
+                "blocks": [encode_block(block) for block in np.array_split(ids, math.ceil(len(ids) / BLOCK_IDS))],
+            }
             yield pa.RecordBatch.from_pylist([frame], _FRAME)
+            start += len(ids)
 
     texts = ids_and_texts(unique_documents(docs))
     ranged = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
@@ -116,15 +111,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"{path} holds no finished corpus in the format {FORMAT}.")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coded = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
-        for frame in _recode(coded, decode_blocks):
+        for frame in (frame for batch in batches for frame in batch.to_pylist()):
             bounds = bounds_of(frame["lengths"])
             yield pa.record_batch(
                 {
                     "doc_id": frame["doc_ids"],
                     "start": frame["start"] + bounds[:-1],
                     "n_tokens": frame["lengths"],
-                    "ids": binaries(np.concatenate(frame["blocks"], dtype="<i4"), bounds),
+                    "ids": binaries(np.concatenate([decode_block(block) for block in frame["blocks"]]), bounds),
                 }
             )
 

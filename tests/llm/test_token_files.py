@@ -3,62 +3,59 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.llm.queries import BYTE_BPE
-from starsift.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
+from starsift.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_block, encode_block
 from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import dicts
 
 RANDOM = np.random.default_rng(0)
-BLOCKS = [
-    np.array([0]),
-    np.full(BLOCK_IDS, 50256),
-    np.arange(BLOCK_IDS) * 60,
-    RANDOM.integers(50000, size=BLOCK_IDS),
-    RANDOM.zipf(1.5, BLOCK_IDS - 1) % 50000,
-    np.tile(RANDOM.integers(900, size=300), 13),
-    np.append(np.full(3000, 5), RANDOM.integers(50000, size=65)),
-]
+BLOCKS = {
+    "one id": np.array([0]),
+    "all equal": np.full(5000, 50256),
+    "all different": np.arange(300_000),
+    "uniform": RANDOM.integers(50000, size=5000),
+    "full": RANDOM.zipf(1.5, BLOCK_IDS) % 50000,
+    "periodic": np.tile(RANDOM.integers(900, size=300), 13),
+    "surprising end": np.append(np.full(3000, 5), RANDOM.integers(50000, size=65)),
+}
 
 
-def bits_per_id(block):
-    return 8 * len(encode_blocks([block])[0]) / len(block)
+def bits_per_id(ids):
+    return 8 * len(encode_block(ids)) / len(ids)
 
 
-def test_blocks_make_the_round_trip_together_and_alone():
-    coded = encode_blocks(BLOCKS)
-    assert all(map(np.array_equal, decode_blocks(coded), BLOCKS))
-    for lane in (0, 4, 6):
-        assert encode_blocks([BLOCKS[lane]]) == [coded[lane]]
-        assert np.array_equal(decode_blocks([coded[lane]])[0], BLOCKS[lane])
+@pytest.mark.parametrize("name", BLOCKS)
+def test_blocks_make_the_round_trip(name):
+    assert np.array_equal(decode_block(encode_block(BLOCKS[name])), BLOCKS[name])
 
 
 def test_each_order_predicts():
-    skewed = RANDOM.choice(16, BLOCK_IDS, p=[0.3, 0.3, 0.26, *[0.14 / 13] * 13])
+    skewed = RANDOM.choice(16, 4096, p=[0.3, 0.3, 0.26, *[0.14 / 13] * 13])
     assert bits_per_id(skewed) < 3
-    by_last_id = np.tile(RANDOM.permutation(64), BLOCK_IDS // 64)
+    by_last_id = np.tile(RANDOM.permutation(64), 64)
     assert bits_per_id(by_last_id) < 0.5
     by_last_two = [0, 1]
-    while len(by_last_two) < BLOCK_IDS:
+    while len(by_last_two) < 4096:
         by_last_two.append((by_last_two[-1] + by_last_two[-2]) % 10)
     assert bits_per_id(np.array(by_last_two)) < 0.5
 
 
 def test_damage_is_noticed():
-    [block] = encode_blocks([RANDOM.integers(40, size=200)])
-    # The block is corrupted on purpose: in its length, checksum, alphabet and code, and by cutting it.
-    flipped = [block[:at] + bytes([block[at] ^ 0x55]) + block[at + 1 :] for at in (0, 5, 12, len(block) // 2)]
+    block = encode_block(RANDOM.integers(40, size=900))
+    # The block is corrupted on purpose: in its sizes, checksum, tables and code, and by cutting it.
+    flipped = [block[:at] + bytes([block[at] ^ 0x55]) + block[at + 1 :] for at in (0, 3, 5, 9, 16, len(block) // 2)]
     for damaged in (*flipped, block[:-20], block[:3]):
         with pytest.raises(CorruptBlockError):
-            decode_blocks([damaged])
+            decode_block(damaged)
 
 
 def test_corpus_is_read_back_in_order(spark, tmp_path, library_ids):
-    texts = [prose(5000, 1), *ODD_TEXTS, *(prose(40, seed) for seed in range(30))]
+    texts = [" a" * (BLOCK_IDS + 9), prose(5000, 1), *ODD_TEXTS, *(prose(40, seed) for seed in range(30))]
     write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(BYTE_BPE), end_id=2, shards=3)
     expected, start = [], 0
     for doc_id, text in enumerate(texts):
-        ids = np.array([*library_ids(text), 2], "<u4")
+        ids = np.array([*(library_ids(text) if doc_id else library_ids(" a") * (BLOCK_IDS + 9)), 2], "<u4")
         expected.append({"doc_id": doc_id, "start": start, "n_tokens": len(ids), "ids": ids.tobytes()})
         start += len(ids)
     assert sorted(dicts(read_token_files(spark, str(tmp_path))), key=lambda row: row["doc_id"]) == expected
