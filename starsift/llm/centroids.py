@@ -9,8 +9,9 @@ import numpy as np
 from starsift.llm.arrays import places_in_runs, run_starts, sorted_distinct
 
 _DENSE_CELLS = 1 << 21
-_NEAR_LINKS, _FAR_LINKS, _ENTRIES = 24, 4, 16
-_BEAM = 32
+_NEAR_LINKS, _FAR_LINKS, _SPARE_LINKS = 24, 4, 4
+_ENTRIES, _BEAM = 16, 32
+_WALKERS = 256
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -69,6 +70,23 @@ class CentroidGraph:
         ring = (np.arange(count)[:, None] + 1) % count
         self._links = np.hstack([nearest_centres(centres, centres, _NEAR_LINKS + 1)[0], far, ring])
         self._entries = np.arange(0, count, -(-count // _ENTRIES))
+        self._link_islands()
+
+    def _link_islands(self) -> None:
+        """Give each centre that a walk towards it misses a link from where that walk ends.
+
+        A tight cluster, such as near copies make, is among the nearest of no centre outside it.
+        """
+        missed = np.arange(len(self.centres))
+        for _ in range(_SPARE_LINKS):
+            point, centre = self.select(self.centres[missed], 1.0, 1)
+            ends = centre[run_starts(point)]
+            missed, ends = missed[ends != missed], ends[ends != missed]
+            if not len(missed):
+                return
+            spare = np.arange(len(self.centres))
+            spare[ends] = missed
+            self._links = np.column_stack([self._links, spare])
 
     def distances(self, points: np.ndarray, point: np.ndarray, centre: np.ndarray) -> np.ndarray:
         """The distances of the listed pairs of a point and a centre."""
@@ -80,11 +98,22 @@ class CentroidGraph:
         return np.sqrt(squares)
 
     def select(self, points: np.ndarray, ratio: float, min_residents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a centre at most ``ratio`` times as far from it as its nearest.
+        """Pairs of a point and a centre at most ``ratio`` times the point's ``radius`` away, nearest first."""
+        firsts = range(0, len(points), _WALKERS)
+        walks = [self._walk(points[first : first + _WALKERS], ratio, min_residents) for first in firsts]
+        count = len(self.centres)
+        return np.divmod(np.concatenate([first * count + pairs for first, pairs in zip(firsts, walks)]), count)
+
+    def radius(self, points: np.ndarray, min_residents: int) -> np.ndarray:
+        """How far each point has to look for centres with ``min_residents`` between them.
 
-        The next nearest are added until they have ``min_residents`` between them. All points walk
-        the graph together, following the links of selected centres and of a beam of runners-up.
+        As a yardstick this is much steadier than the distance to the one nearest centre.
         """
+        point, centre = self.select(points, 1.0, min_residents)
+        return np.maximum.reduceat(self.distances(points, point, centre), np.flatnonzero(run_starts(point)))
+
+    def _walk(self, points: np.ndarray, ratio: float, min_residents: int) -> np.ndarray:
+        """All points walk the graph together, along the links of selected centres and of a beam of runners-up."""
         count = len(self.centres)
         seen = np.zeros(len(points) * count, bool)
         reached = (np.arange(len(points))[:, None] * count + self._entries).ravel()
@@ -97,13 +126,13 @@ class CentroidGraph:
             order = np.argsort(pool // count << 32 | distance.view(np.int32), kind="stable")
             pool, distance = pool[order], distance[order]
 
-            place = places_in_runs(pool // count)
-            best, residents = np.arange(len(pool)) - place, self._residents[pool % count]
-            nearer_residents = np.cumsum(residents) - residents
-            selected = (distance <= ratio * distance[best]) | (nearer_residents - nearer_residents[best] < min_residents)
-            kept = selected | (place < _BEAM)
+            point, residents = pool // count, self._residents[pool % count]
+            firsts, nearer_residents = np.flatnonzero(run_starts(point)), np.cumsum(residents) - residents
+            needed = nearer_residents - nearer_residents[firsts][point] < min_residents
+            selected = distance <= ratio * np.maximum.reduceat(distance * needed, firsts)[point]
+            kept = selected | (places_in_runs(point) < _BEAM)
             point, centre = np.divmod(pool[kept & (order >= known)], count)
             linked = (point[:, None] * count + self._links[centre]).ravel()
             reached = sorted_distinct(linked[~seen[linked]])
             pool, distance, selected = pool[kept], distance[kept], selected[kept]
-        return np.divmod(pool[selected], count)
+        return pool[selected]

@@ -2,8 +2,8 @@
 
 Centroids are fitted on a bounded sample. Every vector is posted to its nearest centroid's list,
 and a vector near a boundary to several. A query walks an in-memory graph of the centroids and
-reads the lists whose centroid is within a ratio of its distance to the nearest. That ratio is
-tuned against brute force on a few of the queries, until they reach the target recall.
+reads the lists whose centroid is within a ratio of its distance to the nearest few. That ratio
+is tuned against brute force on a few of the queries, until they reach the target recall.
 
 For routing, vectors are scaled into the unit ball and lifted onto a sphere by one more
 coordinate, which makes the largest inner product the smallest distance. Scores use the originals.
@@ -32,6 +32,8 @@ MAX_EXACT_QUERIES = 10_000
 
 _DENSE_CELLS = 1 << 19
 _MERGED_AT_ONCE = 512
+# Distance ratios refer to the nearest lists that hold so many vectors for each one wanted.
+_RESIDENTS_PER_HIT = 8
 _HITS = "query_id long, part long, hits array<struct<cost: double, vec_id: long>>"
 
 
@@ -43,11 +45,11 @@ class IndexSettings:
     to ``replicas`` in all. ``shard_postings`` and ``block_queries`` only divide the work.
     """
 
-    list_vectors: int = 48
+    list_vectors: int = 24
     max_lists: int = 8192
     sample_values: int = 1 << 23
-    replicas: int = 6
-    boundary_ratio: float = 1.15
+    replicas: int = 4
+    boundary_ratio: float = 1.03
     shard_postings: int = 16384
     block_queries: int = 4096
     seed: int = 0
@@ -117,8 +119,10 @@ def _best_hits(
             row, column = np.nonzero(scores >= floor[query, None])
             shortlist.append(query[row] * len(vectors) + members[column])
             size += len(row)
-            if size > _DENSE_CELLS:
-                query, vector, _ = settle(shortlist)
+            if size > 2 * k * len(queries):
+                query, vector, score = settle(shortlist)
+                last = places_in_runs(query) == k - 1
+                floor[query[last]] = score[last] - slack[query[last]]
                 shortlist, size = [query * len(vectors) + vector], 0
 
     query, vector, score = settle(shortlist)
@@ -222,7 +226,7 @@ class PostingIndex:
 
         def route_queries(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             points = _lift_queries(_matrix(batch["embedding"], graph.centres.shape[1] - 1))
-            row, number = graph.select(points, ratio, k + 1)
+            row, number = graph.select(points, ratio, _RESIDENTS_PER_HIT * k)
             first = bounds[number] // settings.shard_postings
             spanned = (bounds[number + 1] - 1) // settings.shard_postings - first + 1
             return np.repeat(row, spanned), np.repeat(number, spanned), expand_ranges(first, spanned)
@@ -259,8 +263,8 @@ class PostingIndex:
         points = _lift_queries(_matrix(sample["embedding"].combine_chunks(), self.graph.centres.shape[1] - 1))
         query, homes = np.searchsorted(sample["vec_id"], wanted["query_id"]), wanted["lists"].combine_chunks()
         distances = self.graph.distances(points, query[homes.value_parent_indices()], homes.flatten().to_numpy())
-        nearest = self.graph.distances(points, query, nearest_centres(points, self.graph.centres, 1)[0][query, 0])
-        needed = np.minimum.reduceat(distances, homes.offsets.to_numpy()[:-1]) / np.maximum(nearest, 1e-12)
+        radius = self.graph.radius(points, _RESIDENTS_PER_HIT * k)[query]
+        needed = np.minimum.reduceat(distances, homes.offsets.to_numpy()[:-1]) / np.maximum(radius, 1e-12)
         ratio = max(1.0, float(np.quantile(needed, target_recall, method="higher"))) * (1 + 1e-6)
         logging.getLogger(__name__).info("Ratio %.4f reaches %.4f of the true neighbours.", ratio, np.mean(needed <= ratio))
         return ratio
