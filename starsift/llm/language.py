@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import lists, ranges_of_size, sorted_distinct
 from starsift.llm.frames import stored
-from starsift.operators.ordering import top_per_group
+from starsift.operators.sampling import draw_per_class
 
 UNDETERMINED = "und"
 
@@ -160,10 +160,11 @@ def _presence_product(columns: np.ndarray, bounds: np.ndarray, weights: np.ndarr
 
 
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """``(lang, text, place)``: distinct texts in the order of their hashes, taking the languages in turn."""
+    """``(lang, text, place)``: distinct texts in a random order, taking the languages in turn."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     keyed = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
-    ranked = top_per_group(keyed.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples, "place")
+    distinct = stored(keyed.select("lang", "draw").distinct(), "labelled-texts")
+    ranked = draw_per_class(distinct, "lang", "draw", max_examples).selectExpr("lang", "draw", "draw_no place")
     drawn = F.broadcast(ranked.orderBy("place", "lang").limit(max_examples))
     return stored(keyed.join(drawn, ["lang", "draw"]).select("lang", "text", "place").distinct(), "language-examples")
 
@@ -229,7 +230,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows that are in a wanted language, by default any learned one, with at least ``min_score``."""
+    """The rows that are in a wanted language, by default any learned one, with at least ``min_score``.
+
+    The default keeps texts that mix a few learned languages and drops those in an unknown script.
+    """
     prediction = model.predict(F.col("text"))
     accepted = [lang for lang in (model.languages if wanted is None else wanted) if lang != UNDETERMINED]
     return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))
