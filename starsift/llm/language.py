@@ -228,7 +228,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.25, wanted: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows that are in a wanted language, by default any learned one, with at least ``min_score``.
 
