@@ -34,6 +34,9 @@ from starsift.llm.arrays import binaries, chunks, whole_groups
 from starsift.llm.components import connected_components
 from starsift.llm.frames import attach, ids_and_texts, possibly_among, stored, unique_documents, without
 from starsift.llm.minhash import MinHasher, overlaps, shingle_set
+from starsift.runtime import shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 _TILE = ("hub", "low", "high")
 
@@ -102,7 +105,7 @@ def _prefix_length(sketches: DataFrame, forest: Forest) -> int:
         missed = sum(n for matched, n in probes.items() if matched < prefix)
         measured = 1 - missed / max(1, sum(probes.values()))
         if min(measured, forest.expected_recall(prefix)) >= forest.target_recall:
-            logging.getLogger(__name__).info("Prefixes of %d digits find %.6f of the probes.", prefix, measured)
+            log.info("Prefixes of %d digits find %.6f of the probes.", prefix, measured)
             return prefix
     raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.target_recall}; use more.")
 
@@ -111,7 +114,8 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     """``(doc_id, representative, copies)`` for documents whose shingle set another one has too."""
     digests = sketches.select("doc_id", "digest")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
-    return stored(attach(digests, groups.where("copies > 1"), ["digest"], "doc_id", "inner").drop("digest"), "equal-sets")
+    members = attach(digests, groups.where("copies > 1"), ["digest"], "doc_id", "inner")
+    return stored(members.drop("digest"), "equal-sets")
 
 
 def _candidates(representatives: DataFrame, forest: Forest, prefix: int) -> DataFrame:
@@ -131,10 +135,16 @@ def _candidates(representatives: DataFrame, forest: Forest, prefix: int) -> Data
 
 
 def _tiles(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """A row with the text for each tile ``(hub, low, high)`` that a candidate's ``block`` is a side of."""
+    """A row with the text for each tile ``(hub, low, high)`` that a candidate's ``block`` is a side of.
+
+    The tiles of a cell are dealt to the tasks in turn.
+    """
+    tasks = shuffle_partitions(texts.sparkSession)
     seats = candidates.selectExpr("doc_id", "n_shingles", "explode(array_distinct(array_compact(hubs))) hub")
-    blocks = f"ceil(greatest(count(*) / {forest.block_documents}, sum(n_shingles) / {forest.block_shingles})) blocks"
-    large = seats.groupBy("hub").agg(F.expr(blocks)).where("blocks > 1")
+    to_fit = f"greatest(count(*) / {forest.block_documents}, sum(n_shingles) / {forest.block_shingles})"
+    # Smaller blocks cost more copies of each text, so they are used only while tasks would go without a tile.
+    to_share = f"least(4 * count(*) / {forest.block_documents}, sqrt({tasks}))"
+    large = seats.groupBy("hub").agg(F.expr(f"ceil(greatest({to_fit}, {to_share})) blocks")).where("blocks > 1")
     cells = (
         attach(seats, large, ["hub"], "doc_id")
         .groupBy("doc_id")
@@ -147,6 +157,8 @@ def _tiles(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame
         .selectExpr("*", "pmod(xxhash64(doc_id), blocks) block", "explode(sequence(0, blocks - 1)) other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(hub) + high * (high + 1) div 2 + low, {tasks}))"))
+        .sortWithinPartitions(*_TILE)
     )
 
 
@@ -193,8 +205,7 @@ def _join(
         .fillna({"copies": 1})
     )
     candidates = stored(_candidates(representatives, forest, _prefix_length(sketches, forest)), "candidates")
-    tiles = _tiles(candidates, texts, forest).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return tiles.mapInArrow(verify, schema), equal
+    return _tiles(candidates, texts, forest).mapInArrow(verify, schema), equal
 
 
 def _summarise(links: _Links) -> dict[str, np.ndarray]:
