@@ -184,12 +184,13 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def _kept_stretches(spans: DataFrame) -> DataFrame:
     """Per document, the stretches ``(first, stop)`` around its spans; the last has no stop."""
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    tail = "struct(max(end) first, int(NULL) stop)"
     return (
         spans.selectExpr("doc_id", "inline(spans)")
         .withColumn("covered", F.max("end").over(earlier))
         .withColumn("stretch", F.expr("if(covered >= start, NULL, struct(coalesce(covered, 0) first, start stop))"))
         .groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.expr("array_append(sort_array(collect_list(stretch)), struct(max(end) first, int(NULL) stop)) stretches"))
+        .agg(F.expr(f"array_append(sort_array(collect_list(stretch)), {tail}) stretches"))
     )
 
 

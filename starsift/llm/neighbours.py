@@ -28,6 +28,8 @@ from starsift.llm.arrays import bounds_of, expand_ranges, lists, places_in_runs,
 from starsift.llm.centroids import CentroidGraph, balanced_centres, nearest_centres
 from starsift.llm.frames import attach, one_row_per_id, stored
 
+log = logging.getLogger(__name__)
+
 MAX_EXACT_QUERIES = 10_000
 
 _DENSE_CELLS = 1 << 19
@@ -61,7 +63,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Of usable rows that share an id, the greatest vector stands for all.
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    vectors = rows.selectExpr("bigint(vec_id) vec_id", "embedding").where(f"{finite} AND exists(embedding, x -> x != 0)")
+    not_zero = "exists(embedding, x -> x != 0)"
+    vectors = rows.selectExpr("bigint(vec_id) vec_id", "embedding").where(finite).where(not_zero)
     return one_row_per_id(vectors, "vec_id", F.col("embedding"))
 
 
@@ -87,7 +90,11 @@ def _lift_queries(queries: np.ndarray) -> np.ndarray:
 
 
 def _best_hits(
-    queries: pa.RecordBatch, vectors: pa.RecordBatch, meetings: Iterable[tuple[np.ndarray, np.ndarray]], k: int, part: int
+    queries: pa.RecordBatch,
+    vectors: pa.RecordBatch,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+    part: int,
 ) -> pa.RecordBatch:
     """Each query's best ``k`` among the vectors that it meets; a meeting lists rows of both.
 
@@ -127,7 +134,9 @@ def _best_hits(
 
     query, vector, score = settle(shortlist)
     firsts = np.flatnonzero(run_starts(query))
-    hits = lists(pa.StructArray.from_arrays([-score, vec_ids[vector]], ["cost", "vec_id"]), np.append(firsts, len(query)))
+    # With the negated score as its cost, a hit sorts best first.
+    flat_hits = pa.StructArray.from_arrays([-score, vec_ids[vector]], ["cost", "vec_id"])
+    hits = lists(flat_hits, np.append(firsts, len(query)))
     return pa.record_batch({"query_id": query_ids[query[firsts]], "part": np.full(len(firsts), part), "hits": hits})
 
 
@@ -266,7 +275,7 @@ class PostingIndex:
         radius = self.graph.radius(points, _RESIDENTS_PER_HIT * k)[query]
         needed = np.minimum.reduceat(distances, homes.offsets.to_numpy()[:-1]) / np.maximum(radius, 1e-12)
         ratio = max(1.0, float(np.quantile(needed, target_recall, method="higher"))) * (1 + 1e-6)
-        logging.getLogger(__name__).info("Ratio %.4f reaches %.4f of the true neighbours.", ratio, np.mean(needed <= ratio))
+        log.info("Ratio %.4f reaches %.4f of the true neighbours.", ratio, np.mean(needed <= ratio))
         return ratio
 
 
@@ -284,7 +293,8 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> P
         chosen = F.broadcast(drawn.limit(max(1, settings.sample_values // dimension)))
         sample = vectors.join(chosen, "vec_id").toArrow().sort_by("vec_id").to_batches(4096)
         points = np.concatenate([_lift(_matrix(batch["embedding"], dimension), scale) for batch in sample])
-        centres = balanced_centres(points, min(math.ceil(count / settings.list_vectors), settings.max_lists), settings.seed)
+        n_lists = min(math.ceil(count / settings.list_vectors), settings.max_lists)
+        centres = balanced_centres(points, n_lists, settings.seed)
     else:
         centres = np.zeros((1, 2), np.float32)
 

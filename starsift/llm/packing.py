@@ -16,13 +16,15 @@ several of the largest waiting piece is pushed that many times, so tiny pieces n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.bounded import small_frame
@@ -81,18 +83,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
     is_long = f"2 * size > {capacity}"
     placed = [numbered.where(is_long).selectExpr("id", "id sequence_id", "0L offset")]
-    line = numbered.selectExpr("id", f"{is_long} is_gap", f"if({is_long}, {capacity} - size, size) size").where("size > 0")
+    line = numbered.selectExpr("id", f"{is_long} is_gap", f"least(size, {capacity} - size) size")
     next_id, n_waiting = numbered.selectExpr("max(id) + 1", f"count_if(NOT {is_long})").first()
 
     while n_waiting:
-        ranked = _range_sort(line)
-        # At most one row per range and two per size.
-        census = ranked.groupBy("range", "is_gap", "size").agg(F.expr("count(*) n"), F.expr("min(rank) first")).collect()
-        opened = range(next_id, next_id + _sequences_to_open(census, capacity))
-        outcome = checkpoint(_fill_gaps(_sweep(ranked, census, opened, capacity), capacity))
+        ranked = _range_sort(line.where("size > 0"))
+        stack = _Stack.of(_count_runs(ranked), capacity)
+        outcome = checkpoint(_fill_gaps(_sweep(ranked, stack, next_id, capacity), capacity))
         placed.append(outcome.where("offset IS NOT NULL").select("id", "sequence_id", "offset"))
-        line = outcome.where("offset IS NULL AND size > 0").select("id", "is_gap", "size")
-        next_id, n_waiting = opened.stop, _left_waiting(census, len(opened), capacity)
+        line = outcome.where("offset IS NULL").select("id", "is_gap", "size")
+        # Each piece that found the stack empty took its height to a new low below zero.
+        next_id, n_waiting = next_id + stack.n_opened, max(0, -stack.lowest)
 
     places = reduce(DataFrame.unionByName, placed)
     return numbered.join(places, "id").select("piece.*", "sequence_id", "offset")
@@ -120,67 +121,90 @@ def _range_sort(line: DataFrame) -> DataFrame:
     return checkpoint(line.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ranks))
 
 
-def _sequences_to_open(census: list[Row], capacity: int) -> int:
+class _Run(NamedTuple):
+    """The gaps or the pieces of one size within one range, which have consecutive ranks from ``first``."""
+
+    first: int
+    range: int
+    is_gap: bool
+    size: int
+    n: int
+
+
+def _count_runs(ranked: DataFrame) -> list[_Run]:
+    """In the order of the sweep. There is at most one per range plus two per size."""
+    runs = ranked.groupBy("range", "is_gap", "size").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
+    return sorted(_Run(**run.asDict()) for run in runs.collect())
+
+
+def _sequences_to_open(runs: list[_Run], capacity: int) -> int:
     """How many more sequences any packing of the waiting pieces needs, by their volume and their number."""
     pieces, gaps = np.zeros((2, capacity + 1), np.int64)
-    for group in census:
-        (gaps if group.is_gap else pieces)[group.size] += group.n
+    for run in runs:
+        (gaps if run.is_gap else pieces)[run.size] += run.n
 
     def from_size_up(amounts: np.ndarray) -> np.ndarray:
         return np.cumsum(amounts[::-1])[::-1]
 
     excess_tokens = from_size_up((pieces - gaps) * np.arange(capacity + 1)).max()
     n_pieces, n_gaps = from_size_up(pieces), from_size_up(gaps)
-    by_number = (-((n_gaps[size::size].sum() - n_pieces[size]) // (capacity // size)) for size in np.flatnonzero(pieces))
-    return int(max(0, -(-excess_tokens // capacity), *by_number))
+    needed = max(0, math.ceil(excess_tokens / capacity))
+    for size in np.flatnonzero(pieces):
+        excess_pieces = n_pieces[size] - n_gaps[size::size].sum()
+        needed = max(needed, math.ceil(excess_pieces / (capacity // size)))
+    return needed
 
 
-def _stack_heights(census: list[Row], n_opened: int, capacity: int) -> Iterator[tuple[Row, int, int]]:
-    """Each census group, the stack's height before it and the change that each of its rows makes.
+class _Stack(NamedTuple):
+    """The course of the stack's height in one sweep.
 
-    Gaps too small for every waiting piece are left out, which closes their sequences.
+    It starts with ``n_opened`` empty sequences, each pushed ``opening_pushes`` times. ``steps`` has
+    each run with the height before it and the change that each of its rows makes. Gaps too small
+    for every waiting piece are left out, which closes their sequences.
     """
-    sizes = [group.size for group in census if not group.is_gap]
-    smallest, largest = min(sizes), max(sizes)
-    height = n_opened * (capacity // largest)
-    for group in sorted(census, key=lambda group: group.first):
-        if group.size >= smallest:
-            change = max(1, group.size // largest) if group.is_gap else -1
-            yield group, height, change
-            height += group.n * change
-
 
-def _lowest_height(census: list[Row], n_opened: int, capacity: int) -> int:
-    groups = _stack_heights(census, n_opened, capacity)
-    return min(height - group.n for group, height, _ in groups if not group.is_gap)
-
-
-def _left_waiting(census: list[Row], n_opened: int, capacity: int) -> int:
-    """A piece that finds the stack empty takes its height to a new low below zero."""
-    return max(0, -_lowest_height(census, n_opened, capacity))
-
-
-def _sweep(ranked: DataFrame, census: list[Row], opened: range, capacity: int) -> DataFrame:
+    n_opened: int
+    opening_pushes: int
+    steps: list[tuple[_Run, int, int]]
+
+    @classmethod
+    def of(cls, runs: list[_Run], capacity: int) -> _Stack:
+        sizes = [run.size for run in runs if not run.is_gap]
+        smallest, largest = min(sizes), max(sizes)
+        stack = cls(_sequences_to_open(runs, capacity), capacity // largest, [])
+        height = stack.n_opened * stack.opening_pushes
+        for run in runs:
+            if run.size >= smallest:
+                change = max(1, run.size // largest) if run.is_gap else -1
+                stack.steps.append((run, height, change))
+                height += run.n * change
+        return stack
+
+    @property
+    def lowest(self) -> int:
+        """The lowest height that a piece leaves."""
+        return min(before - run.n for run, before, _ in self.steps if not run.is_gap)
+
+
+def _sweep(ranked: DataFrame, stack: _Stack, next_id: int, capacity: int) -> DataFrame:
     """All gaps and pieces, each with its ``gap``: its own for a gap, null for a piece that found none."""
     spark = ranked.sparkSession
-    groups = list(_stack_heights(census, len(opened), capacity))
-    carried = small_frame(
+    steps = small_frame(
         spark,
-        [(group.range, group.is_gap, group.size, group.first, height, change) for group, height, change in groups],
-        "range int, is_gap boolean, size long, first long, before long, change long",
+        [(*run, before, change) for run, before, change in stack.steps],
+        "first long, range int, is_gap boolean, size long, n long, before long, change long",
     )
-    rows = ranked.join(F.broadcast(carried), ["range", "is_gap", "size"]).selectExpr(
+    present = ranked.join(F.broadcast(steps), ["range", "is_gap", "size"]).selectExpr(
         "id", "is_gap", "size", "rank", "change", "before + (rank - first + 1) * change height"
     )
-    if opened:
-        pushes = groups[0][1] // len(opened)
-        empty = spark.range(opened.start, opened.stop)
-        height = f"(id - {opened.start} + 1) * {pushes}"
-        rows = rows.union(empty.selectExpr("id", "true", f"{capacity}L", "-1L", f"{pushes}L", height))
+    pushes = stack.opening_pushes
+    opened = spark.range(stack.n_opened).selectExpr(
+        f"{next_id} + id", "true", f"{capacity}L", "-1L", f"{pushes}L", f"(id + 1) * {pushes}"
+    )
+    rows = present.union(opened)
 
     # Pushes below the lowest height that a piece reaches would never be taken.
-    reached = _lowest_height(census, len(opened), capacity) + 1
-    pushed = f"sequence(greatest(height - change + 1, least(height, {reached})), height)"
+    pushed = f"sequence(greatest(height - change + 1, least(height, {stack.lowest + 1})), height)"
     levels = rows.withColumn("level", F.explode(F.expr(f"if(is_gap, {pushed}, array(height + 1))")))
     # Pushes and takes alternate on a level, so it has at most two rows per size.
     as_gap = F.when(F.col("is_gap"), F.struct("id", "size"))

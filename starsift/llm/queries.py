@@ -75,7 +75,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return remove_repeats(_documents(spark, data_dir)).selectExpr(
-        "doc_id", "n_bytes", "n_bytes - length(kept) n_removed", "bigint(size(spans)) n_spans", "sha2(kept, 256) kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) n_removed",
+        "bigint(size(spans)) n_spans",
+        "sha2(kept, 256) kept_sha256",
     )
 
 
@@ -117,7 +121,8 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return find_credentials(_documents(spark, data_dir)).select(
         "doc_id",

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import double_sql
 from starsift.llm.exact_copies import fold_case
 from starsift.llm.frames import attach, stored
 from starsift.runtime import checkpoint
@@ -83,7 +84,8 @@ def _sums(prefix: str = "") -> list[Column]:
 
 
 def _smoothed(prior: str, settings: TreeSettings) -> str:
-    return f"coalesce(try_divide(unwanted + {settings.prior_labels}D * {prior}, labelled + {settings.prior_labels}D), {prior})"
+    imagined = double_sql(settings.prior_labels)
+    return f"coalesce(try_divide(unwanted + {imagined} * {prior}, labelled + {imagined}), {prior})"
 
 
 def _merged_branches(branches: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -95,7 +97,8 @@ def _merged_branches(branches: DataFrame, settings: TreeSettings) -> DataFrame:
     stands_out = f"{variance} > 0 AND pow(unwanted - labelled * {rate}, 2) >= {settings.min_z**2} * {variance}"
     band = f"if({stands_out}, least(floor({_smoothed(rate, settings)} * {settings.bands}), {settings.bands - 1}), -1)"
     fixed = branches.where(f"pages >= {settings.min_pages}")
-    banded = attach(fixed, branches.groupBy(*node).agg(*_sums("node_")), node, "segment").withColumn("band", F.expr(band))
+    totals = branches.groupBy(*node).agg(*_sums("node_"))
+    banded = attach(fixed, totals, node, "segment").withColumn("band", F.expr(band))
     name = "if(count(*) = 1, min(segment), concat('{', min(segment), '..', max(segment), '}')) branch"
     names = banded.groupBy(*node, "band").agg(F.expr(name))
     return attach(banded, names, [*node, "band"], "segment").select(*node, "segment", "branch")
@@ -121,7 +124,7 @@ def _templates(located: DataFrame, settings: TreeSettings) -> DataFrame:
     judged = (
         leaves.groupBy("host", "template")
         .agg(*_sums())
-        .withColumn("purity", F.expr(_smoothed(f"{overall_rate!r}D", settings)))
+        .withColumn("purity", F.expr(_smoothed(double_sql(overall_rate), settings)))
         .selectExpr("host", "template", "purity", f"labelled > 0 AND purity >= {settings.min_purity} rejected")
     )
     return attach(leaves.drop(*_COUNTS), judged, ["host", "template"], "shape")

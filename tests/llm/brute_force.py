@@ -7,7 +7,7 @@ from itertools import combinations, groupby
 
 import numpy as np
 
-_ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def without_repeats(texts, size):
@@ -65,7 +65,8 @@ def telling_secrets(text):
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
-    return sorted(((kind, *match.span()) for kind, found in matches.items() for match in found), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, found in matches.items() for match in found]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def best_fit_decreasing(lengths, capacity):

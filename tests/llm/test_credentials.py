@@ -1,4 +1,5 @@
 import random
+from itertools import permutations, product
 
 from starsift.llm.credentials import BASE_KINDS, find_credentials, redact_credentials
 from tests.llm.brute_force import telling_secrets
@@ -17,7 +18,7 @@ def spans_of(spark, texts, **options):
 
 
 def test_telling_matches_equal_plain_regular_expressions(spark):
-    fragments = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", '"', "'", "\n", "😀", "é", "abc", "AKIA", ACCESS, HEX[:12]]
+    fragments = ["token", "PassWord", "api_key", "ſecret", *"=: \"'\n😀é", "abc", "AKIA", ACCESS, HEX[:12]]
     draw = random.Random(0)
     texts = [
         *("".join(draw.choices(fragments, k=60)) for _ in range(400)),
@@ -47,7 +48,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
 
 
 def test_the_reach_is_exact_wherever_the_parts_lie(spark):
-    cases = [(lead, gap, pair) for lead in range(12) for gap in (1, 10, 11, 25) for pair in ((ACCESS, OPAQUE), (OPAQUE, ACCESS))]
+    cases = list(product(range(12), (1, 10, 11, 25), permutations([ACCESS, OPAQUE])))
     found = spans_of(spark, ["😀" * lead + (" " * gap).join(pair) for lead, gap, pair in cases], reach=10)
     assert [len(spans) for spans in found] == [2 if gap <= 10 else 1 for _, gap, _ in cases]
 

@@ -42,7 +42,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, nothing_is_small):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) key")
     joined = attach(rows, spark.range(8000).selectExpr("id key", "-id value"), ["key"], "id")
     assert joined.where("value <=> if(key < 8000, -key, NULL)").count() == 9000
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("count")).collect()) < 3000
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()) < 3000
 
 
 def test_the_bitmap_passes_all_wanted_rows_and_few_others(spark):

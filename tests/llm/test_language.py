@@ -15,7 +15,11 @@ from tests.llm.corpus import document_rows, prose
 from tests.support import by, dicts
 
 # Made-up languages. The first two have the same letters, so only longer n-grams tell them apart.
-SYLLABLES = {"ka": ["ka", "ti", "mo", "ru", "ne"], "ak": ["akk", "itt", "omr", "urn", "emt"], "ру": ["до", "ми", "ра", "жу"]}
+SYLLABLES = {
+    "ka": ["ka", "ti", "mo", "ru", "ne"],
+    "ak": ["akk", "itt", "omr", "urn", "emt"],
+    "ру": ["до", "ми", "ра", "жу"],
+}
 
 
 def speech(lang, count, seed):
@@ -56,8 +60,8 @@ def test_unseen_texts_of_any_length(spark, model):
 
 
 def test_texts_without_a_known_language(spark, model):
-    known = (None, speech("ka", 9, 1))
-    docs = document_rows(spark, [(0, None), (1, ""), (2, "12 + 😀"), (3, "Ελληνικό κείμενο χωρίς παραδείγματα"), known, known])
+    known, foreign = (None, speech("ka", 9, 1)), (3, "Ελληνικό κείμενο χωρίς παραδείγματα")
+    docs = document_rows(spark, [(0, None), (1, ""), (2, "12 + 😀"), foreign, known, known])
     rows = by("doc_id", identify_languages(docs, model))
     assert [(rows[doc_id]["lang_pred"], rows[doc_id]["score"]) for doc_id in range(3)] == [("und", 0.0)] * 3
     assert rows[3]["lang_pred"] in model.languages

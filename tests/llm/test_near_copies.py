@@ -38,7 +38,8 @@ def test_classes_and_link_counts_equal_brute_force(spark):
 def test_large_groups_are_tiled_without_losing_or_repeating_a_pair(spark, nothing_is_small):
     pairs, members = similar_pairs(documents(spark, TEXTS), Forest(block_documents=8, block_shingles=50_000))
     representatives = {row.representative for row in members.collect()}
-    expected = [(*pair, value) for pair, value in brute_force.similar_pairs(TEXTS).items() if representatives >= set(pair)]
+    links = brute_force.similar_pairs(TEXTS)
+    expected = [(*pair, value) for pair, value in links.items() if representatives >= set(pair)]
     assert sorted(pairs.collect()) == sorted(expected)
     assert any(value == 0.8 for _, _, value in expected)
 

@@ -54,7 +54,8 @@ def test_odd_vectors_take_no_part_and_the_rest_are_all_returned(spark):
     usable = {0: [1.0, 2.0], 1: [1.0, 2.0], 2: [-1.0, 0.5], 3: [4.0], -4: [0.0, 1.0, 8.0]}
     odd = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0])]
     table = embeddings(spark, [*usable.items(), *odd, (None, [1.0, 1.0]), (0, [1.0, 2.0])])
-    assert hits(build_index(table, IndexSettings(list_vectors=1)).search(table, 20)) == brute_force.nearest(usable, usable, 20)
+    index = build_index(table, IndexSettings(list_vectors=1))
+    assert hits(index.search(table, 20)) == brute_force.nearest(usable, usable, 20)
 
 
 def test_without_other_vectors_nothing_is_found(spark):

@@ -62,7 +62,8 @@ def test_held_out_languages(spark, data_dir):
 def test_sentence_piece_digests(spark, tiny_dir, texts, piece_library):
     encoded = {doc_id: piece_library.encode(text, add_eos=True) for doc_id, text in texts.items()}
     assert sorted(queries.sentence_piece_round_trip(spark, tiny_dir).collect()) == [
-        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(piece_library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(piece_library.decode(ids)))
+        for doc_id, ids in encoded.items()
     ]
 
 
@@ -124,7 +125,8 @@ def test_credential_digests(spark, data_dir):
 
 def test_near_copy_classes(spark, data_dir):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")))
-    expected = [(ids[number], ids[root], links) for number, (root, links) in brute_force.similarity_classes(texts).items()]
+    classes = brute_force.similarity_classes(texts)
+    expected = [(ids[number], ids[root], links) for number, (root, links) in classes.items()]
     assert sorted(queries.near_copy_classes(spark, data_dir).collect()) == expected
 
 
@@ -133,7 +135,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tiny_dir, library_ids):
     clean = list({row["lang"]: (row["text"], row["lang"]) for row in samples if 1500 < row["n_chars"] < 4000}.values())
     (text, lang), first_planted = clean[0], len(clean)
     # The password is made up for the test.
-    planted = [("123 456", lang), (None, None), (text, None), (f"{text} more", lang), (f"{text[:300]} password=abcdefg", lang)]
+    leaky = f"{text[:300]} password=abcdefg"
+    planted = [("123 456", lang), (None, None), (text, None), (f"{text} more", lang), (leaky, lang)]
     docs = document_rows(spark, [(number, *row) for number, row in enumerate(clean + planted)])
 
     kept = [set(range(len(clean + planted)))]

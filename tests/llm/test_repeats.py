@@ -45,7 +45,7 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark):
 
 
 def test_a_passage_in_many_contexts_is_dealt_into_small_buckets(spark, nothing_is_small):
-    texts = [f"{prose(70, seed // 2)} {prose(40 + seed % 3 * 20, 999)} {prose(70, 100 + seed // 3)}" for seed in range(60)]
+    texts = [f"{prose(70, n // 2)} {prose(40 + n % 3 * 20, 999)} {prose(70, 100 + n // 3)}" for n in range(60)]
     assert_equals_brute_force(spark, texts + texts[:5], 400, max_bucket_segments=2)
 
 
