@@ -6,14 +6,16 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 16 << 20
 
+_FIXED_WIDTH = (NumericType, BooleanType)
+
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
@@ -27,7 +29,17 @@ def small_frame(
 
 def collect_if_small(rows: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> pa.Table | None:
     """All the rows, or None if they are too many or too large to hand to every task."""
-    table = rows.limit(max_rows + 1).toArrow()
+    some = rows.limit(max_rows + 1)
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema):
+        table = some.toArrow()
+    else:
+        # Rows of any width are weighed in the one task that holds them, and only nulls leave it if they are too heavy.
+        weight = F.sum(F.octet_length(F.col("row").cast("string"))).over(Window.partitionBy(F.spark_partition_id()))
+        packed = some.select(F.struct("*").alias("row"))
+        light = packed.select(F.when(weight <= MAX_SMALL_BYTES, F.col("row"))).toArrow().column(0).combine_chunks()
+        if light.null_count:
+            return None
+        table = pa.Table.from_struct_array(light)
     return table if table.num_rows <= max_rows and table.nbytes <= MAX_SMALL_BYTES else None
 
 

@@ -57,9 +57,11 @@ def _overflowed_scores_sql(numeric: Sequence[Row], text_scores: str) -> str:
     An infinite input, such as a caller's 1e999, counts as the largest finite one.
     """
     weights = ", ".join(f"array({', '.join(map(double_sql, row.w))})" for row in numeric) or "array(0D)"
-    products = f"zip_with(_x, array({weights}), (x, w) -> greatest(-{_LARGEST}, least({_LARGEST}, x)) * {_SHRINK} * w[r])"
+    finite_x = f"greatest(-{_LARGEST}, least({_LARGEST}, x))"
+    products = f"zip_with(_x, array({weights}), (x, w) -> {finite_x} * {_SHRINK} * w[r])"
     shrunk = f"transform({text_scores}, (text, r) -> aggregate({products}, text * {_SHRINK}, (a, b) -> a + b))"
-    return f"transform(array({shrunk}), scores -> transform(scores, score -> (score - array_max(scores)) / {_SHRINK}))[0]"
+    behind_best = f"transform(scores, score -> (score - array_max(scores)) / {_SHRINK})"
+    return f"transform(array({shrunk}), scores -> {behind_best})[0]"
 
 
 def _length_sql(uses: str) -> str:
@@ -130,7 +132,8 @@ class LinearModel:
             + "".join(f" + _x[{i}] * {double_sql(numeric.w[r])}" for i, numeric in enumerate(self._numeric))
             for r in range(len(RATINGS))
         )
-        overflowed = _overflowed_scores_sql(self._numeric, "transform(_sums, s -> coalesce(try_divide(s, _length), 0D))")
+        text_scores = "transform(_sums, total -> coalesce(try_divide(total, _length), 0D))"
+        overflowed = _overflowed_scores_sql(self._numeric, text_scores)
         in_range = f"array_max(_scores) <= {_LARGEST} AND array_min(_scores) >= -{_LARGEST}"
         # Summing in the order of the terms gives equal inputs equal scores, whatever the word order.
         return (

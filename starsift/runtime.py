@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -39,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     It is the session's ``spark.checkpoint.dir``. Only a single-machine session may do without
-    that setting, and then gets a temporary folder.
+    that setting, and then gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -47,6 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
         folder = tempfile.mkdtemp(prefix="starsift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -24,8 +24,10 @@ def weight(feature, kind, **values):
 def test_curves_with_a_tie(spark):
     pairs = [("m", 0.9, True), ("m", 0.6, False), ("m", 0.6, True), ("m", 0.1, False)]
     points = curves.thresholds(spark.createDataFrame(pairs, "model_name string, prob double, is_true boolean"))
-    roc, precision_recall = (sorted(curve(points).collect()) for curve in (curves.roc_curve, curves.precision_recall_curve))
-    assert [(row.threshold, row.fpr, row.tpr) for row in roc] == [(None, 0, 0), (0.9, 0, 0.5), (0.6, 0.5, 1), (0.1, 1, 1)]
+    roc = sorted(curves.roc_curve(points).collect())
+    assert [row.threshold for row in roc] == [None, 0.9, 0.6, 0.1]
+    assert [(row.fpr, row.tpr) for row in roc] == [(0, 0), (0, 0.5), (0.5, 1), (1, 1)]
+    precision_recall = sorted(curves.precision_recall_curve(points).collect())
     assert [(row.precision, row.recall) for row in precision_recall] == [(1, 0), (1, 0.5), (2 / 3, 1), (0.5, 1)]
     assert [row.running_ap for row in precision_recall] == pytest.approx([0, 1 / 2, 5 / 6, 5 / 6])
     assert curves.areas(points).first()[1:] == pytest.approx((7 / 8, 5 / 6))

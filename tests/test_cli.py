@@ -10,6 +10,8 @@ COMMANDS = [
     "prepare reviews lexicon OUT --class-limit 20 --keyword story",
     "profile split_rows OUT",
     "train split_rows stop_words OUT --kinds encoder_head --trials-per-kind 1 --vectors review_vectors",
+    "search split_rows stop_words OUT --kinds logreg rf --folds 2 --budget-sec 0",
+    "retest split_rows model_weights OUT",
     "errors test_scores split_rows OUT",
     "top-trials search_trials OUT",
     "top-weights model_weights OUT",

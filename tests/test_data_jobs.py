@@ -295,13 +295,13 @@ def test_corrupt_metadata_is_counted_and_left_out(spark, tmp_path):
 
 
 def test_a_key_repeated_in_a_nested_object_is_no_corruption(spark):
-    twice = '"note": 1, "note": 1'
     files = {
-        f'{{"best_model": "rf", "best_val_f1_macro": 0.5, "test_metrics": {{"f1_macro": 0.8, {twice}}}}}': ("rf", 0.5, 0.8),
-        f'{{"best_model": {{{twice}}}, "test_metrics": [{{{twice}}}], "best_val_f1_macro": 0.6}}': ("unknown", 0.6, 0.0),
-        f'{{"best_val_f1_macro": 0.7, "test_metrics": {{{twice}}}}} and more': ("unknown", None, 0.0),
+        '{"best_model": "rf", "best_val_f1_macro": 0.5, "test_metrics": {"f1_macro": 0.8, TWICE}}': ("rf", 0.5, 0.8),
+        '{"best_model": {TWICE}, "test_metrics": [{TWICE}], "best_val_f1_macro": 0.6}': ("unknown", 0.6, 0.0),
+        '{"best_val_f1_macro": 0.7, "test_metrics": {TWICE}} and more': ("unknown", None, 0.0),
     }
-    schema = f'{{"input": {{"text": {{{twice}}}, "numeric_features": ["a"]}}}}'
-    runs = frame(spark, "training_runs", [{"meta_json": meta, "schema_json": schema} for meta in files])
+    schema = '{"input": {"text": {"note": 1, "note": 1}, "numeric_features": ["a"]}}'
+    rows = [{"meta_json": meta.replace("TWICE", '"note": 1, "note": 1'), "schema_json": schema} for meta in files]
+    runs = frame(spark, "training_runs", rows)
     assert [row[3:] for row in run_scores(read_metadata(runs)).collect()] == list(files.values())
     assert describe_contracts(runs).first()[1:3] == ("schema", ["a"])

@@ -39,7 +39,8 @@ def test_held_out_accuracy(spark, data_dir, query, least_f1):
 
 @pytest.mark.parametrize("c", [0.0003, 0.015, 1.0])
 def test_the_logistic_fit_comes_close_to_the_optimum_under_any_penalty(spark, data_dir, c):
-    recipe = Recipe(Logistic(c=c, penalty="l2"), FeatureSettings(tfidf_max_features=2000, text_weight=0.4, numeric_weight=2.0))
+    settings = FeatureSettings(tfidf_max_features=2000, text_weight=0.4, numeric_weight=2.0)
+    recipe = Recipe(Logistic(c=c, penalty="l2"), settings)
     with held(labelled(load(spark, data_dir, "split_rows").where("split = 'train'"))) as train:
         model = RatingModel.fit(recipe, train, FeatureLearner(train.rows, []))
         rows = model.space.transform(train.rows).collect()
