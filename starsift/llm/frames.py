@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.bounded import broadcast_if_small
 from starsift.runtime import scratch_dir, shuffle_partitions
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The bitmap of ``possibly_among`` is a table of at most 2^20 words of 64 bits.
 _BITMAP_SLOTS = 1 << 26
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size itself.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by the JVM and the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def one_row_per_id(rows: DataFrame, key: str, preference: Column) -> DataFrame:
     """Leave out rows whose ``key`` is null, and keep the most preferred of those that share one.
 
@@ -37,6 +47,7 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only the two columns that the operators read, with null texts made empty."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

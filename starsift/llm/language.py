@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import lists, ranges_of_size, sorted_distinct
-from starsift.llm.frames import stored
+from starsift.llm.frames import stored, use_small_batches
 from starsift.operators.sampling import draw_per_class
 
 UNDETERMINED = "und"
@@ -223,6 +223,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides, and all of it, however long. Rows are independent, so repeated rows
     and nulls in other columns stay as they are.
     """
+    use_small_batches(docs.sparkSession)
     prediction = model.predict(F.col("text"))
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
@@ -234,6 +235,7 @@ def keep_languages(
 
     The default keeps texts that mix a few learned languages and drops those in an unknown script.
     """
+    use_small_batches(docs.sparkSession)
     prediction = model.predict(F.col("text"))
     accepted = [lang for lang in (model.languages if wanted is None else wanted) if lang != UNDETERMINED]
     return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))

@@ -62,6 +62,9 @@ def encode_by_words(
             window, size = [], 0
     if window:
         yield from finish(window)
+    # The worker lives on for other tasks, and Arrow would keep the window's memory.
+    del window
+    pa.default_memory_pool().release_unused()
 
 
 def _byte_level_word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
