@@ -1,6 +1,6 @@
 """The kinds of rating classifier, each with its settings, on top of MLlib.
 
-All are fitted on ``features`` and a ``label`` from 0 to 4, and give a ``probability`` vector.
+All are fitted on ``features`` and a ``label`` from 0 to 4, and give five probabilities.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -20,12 +19,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
-from starsift.runtime import run_together
 from starsift.schema import RATINGS, SEED
 
 log = logging.getLogger(__name__)
@@ -33,6 +32,8 @@ log = logging.getLogger(__name__)
 # A forest on unreduced terms holds about 20 kB per row, so 20 GB across the cluster at this bound.
 UNREDUCED_FOREST_ROWS = 1_000_000
 
+_BARS = list(range(len(RATINGS) - 1))
+
 
 class Classifier:
     kind: ClassVar[str]
@@ -46,9 +47,9 @@ class Classifier:
     def tasks_for(self, n_rows: int) -> int:
         return math.ceil(n_rows / self.rows_per_task)
 
-    def probabilities(self) -> Column:
-        """The array of the five probabilities, from the output of the fitted stages."""
-        return vector_to_array("probability")
+    def with_chances(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:
+        """Add ``_chances``, the array of the five probabilities."""
+        return fitted.transform(examples).withColumn("_chances", vector_to_array("probability"))
 
     def importances(self, fitted: PipelineModel) -> np.ndarray | None:
         """How much each input matters, if this kind can tell."""
@@ -124,7 +125,8 @@ class Forest(Classifier):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             bootstrap=self.bootstrap,
-            featureSubsetStrategy="sqrt",
+            # Most terms are absent from a node's rows, so of thousands the square root offers too few real splits.
+            featureSubsetStrategy=str(math.ceil(max(math.sqrt(dim), dim / 20))),
             cacheNodeIds=True,
             seed=SEED,
         )
@@ -136,41 +138,48 @@ class Forest(Classifier):
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Gradient-boosted trees. MLlib's are binary, so each rating is boosted against the rest."""
+    """Gradient-boosted trees.
+
+    MLlib's are binary, but ratings are ordered. So one booster learns whether a rating lies above
+    a bar, with the bar as one more input (Li and Lin, 2007), and a rating's probability is the
+    difference between its two bars. That takes a fifth of the passes of a booster per rating.
+    """
 
     kind: ClassVar[str] = "hist_gb"
-    rows_per_task: ClassVar[int] = 10_000
+    rows_per_task: ClassVar[int] = 5000
     max_iter: int = 60
-    lr: float = 0.1
+    lr: float = 0.2
     max_depth: int = 2
     min_leaf: int = 20
 
     def fit(self, examples: DataFrame, n_rows: int, dim: int) -> PipelineModel:
-        def against_rest(label: int):
-            is_label = (F.col("label") == label).cast("double").alias("label")
-            booster = GBTClassifier(
-                maxIter=self.max_iter,
-                stepSize=self.lr,
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf,
-                seed=SEED,
-            )
-            fitted = booster.fit(examples.select("features", is_label))
-            return fitted.setProbabilityCol(f"probability{label}").setRawPredictionCol("").setPredictionCol("")
-
-        fits = [partial(against_rest, label) for label in range(len(RATINGS))]
-        return PipelineModel(run_together(examples.sparkSession, fits))
-
-    def probabilities(self) -> Column:
-        def normalised(chances: Column) -> Column:
-            total = F.aggregate(chances, F.lit(0.0), lambda a, b: a + b)
-            return F.transform(chances, lambda chance: chance / total)
-
-        own = [vector_to_array(f"probability{label}")[1] for label in range(len(RATINGS))]
-        return let(F.array(*own), normalised)
+        questions = examples.withColumn("_bar", F.explode(F.lit(_BARS)))
+        booster = GBTClassifier(
+            featuresCol="_question",
+            maxIter=self.max_iter,
+            stepSize=self.lr,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            seed=SEED,
+        )
+        return PipelineModel([booster.fit(_asking(questions).withColumn("label", F.expr("double(label > _bar)")))])
+
+    def with_chances(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:
+        for bar in _BARS:
+            answered = fitted.transform(_asking(examples.withColumn("_bar", F.lit(bar))))
+            examples = answered.select(*examples.columns, vector_to_array("probability")[0].alias(f"_up_to{bar}"))
+        # Sorting mends the rare answers that contradict each other.
+        cumulative = F.sort_array(F.array(F.lit(0.0), *(f"_up_to{bar}" for bar in _BARS), F.lit(1.0)))
+        chances = let(cumulative, lambda up_to: F.array(*(up_to[rating] - up_to[rating - 1] for rating in RATINGS)))
+        return examples.withColumn("_chances", chances)
 
     def importances(self, fitted: PipelineModel) -> np.ndarray:
-        return np.mean([stage.featureImportances.toArray() for stage in fitted.stages], axis=0)
+        without_bar = fitted.stages[0].featureImportances.toArray()[:-1]
+        return without_bar / (without_bar.sum() or 1)
+
+
+def _asking(examples: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=["features", "_bar"], outputCol="_question").transform(examples)
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,7 @@ def numeric_coefficients(train: DataFrame, c: float = 1.0) -> DataFrame:
         turn = PCA(k=len(scaler.features), inputCol="inputs", outputCol="turned").fit(cached.rows)
         used = (turn.explainedVariance.toArray() > _NO_VARIANCE).astype(float)
         turned = scale_vectors(turn.transform(cached.rows), "turned", "features", used)
-        solver = Logistic(c=c, standardized=False, tolerance=1e-9)
+        solver = Logistic(c=c, penalty="l2", standardized=False, tolerance=1e-9)
         [fitted] = solver.fit(turned.coalesce(solver.tasks_for(n_rows)), n_rows, len(used)).stages
 
     slopes = fitted.coefficientMatrix.toArray() @ turn.pc.toArray().T

@@ -17,6 +17,7 @@ from starsift.ml.examples import Examples, held
 from starsift.ml.features import EmbeddingSpace, FeatureLearner, FeatureSettings, FeatureSpace
 from starsift.operators.evaluation import as_scores, summary_metrics
 from starsift.operators.sampling import draw_per_class
+from starsift.runtime import checkpoint
 from starsift.schema import PROBABILITY_COLUMNS, RATINGS
 from starsift.sources import files
 
@@ -80,19 +81,16 @@ class RatingModel:
         # Declaring the classes gives five probabilities even if the rows lack a rating.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(RATINGS)}}
         label = F.expr("double(overall - 1)").alias("label", metadata=classes)
-        examples = space.transform(train.rows).select("features", label).persist()
-        try:
-            tasks = recipe.classifier.tasks_for(examples.count())
-            stages = recipe.classifier.fit(examples.coalesce(tasks), train.count, space.dim)
-            return cls(recipe, space, stages)
-        finally:
-            examples.unpersist()
+        # A cache would keep the lineage, and every stage of the solver would ship the vocabulary with it.
+        examples = checkpoint(space.transform(train.rows).select("features", label))
+        tasks = recipe.classifier.tasks_for(train.count)
+        return cls(recipe, space, recipe.classifier.fit(examples.coalesce(tasks), train.count, space.dim))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, its ``confidence`` and ``p1`` to ``p5``. Ties go to the lower rating."""
-        scored = self.stages.transform(self.space.transform(rows))
+        scored = self.recipe.classifier.with_chances(self.stages, self.space.transform(rows))
         chances = F.col("_chances")
-        return scored.withColumn("_chances", self.recipe.classifier.probabilities()).select(
+        return scored.select(
             *rows.columns,
             position_of_max(chances).alias("predicted"),
             F.array_max(chances).alias("confidence"),
