@@ -9,9 +9,12 @@
 3. Trie nodes of that depth with several documents hold the candidates. Nodes of different trees
    with the same smallest document, their *hub*, form one cell, so a text travels once per hub
    and not once per tree.
-4. Cells are verified exactly, by matrix products over whole shingle sets. A pair belongs to the
-   first tree in which it meets and is therefore counted once. Large cells are cut into blocks, and
-   each two blocks make a task-sized *tile*; no candidate is dropped and pairs need never be rows.
+4. In a crowded cell, one comparison per document proves which of them form a clique (see
+   ``cliques``). Its links are counted without being visited, so it costs time linear in its size.
+5. All other pairs of a cell are verified exactly, by matrix products over whole shingle sets. A
+   pair belongs to the first tree in which it meets and is therefore counted once. Large cells are
+   cut into blocks, and each two blocks make a task-sized *tile*; no candidate is dropped and pairs
+   need never be rows.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 from starsift.bounded import broadcast_if_small
 from starsift.llm.arrays import binaries, chunks, whole_groups
+from starsift.llm.cliques import find_cliques
 from starsift.llm.components import connected_components
 from starsift.llm.frames import attach, ids_and_texts, possibly_among, stored, unique_documents, without
 from starsift.llm.minhash import MinHasher, overlaps, shingle_set
@@ -46,7 +50,8 @@ class Forest:
     """Texts are linked if the Jaccard similarity of their shingles of ``words`` is ``threshold`` or more.
 
     ``target_recall`` is the least chance of finding a pair right at the threshold; more similar
-    pairs are found more surely. The block sizes only divide the work.
+    pairs are found more surely. A cell of over ``crowd_documents`` is searched for a clique. That
+    and the block sizes only arrange the work.
     """
 
     words: int = 5
@@ -55,6 +60,7 @@ class Forest:
     trees: int = 40
     depth: int = 8
     seed: int = 0
+    crowd_documents: int = 64
     block_documents: int = 1024
     block_shingles: int = 1 << 20
 
@@ -134,41 +140,95 @@ def _candidates(representatives: DataFrame, forest: Forest, prefix: int) -> Data
     )
 
 
+def _seats(candidates: DataFrame) -> DataFrame:
+    """A row with the ``hub`` for each cell that a candidate is in."""
+    return candidates.withColumn("hub", F.explode(F.array_distinct(F.array_compact("hubs")))).drop("hubs")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table of documents. Few other texts are shuffled."""
+    return possibly_among(texts, [F.col("doc_id")], rows.select("doc_id")).join(rows, "doc_id")
+
+
+def _cliques(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The table of ``find_cliques``. A document's crowd is the fullest of its crowded cells."""
+    seats = _seats(candidates)
+    crowded = seats.groupBy("hub").count().where(f"count > {forest.crowd_documents}")
+    fullest = F.expr("max_by(hub, struct(count, hub)) crowd")
+    members = attach(seats, crowded, ["hub"], "doc_id", "inner").groupBy("doc_id", "copies").agg(fullest)
+    return find_cliques(_with_texts(stored(members, "crowd-members"), texts), forest.words, forest.threshold)
+
+
+def _blocks(seats: DataFrame, forest: Forest) -> DataFrame:
+    """Each seat's ``block`` in its cell, which has to be compared with the cell's first ``rivals`` blocks.
+
+    A cell's largest clique fills the last, *inner* blocks, and those meet only the *outer* ones.
+    """
+    tasks = shuffle_partitions(seats.sparkSession)
+
+    def needed(documents: str, shingles: str) -> str:
+        to_fit = f"({documents}) / {forest.block_documents}, ({shingles}) / {forest.block_shingles}"
+        # Smaller blocks cost more copies of each text, so they are used only while tasks would go without a tile.
+        to_share = f"least(4 * ({documents}) / {forest.block_documents}, sqrt({tasks}))"
+        return f"ceil(greatest({to_fit}, {to_share}))"
+
+    inner_n, inner_shingles = "coalesce(main.n, 0)", "coalesce(main.shingles, 0)"
+    largest_clique = F.expr("max(struct(n, shingles, clique)) FILTER (WHERE clique IS NOT NULL)")
+    divided = (
+        seats.groupBy("hub", "clique")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("hub")
+        .agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), largest_clique.alias("main"))
+        .selectExpr(
+            "hub",
+            "main.clique inner_clique",
+            f"{needed(inner_n, inner_shingles)} n_inner",
+            f"{needed(f'n - {inner_n}', f'shingles - {inner_shingles}')} n_outer",
+        )
+        .where("n_inner > 0 OR n_outer > 1")
+    )
+    is_inner, draw = "clique = inner_clique", "xxhash64(doc_id)"
+    return (
+        attach(seats, divided, ["hub"], "doc_id")
+        .fillna({"n_inner": 0, "n_outer": 1})
+        .selectExpr(
+            "doc_id",
+            "hub",
+            f"if({is_inner}, n_outer + pmod({draw}, n_inner), pmod({draw}, n_outer)) block",
+            f"if({is_inner}, n_outer, n_outer + n_inner) rivals",
+        )
+        .where("rivals > 0")
+    )
+
+
 def _tiles(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """A row with the text for each tile ``(hub, low, high)`` that a candidate's ``block`` is a side of.
 
-    The tiles of a cell are dealt to the tasks in turn.
+    The tiles of a cell are dealt to the tasks in turn. A document outside all cliques gets one of its own.
     """
     tasks = shuffle_partitions(texts.sparkSession)
-    seats = candidates.selectExpr("doc_id", "n_shingles", "explode(array_distinct(array_compact(hubs))) hub")
-    to_fit = f"greatest(count(*) / {forest.block_documents}, sum(n_shingles) / {forest.block_shingles})"
-    # Smaller blocks cost more copies of each text, so they are used only while tasks would go without a tile.
-    to_share = f"least(4 * count(*) / {forest.block_documents}, sqrt({tasks}))"
-    large = seats.groupBy("hub").agg(F.expr(f"ceil(greatest({to_fit}, {to_share})) blocks")).where("blocks > 1")
-    cells = (
-        attach(seats, large, ["hub"], "doc_id")
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(hub, coalesce(blocks, 1) blocks)) cells"))
-    )
+    seated = _blocks(_seats(candidates), forest)
+    cells = seated.groupBy("doc_id").agg(F.expr("collect_list(struct(hub, block, rivals)) cells"))
+    filled = "coalesce(clique, doc_id) clique", "transform(hubs, hub -> coalesce(hub, doc_id)) hubs"
     return (
-        possibly_among(texts, [F.col("doc_id")], candidates.select("doc_id"))
-        .join(candidates.join(cells, "doc_id"), "doc_id")
-        .selectExpr("doc_id", "copies", "text", "transform(hubs, hub -> coalesce(hub, doc_id)) hubs", "inline(cells)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), blocks) block", "explode(sequence(0, blocks - 1)) other")
+        _with_texts(stored(candidates.join(cells, "doc_id"), "cells"), texts)
+        .selectExpr("doc_id", "copies", "text", *filled, "inline(cells)")
+        .selectExpr("*", "explode(sequence(0, rivals - 1)) other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("rivals", "other")
         .repartitionById(tasks, F.expr(f"int(pmod(hash(hub) + high * (high + 1) div 2 + low, {tasks}))"))
         .sortWithinPartitions(*_TILE)
     )
 
 
 def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> _Links | None:
-    doc_ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+    doc_ids, block, clique = (tile[name].to_numpy() for name in ("doc_id", "block", "clique"))
     hub, low, high = (tile[name][0].as_py() for name in _TILE)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     hubs = tile["hubs"].flatten().to_numpy().reshape(len(tile), -1)
     meet = hubs[left, None] == hubs[None, right]
     owned = meet.any(axis=2) & (hubs[left[:, None], meet.argmax(axis=2)] == hub)
+    owned &= clique[left, None] != clique[right]
     if low == high:
         owned &= doc_ids[:, None] < doc_ids
     rows, columns = owned.any(axis=1), owned.any(axis=0)
@@ -186,17 +246,8 @@ def _verify_tile(tile: pa.RecordBatch, forest: Forest) -> _Links | None:
     return links if len(rows) else None
 
 
-def _join(
-    texts: DataFrame, forest: Forest, report: Callable[[_Links], dict[str, np.ndarray]], schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """What ``report`` makes of the links of every tile, and the table of ``_equal_sets``."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, _TILE):
-            for first, stop in pairwise(bounds):
-                if links := _verify_tile(batch[first:stop], forest):
-                    yield pa.record_batch(report(links))
-
+def _search(texts: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The tables of ``_candidates`` and of ``_equal_sets``."""
     sketches = _sketches(texts, forest)
     equal = _equal_sets(sketches)
     representatives = (
@@ -204,8 +255,21 @@ def _join(
         .where("representative IS NULL OR representative = doc_id")
         .fillna({"copies": 1})
     )
-    candidates = stored(_candidates(representatives, forest, _prefix_length(sketches, forest)), "candidates")
-    return _tiles(candidates, texts, forest).mapInArrow(verify, schema), equal
+    return stored(_candidates(representatives, forest, _prefix_length(sketches, forest)), "candidates"), equal
+
+
+def _verified(
+    tiles: DataFrame, forest: Forest, report: Callable[[_Links], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """What ``report`` makes of the links of every tile."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_groups(batches, _TILE):
+            for first, stop in pairwise(bounds):
+                if links := _verify_tile(batch[first:stop], forest):
+                    yield pa.record_batch(report(links))
+
+    return tiles.mapInArrow(verify, schema)
 
 
 def _summarise(links: _Links) -> dict[str, np.ndarray]:
@@ -225,8 +289,11 @@ def _membership(texts: DataFrame, equal: DataFrame) -> DataFrame:
 
 
 def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
-    summaries, equal = _join(texts, forest, _summarise, "doc_id long, anchor long, partners long")
-    summaries = stored(summaries, "link-summaries")
+    candidates, equal = _search(texts, forest)
+    cliques = _cliques(candidates, texts, forest)
+    tiles = _tiles(candidates.join(cliques.drop("partners"), "doc_id", "left"), texts, forest)
+    summaries = _verified(tiles, forest, _summarise, "doc_id long, anchor long, partners long")
+    summaries = stored(summaries.unionByName(cliques.withColumnRenamed("clique", "anchor")), "link-summaries")
     roots = connected_components(summaries.select("doc_id", "anchor")).toDF("representative", "root")
     degrees = summaries.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("partners").alias("partners"))
     return (
@@ -260,7 +327,9 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> tuple[DataFrame
         return {"left_id": ids[0], "right_id": ids[1], "similarity": links.similarity}
 
     texts = ids_and_texts(unique_documents(docs))
-    links, equal = _join(texts, forest, pairs, "left_id long, right_id long, similarity double")
+    candidates, equal = _search(texts, forest)
+    tiles = _tiles(candidates.withColumn("clique", F.lit(None).cast("long")), texts, forest)
+    links = _verified(tiles, forest, pairs, "left_id long, right_id long, similarity double")
     return links, _membership(texts, equal)
 
 

@@ -3,6 +3,8 @@ import random
 
 import pytest
 
+from starsift.llm import near_copies
+from starsift.llm.cliques import find_cliques
 from starsift.llm.components import connected_components
 from starsift.llm.near_copies import Forest, drop_near_copies, similar_pairs, similarity_classes
 from tests.llm import brute_force
@@ -44,6 +46,31 @@ def test_large_groups_are_tiled_without_losing_or_repeating_a_pair(spark, nothin
     assert any(value == 0.8 for _, _, value in expected)
 
 
+def test_a_clique_and_its_fringe_equal_brute_force(spark, nothing_is_small):
+    crowd = [edited(STORY, 1 + seed % 8, seed) for seed in range(300, 380)]
+    texts = [*crowd, *crowd[::7], *TEXTS[:60], *ODD_TEXTS]
+    found = similarity_classes(documents(spark, texts), Forest(crowd_documents=5, block_documents=16)).collect()
+    assert {row.doc_id: (row.class_id, row.n_links) for row in found} == brute_force.similarity_classes(texts)
+
+
+def test_a_hot_group_of_near_copies_needs_no_pairs(spark, monkeypatch):
+    verified, tile_rows = near_copies._verified, []
+
+    def counted(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(near_copies, "_verified", counted)
+    found = similarity_classes(documents(spark, [edited(STORY, 3, seed) for seed in range(1000, 4000)])).collect()
+    assert {(row.class_id, row.n_links) for row in found} == {(0, 2999)} and tile_rows == [0]
+
+
+def test_unrelated_texts_form_no_clique(spark):
+    rows = [(number, 0, 1, prose(30, number)) for number in range(20)]
+    members = spark.createDataFrame(rows, "doc_id long, crowd long, copies long, text string")
+    assert find_cliques(members, 5, 0.8).isEmpty()
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = documents(spark, [edited(STORY, 1, 1), prose(50, 9), edited(STORY, 1, 2), None, " "])
     kept = drop_near_copies(docs)
