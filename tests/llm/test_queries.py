@@ -14,7 +14,7 @@ import corpus_pipeline
 from starsift.llm import queries, queries_sql
 from starsift.llm.frames import stored
 from tests.llm import brute_force
-from tests.llm.corpus import document_rows
+from tests.llm.corpus import ODD_TEXTS, document_rows
 from tests.support import assert_same_table, by, dicts, read_rows
 
 QUERIES = [
@@ -67,7 +67,17 @@ def test_sentence_piece_digests(spark, tiny_dir, texts, piece_library):
     ]
 
 
-def test_exact_copies_match_sql(spark, data_dir):
+@pytest.fixture
+def odd_dir(spark, tmp_path):
+    """Documents with odd texts, copies in another case, a missing id and a shared one."""
+    rows = [*enumerate([*ODD_TEXTS, "Twin É", "tWIN É", "twin é"]), (None, "twin é"), (0, "TWIN é"), (1, "")]
+    pq.write_table(document_rows(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_exact_copies_match_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
         connection.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
         expected = connection.sql(queries_sql.EXACT_COPY_GROUPS).to_arrow_table()
