@@ -56,3 +56,9 @@ def test_equal_components_are_learned_once(spark, tables):
 def test_a_search_reads_each_text_once(spark, tables, texts_split, tmp_path):
     train.search_settings(train.TrainingData.read(spark, tables[0]), ["the"], str(tmp_path / "out"), TWO_TRIALS)
     assert texts_split.value == 80
+
+
+def test_the_refit_splits_each_text_once(spark, tables, texts_split, tmp_path, monkeypatch):
+    monkeypatch.setattr(train, "_save_and_test", lambda *_: {"f1_macro": 0.5})
+    train.train_and_publish(spark, *tables, str(tmp_path / "out"), SearchPlan(kinds=["logreg"], trials_per_kind=1))
+    assert texts_split.value == 80 + 80
