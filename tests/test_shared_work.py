@@ -62,3 +62,8 @@ def test_the_refit_splits_each_text_once(spark, tables, texts_split, tmp_path, m
     monkeypatch.setattr(train, "_save_and_test", lambda *_: {"f1_macro": 0.5})
     train.train_and_publish(spark, *tables, str(tmp_path / "out"), SearchPlan(kinds=["logreg"], trials_per_kind=1))
     assert texts_split.value == 80 + 80
+
+
+def test_folds_share_the_terms_of_each_text(spark, tables, texts_split, tmp_path):
+    train.search_by_folds(spark, *tables, str(tmp_path / "out"), TWO_TRIALS)
+    assert texts_split.value == 60
