ingest_review_csv: parse and shuffle the export once

Symptom: Ingest parsed every CSV file twice and wrote all rows to two equal shuffles, only to number the copies of a row.
Evidence: The two halves of the union in with_content_id did not share their exchange, because Spark kept the reader's column aliases in the first half alone. On 300,000 reviews two "Scan csv" stages each read 300,000 rows and wrote 121 MB.
Fix: Name the columns after the aggregation, so both halves have the same plan below it and Spark reuses the shuffle. Ids and the spreading of large groups of copies are unchanged.
Effect: at 1 GB of input CPU 338 -> 268 s, shuffle 2.42 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1211 -> 998 s, shuffle 14.53 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 31.28 -> 20.54 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 369 -> 296 s, shuffle 2.41 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -76,7 +76,9 @@ def with_content_id(rows: DataFrame, name: str, scope: str = "", copies_per_task
     columns = [quoted(column) for column in rows.columns]
     # The hash passes over nulls, so whether a value is null goes in as well.
     cells = [part for column in sorted(columns) for part in (F.isnull(column), F.col(column))]
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    # Both halves of the union share one scan and shuffle only if their plans are equal. Spark keeps the aliases
+    # that name a union's columns in its first half alone, so the columns are named anew after the shuffle.
+    counted = rows.groupBy(*columns).count().toDF(*rows.columns, "_copies")
     few = counted.where(F.col("_copies") <= copies_per_task).selectExpr("*", "0L _first")
     many = counted.where(F.col("_copies") > copies_per_task).selectExpr(
         "*", f"explode(sequence(0L, _copies - 1, {copies_per_task})) _first"

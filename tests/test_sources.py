@@ -18,7 +18,9 @@ from starsift.jobs.history import merge_task_events, task_table
 from starsift.jobs.ingest import ingest_reviews
 from starsift.operators.sampling import random_split
 from starsift.runtime import run_together, shared_dir
+from starsift.schema import TABLE_SCHEMAS
 from starsift.sources import files
+from starsift.sources.csv_files import read_export
 from starsift.sources.store import Store
 from starsift.sources.tables import read_reviews, with_content_id
 from tests.awkward_tables import ODDITIES
@@ -158,6 +160,20 @@ def test_many_copies_are_numbered_by_many_tasks(spark, wide_shuffles):
     assert max(Counter(row.task for row in found).values()) < 300
 
 
+@pytest.mark.parametrize("copies", [2, 25], ids=["few", "many"])
+def test_an_export_is_scanned_once_for_its_ids(spark, tmp_path, copies):
+    values = [(4, "same", "x")] * copies + [(None, "same", None), (None, None, None), (None, None, None)]
+    write_export(tmp_path / "a.csv", ["", "overall", "reviewText", "count"], [(7, *row) for row in values])
+    rows = with_content_id(read_export(spark, str(tmp_path), TABLE_SCHEMAS["reviews"]), "id", copies_per_task=10)
+
+    numbered = [(copy, *row) for row, n in Counter(values).items() for copy in range(n)]
+    cells = ", ".join(f"isnull({name}), {name}" for name in ("count", "overall", "review_text"))
+    expected = spark.createDataFrame(numbered, "copy bigint, overall int, review_text string, count string")
+    expected = expected.selectExpr(f"xxhash64('', copy, {cells}) id", *expected.columns[1:])
+    assert rows.dtypes == expected.dtypes and Counter(rows.collect()) == Counter(expected.collect())
+    assert plan_of(rows).partition("== Initial Plan ==")[0].count("FileScan csv") == 1
+
+
 def test_only_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
     def create(writer):
         with suppress(FileExistsError):
