language_id: hash only the distinct n-grams of each text

Symptom: Language identification spent 70% of its CPU in Python, nearly all of it in the scoring stage.
Evidence: present_grams hashed, sorted and filtered four keys for every character, and most of them were repeats that it then threw away. On 0.51 GB, Python took 36 of 52 CPU seconds a GB.
Fix: Drop a text's repeated longest n-grams first and hash only the rest; each shorter n-gram begins one of them. The n-grams, their order and the scores are exactly as before, also in the pipeline's language filter.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 434 -> 294 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2956 -> 1036 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 246 -> 185 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import lists, ranges_of_size, sorted_distinct
+from starsift.llm.arrays import lists, ranges_of_size, run_starts, sorted_distinct
 from starsift.llm.frames import stored, use_small_batches
 from starsift.operators.sampling import draw_per_class
 
@@ -47,31 +48,67 @@ class KernelSettings:
     max_examples: int = 4000
 
 
-def _letters(text: str) -> np.ndarray:
-    """Code points in lower case, with a space for all that is neither a letter nor a mark on one."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    counts = np.bincount(points)
-    folded = np.full(len(counts), ord(" "), np.uint32)
-    for point in np.flatnonzero(counts):
-        if unicodedata.category(chr(point))[0] in "LM":
-            folded[point] = ord(chr(point).lower()[0])
-    return folded.take(points)
+def _letters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's alphabet, and each character's place in it.
+
+    The alphabet has code points in lower case, with a space for all that is neither a letter nor a mark on one.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+    used = np.flatnonzero(np.bincount(points))
+    folded = [ord(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " ") for c in map(chr, used.tolist())]
+    places = np.zeros(used[-1] + 1, np.uint32)
+    alphabet, places[used] = np.unique(np.array(folded, np.uint32), return_inverse=True)
+    return alphabet, places.take(points)
+
+
+def _distinct_windows(text: str, rows: np.ndarray, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The runs of ``size`` letters, once for each row that they start in: those rows, and a column per letter.
+
+    ``rows`` has each character's row, in ascending order. To be sorted, a window is read as a number whose
+    digits are its row and its letters. Repeats stay only if the alphabet is too large for that.
+    """
+    alphabet, letters = _letters(text)
+    base, columns = len(alphabet), sliding_window_view(letters, size).T
+    rows = rows[: columns.shape[1]]
+    possible = (int(rows[-1]) + 1) * base**size
+    if possible > 1 << 64:
+        return rows, [alphabet.take(column) for column in columns]
+    numbers = rows.astype(np.uint32 if possible <= 1 << 32 else np.uint64)
+    for column in columns:
+        numbers *= base
+        numbers += column
+    numbers.sort()
+    numbers, distinct = numbers.compress(run_starts(numbers)), []
+    for _ in range(size):
+        rest = numbers // base
+        distinct.insert(0, alphabet.take((numbers - rest * base).astype(np.intp)))
+        numbers = rest
+    return numbers.astype(np.uint32), distinct
+
+
+def _gram_keys(text: str, rows: np.ndarray, max_n: int) -> Iterator[np.ndarray]:
+    """For each length, the sort keys of the rows' n-grams, with few repeats.
+
+    Every n-gram begins one of the longest, so only the distinct ones of those are hashed.
+    """
+    rows, columns = _distinct_windows(text, rows, max_n)
+    row_keys, hashes = rows << _GRAM_BITS, np.uint32(0)
+    for letters in columns:
+        hashes = ((hashes ^ hashes >> 15) + letters) * np.uint32(0x9E3779B1)
+        keys = row_keys | hashes >> (32 - _GRAM_BITS)
+        yield keys.compress(run_starts(keys))
 
 
 def present_grams(texts: Sequence[str], max_n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of up to 4,096 texts, laid end to end, and each text's bounds."""
     margin = " " * max_n
     joined = "".join(margin + text + margin for text in texts)
-    row_keys = np.arange(len(texts), dtype=np.uint32) << _GRAM_BITS
-    rows = np.repeat(row_keys, [len(text) + 2 * max_n for text in texts])
-    keys = np.zeros(0, np.uint32)
-    for first in range(0, len(joined), 2 * _BATCH_BYTES):
-        letters = _letters(joined[first : first + 2 * _BATCH_BYTES + max_n])
-        hashes, found = np.zeros(len(letters) + 1, np.uint32), [keys]
-        for n in range(min(max_n, len(letters))):
-            hashes = ((hashes ^ hashes >> 15)[:-1] + letters[n:]) * np.uint32(0x9E3779B1)
-            found.append(rows[first : first + len(hashes)] | hashes >> (32 - _GRAM_BITS))
-        keys = sorted_distinct(np.concatenate(found))
+    numbers = np.arange(len(texts), dtype=np.uint32)
+    rows = np.repeat(numbers, [len(text) + 2 * max_n for text in texts])
+    row_keys, keys = numbers << _GRAM_BITS, np.zeros(0, np.uint32)
+    for first in range(0, len(joined) - max_n + 1, 2 * _BATCH_BYTES):
+        part = slice(first, first + 2 * _BATCH_BYTES + max_n - 1)
+        keys = sorted_distinct(np.concatenate([keys, *_gram_keys(joined[part], rows[part], max_n)]))
     return (keys & ((1 << _GRAM_BITS) - 1)).view(np.int32), np.append(np.searchsorted(keys, row_keys), len(keys))
 
 

@@ -1,8 +1,10 @@
 import random
+import unicodedata
 
 import numpy as np
 import pytest
 
+from starsift.llm import language
 from starsift.llm.language import (
     KernelSettings,
     Landmarks,
@@ -50,6 +52,37 @@ def test_a_long_text_counts_to_its_end():
     assert np.array_equal(present_grams(["ab " * 400_000 + tail], 4)[0], present_grams(["ab " * 3 + tail], 4)[0])
 
 
+def hashed_grams(text, max_n):
+    """The hash of every n-gram of a text, taken one by one."""
+    padded = " " * max_n + text + " " * max_n
+    letters = [ord(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " ") for c in padded]
+    found = set()
+    for at in range(len(letters)):
+        value = 0
+        for letter in letters[at : at + max_n]:
+            value = ((value ^ value >> 15) + letter) * 0x9E3779B1 % 2**32
+            found.add(value >> 12)
+    return sorted(found)
+
+
+@pytest.mark.parametrize("max_n", [1, 4, 7, 13])
+@pytest.mark.parametrize("alphabet", [2, 3000])
+@pytest.mark.parametrize("batch_bytes", [20, 1 << 18])
+def test_every_ngram_is_present_for_any_alphabet(monkeypatch, max_n, alphabet, batch_bytes):
+    monkeypatch.setattr(language, "_BATCH_BYTES", batch_bytes)
+    signs = "".join(chr(0x4E00 + number) for number in random.Random(0).choices(range(alphabet), k=2000))
+    texts = ["", signs, "İi ẞß e\u0301 \0 😀 𐐀", *[speech("ka", 50, 0)] * 2, "12 !", "", "z"]
+    grams, bounds = present_grams(texts, max_n)
+    assert [some.tolist() for some in np.split(grams, bounds[1:-1])] == [hashed_grams(text, max_n) for text in texts]
+
+
+def test_repeated_ngrams_are_dropped_before_they_are_hashed(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(language, "sorted_distinct", lambda keys: hashed.append(len(keys)) or np.unique(keys))
+    grams, _ = present_grams([speech(lang, 1000, 0) for lang in SYLLABLES], 4)
+    assert len(grams) <= sum(hashed) < 1.1 * len(grams)
+
+
 def test_unseen_texts_of_any_length(spark, model):
     assert model.languages == ("ak", "ka", "ру")
     cases = [(lang, count) for lang in SYLLABLES for count in (3, 10, 100, 100_000)]
