@@ -20,7 +20,7 @@ from starsift.operators.sentiment import Lexicon
 from starsift.plans import models
 from starsift.schema import NUMERIC_FEATURES
 from starsift.sources.csv_files import write_csv
-from starsift.sources.splits import read_splits
+from starsift.sources.splits import read_splits, write_splits
 from starsift.sources.store import Store
 from starsift.sources.tables import load, table_path
 from tests.support import assert_same_table, frame, macro_f1, read_rows, write_table
@@ -187,6 +187,30 @@ def test_the_workflow_resumes_and_ignores_unfinished_output(spark, tiny_dir, tmp
     assert (len(recorded), recorded["drift"], recorded["train"]) == (6, "success", "skipped")
 
 
+def test_the_workflow_counts_each_version_of_a_table_once(spark, tiny_dir, tmp_path, monkeypatch):
+    # Reviews made up for the test: copies without reviewer or item, and rows that preparation drops.
+    rows = [{"row_id": 1, "overall": 5, "review_text": "good book"}] * 3
+    rows += [{"row_id": 2, "overall": 1, "review_text": "dull", "reviewer_id": "r", "asin": "a"}] * 2
+    rows += [{"row_id": 3, "overall": 2}, {"row_id": 4, "review_text": "unrated"}]
+    write_csv(frame(spark, "reviews", rows), str(tmp_path / "export"))
+    tables = (table_path(tiny_dir, "lexicon"), table_path(tiny_dir, "stop_words"))
+    workflow = Workflow(spark, str(tmp_path / "export"), *tables, str(tmp_path / "work"))
+    reviews, splits = (Store(spark, workflow.path(name)) for name in ("reviews", "splits"))
+    opened, read = [], Store.read
+    monkeypatch.setattr(Store, "read", lambda store, *arguments: opened.append(store) or read(store, *arguments))
+
+    def sizes():
+        return [result.n_rows for result in workflow.run(stop_after="prepare")]
+
+    assert sizes() == sizes() == [7, 5]
+    # The reviews are opened to be counted and to be prepared.
+    assert (opened.count(reviews), opened.count(splits)) == (2, 0)
+    assert splits.read().count() == 5
+    reviews.replace(reviews.read().limit(0))
+    write_splits(splits.read().limit(2).selectExpr("*", "'val' split"), splits.root)
+    assert sizes() == [0, 2]
+
+
 def test_validation_errors_stop_the_workflow(spark, tiny_dir, tmp_path, capsys):
     rows = [{"row_id": i, "overall": 5, "review_text": "NaN"} for i in range(30)]
     write_csv(frame(spark, "reviews", rows), str(tmp_path / "export"))
