language_id: look for a letter in a text's opening first

Symptom: Each of the three scans of the texts spent JVM time only to learn whether a text has a letter.
Evidence: rlike decodes the whole text into a Java string before it finds the first letter. On 0.51 GB those scans took 29 of the query's 31 JVM CPU seconds.
Fix: Try the first 32 characters, and the whole text only if they have no letter. The same texts pass, also in the pipeline's language filter.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 434 -> 294 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2956 -> 1036 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 246 -> 185 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -32,6 +32,7 @@ _GRAM_BITS = 20
 _BATCH_BYTES = 1 << 18
 _DENSE_ROWS, _DENSE_COLUMNS = 128, 4096
 _FIT_TASKS = 8
+_OPENING_CHARACTERS = 32
 # Excerpts of these lengths are fitted along with each text, so that short texts score as long ones do.
 _EXCERPT_CHARACTERS = (24, 120)
 # The outputs for a learned language add up to about 1. A smaller sum than this lowers the score.
@@ -48,6 +49,11 @@ class KernelSettings:
     max_examples: int = 4000
 
 
+def _has_letter(text: Column) -> Column:
+    """A regular expression decodes all of its input, so it is tried on the text's opening first."""
+    return F.substring(text, 1, _OPENING_CHARACTERS).rlike(r"\p{L}") | text.rlike(r"\p{L}")
+
+
 def _letters(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The text's alphabet, and each character's place in it.
 
@@ -186,7 +192,7 @@ class LanguageModel:
                 best = pa.array(self.languages).take(outputs.argmax(axis=1))
                 yield pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
-        return F.when(text.rlike(r"\p{L}"), classify(text)).otherwise(undetermined)
+        return F.when(_has_letter(text), classify(text)).otherwise(undetermined)
 
 
 def _presence_product(columns: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -198,7 +204,7 @@ def _presence_product(columns: np.ndarray, bounds: np.ndarray, weights: np.ndarr
 
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """``(lang, text, place)``: distinct texts in a random order, taking the languages in turn."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     keyed = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     distinct = stored(keyed.select("lang", "draw").distinct(), "labelled-texts")
     ranked = draw_per_class(distinct, "lang", "draw", max_examples).selectExpr("lang", "draw", "draw_no place")

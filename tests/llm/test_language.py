@@ -14,7 +14,7 @@ from starsift.llm.language import (
     present_grams,
 )
 from tests.llm.corpus import document_rows, prose
-from tests.support import by, dicts
+from tests.support import by, dicts, plan_of
 
 # Made-up languages. The first two have the same letters, so only longer n-grams tell them apart.
 SYLLABLES = {
@@ -103,6 +103,17 @@ def test_texts_without_a_known_language(spark, model):
     assert keep_languages(docs, model, wanted=["ak"]).isEmpty()
 
 
+def test_letters_are_sought_in_the_opening_and_then_in_all_of_a_text(spark, model):
+    digits = "12 + 😀 " * 50
+    texts = ["kati " + digits, digits + "kati", digits, "", None]
+    docs = document_rows(spark, [(number, text, f"l{number}") for number, text in enumerate(texts)])
+    identified = identify_languages(docs, model)
+    rows = by("doc_id", identified)
+    assert [rows[number]["lang_pred"] for number in range(len(texts))] == ["ka", "ka", "und", "und", "und"]
+    assert fit_language_model(docs).languages == ("l0", "l1")
+    assert "RLIKE(substring(" in plan_of(identified)
+
+
 def test_without_labels_all_is_undetermined(spark):
     docs = document_rows(spark, [(0, "some text")])
     assert identify_languages(docs, fit_language_model(docs)).select("lang_pred", "score").collect() == [("und", 0.0)]
